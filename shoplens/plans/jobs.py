@@ -12,9 +12,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import cleaning, profile as profile_ops, reports
+from shoplens.operators import (
+    approx,
+    behavior,
+    cleaning,
+    clustering,
+    cohorts,
+    history,
+    quality,
+    reports,
+    trends,
+)
+from shoplens.operators import profile as profile_ops
 from shoplens.plans import inputs
-from shoplens.sources.sinks import new_work_dir, path_join, write_table
+from shoplens.sources.sinks import new_work_dir, path_join, reliable_checkpoint, write_table
 
 AS_OF = inputs.DEFAULT_AS_OF
 
@@ -204,3 +215,282 @@ def top_categories_per_location(spark: SparkSession, source_dir: str, as_of: str
     return reports.top_categories_per_location(
         category_revenue_by_location(spark, source_dir, as_of), n
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# cohorts
+
+
+def cohort_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return cohorts.cohort_metrics(
+        inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
+    )
+
+
+def earliest_cohorts(spark: SparkSession, source_dir: str, as_of: str = AS_OF, n: int = 10) -> DataFrame:
+    return cohorts.earliest_cohorts(cohort_metrics(spark, source_dir, as_of), n)
+
+
+def cohort_retention_matrix(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return cohorts.cohort_retention_matrix(
+        inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
+    )
+
+
+def registration_cohorts(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return cohorts.registration_cohorts(
+        inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
+    )
+
+
+def first_purchase_lag(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return cohorts.first_purchase_lag(inputs.profile(spark, source_dir, as_of))
+
+
+# ---------------------------------------------------------------------------------------------
+# buying behaviour
+
+
+def favorite_category(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return behavior.favorite_category(
+        inputs.profile(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
+    )
+
+
+def purchase_gaps(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return behavior.purchase_gaps(inputs.clean_purchases(spark, source_dir, as_of), as_of)
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return behavior.repeat_purchase_rate(inputs.clean_purchases(spark, source_dir, as_of))
+
+
+def category_cross_purchase(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return behavior.category_cross_purchase(inputs.clean_purchases(spark, source_dir, as_of))
+
+
+def reactivation_events(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                        gap_days: int = 90) -> DataFrame:
+    return behavior.reactivation_events(inputs.clean_purchases(spark, source_dir, as_of), gap_days)
+
+
+# ---------------------------------------------------------------------------------------------
+# data quality and reconciliation
+
+
+def orphan_purchases(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return quality.orphan_purchases(
+        inputs.clean_customers(spark, source_dir, as_of),
+        inputs.clean_purchases(spark, source_dir, as_of),
+        inputs.raw_customer_updates(spark, source_dir),
+    )
+
+
+def purchases_before_registration(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return quality.purchases_before_registration(
+        inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
+    )
+
+
+def ingest_quality_report(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return quality.ingest_quality_report(
+        inputs.raw_customers(spark, source_dir), inputs.raw_purchases(spark, source_dir), as_of
+    )
+
+
+def batch_quality_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                          late_days: int = 2) -> DataFrame:
+    return quality.batch_quality_metrics(
+        inputs.raw_customers(spark, source_dir), inputs.raw_purchases(spark, source_dir), as_of, late_days
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# customer versions
+
+
+def merge_customer_updates(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                           cutoff: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Merge the change feed into the clean customer table and write the merged table."""
+    out = output_dir or new_work_dir(spark, "merge_customer_updates")
+    current = inputs.clean_customers(spark, source_dir, as_of)
+    merged = history.merge_customer_changes(
+        current, inputs.raw_customer_updates(spark, source_dir), cutoff, as_of
+    )
+    write_table(merged, path_join(out, "customers_current"))
+    return spark.read.parquet(path_join(out, "customers_current"))
+
+
+def customer_history(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                     output_dir: str | None = None) -> DataFrame:
+    """Write the customer version history table and return it."""
+    out = output_dir or new_work_dir(spark, "customer_history")
+    built = history.customer_history(
+        inputs.raw_customers(spark, source_dir), inputs.raw_customer_updates(spark, source_dir), as_of
+    )
+    write_table(built, path_join(out, "customer_history"))
+    return spark.read.parquet(path_join(out, "customer_history"))
+
+
+def _history(spark: SparkSession, source_dir: str, as_of: str) -> DataFrame:
+    return history.customer_history(
+        inputs.raw_customers(spark, source_dir), inputs.raw_customer_updates(spark, source_dir), as_of
+    )
+
+
+def membership_changes(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return history.membership_changes(_history(spark, source_dir, as_of))
+
+
+def revenue_by_membership_at_purchase(spark: SparkSession, source_dir: str,
+                                      as_of: str = AS_OF) -> DataFrame:
+    return history.revenue_by_membership_at_purchase(
+        _history(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# segments over time
+
+
+def segment_transitions(spark: SparkSession, source_dir: str, from_date: str = "2025-09-30",
+                        to_date: str = "2025-12-31") -> DataFrame:
+    return trends.segment_transitions(
+        inputs.clean_customers(spark, source_dir, to_date),
+        inputs.clean_purchases(spark, source_dir, to_date),
+        from_date,
+        to_date,
+    )
+
+
+def segment_trend(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    last_day = f"{year}-12-31"
+    return trends.segment_trend(
+        inputs.clean_customers(spark, source_dir, last_day),
+        inputs.clean_purchases(spark, source_dir, last_day),
+        year,
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# approximate answers and concentration
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return approx.approx_amount_quantiles(inputs.clean_purchases(spark, source_dir, as_of))
+
+
+def approx_cohort_buyers(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return approx.approx_cohort_buyers(
+        inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
+    )
+
+
+def approx_daily_active_buyers(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return approx.approx_daily_active_buyers(inputs.clean_purchases(spark, source_dir, as_of))
+
+
+def approx_segment_spend_quantiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return approx.approx_segment_spend_quantiles(inputs.profile(spark, source_dir, as_of))
+
+
+def revenue_concentration(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return approx.revenue_concentration(inputs.profile(spark, source_dir, as_of))
+
+
+# ---------------------------------------------------------------------------------------------
+# clustering
+
+
+def customer_feature_vectors(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Feature vectors; the profile is checkpointed first, as three passes read it."""
+    prof = reliable_checkpoint(inputs.profile(spark, source_dir, as_of))
+    return clustering.customer_feature_vectors(prof)
+
+
+def assign_clusters(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: int = 5) -> DataFrame:
+    """Nearest of the k given centroids: the scaled vectors of the k lowest customer ids."""
+    vectors = reliable_checkpoint(customer_feature_vectors(spark, source_dir, as_of))
+    return clustering.assign_clusters(vectors, clustering.lowest_id_centroids(vectors, k))
+
+
+def silhouette_score(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: int = 5) -> DataFrame:
+    vectors = reliable_checkpoint(customer_feature_vectors(spark, source_dir, as_of))
+    centroids = clustering.lowest_id_centroids(vectors, k)
+    labelled = vectors.withColumn("cluster", clustering.nearest_centroid(centroids))
+    return clustering.silhouette(labelled)
+
+
+def _fit_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def kmeans_centroids(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: int = 5,
+                     seed: int = 42) -> DataFrame:
+    """Fit k-means on the scaled features; one row per centroid with its size."""
+    vectors = reliable_checkpoint(customer_feature_vectors(spark, source_dir, as_of))
+    model = clustering.fit_kmeans(clustering.prepare_for_fit(vectors, _fit_partitions(spark)), k, seed)
+    table = clustering.centroid_table(model, spark)
+    sizes = vectors.select(
+        clustering.nearest_centroid(clustering.centroids_from_table(table)).alias("cluster")
+    ).groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return table.join(sizes, "cluster", "left").select(
+        "cluster", F.coalesce("size", F.lit(0)).alias("size"), *clustering.SCALED
+    ).orderBy("cluster")
+
+
+def _fit_and_label(spark: SparkSession, source_dir: str, as_of: str, out: str, k: int = 5,
+                   seed: int = 42):
+    """Fit k-means, write the centroids and the per-customer segment table; return both."""
+    prof = reliable_checkpoint(inputs.profile(spark, source_dir, as_of))
+    vectors = reliable_checkpoint(clustering.customer_feature_vectors(prof))
+    model = clustering.fit_kmeans(clustering.prepare_for_fit(vectors, _fit_partitions(spark)), k, seed)
+    write_table(clustering.centroid_table(model, spark), path_join(out, "kmeans_centroids"))
+    centroids = clustering.centroids_from_table(spark.read.parquet(path_join(out, "kmeans_centroids")))
+    labels = vectors.select("customer_id", clustering.nearest_centroid(centroids).alias("cluster"))
+    segments = prof.join(labels, "customer_id", "left").select(
+        "customer_id", "customer_segment", "cluster", "churn_risk", "total_spent", "total_transactions"
+    )
+    write_table(segments, path_join(out, "customer_segments"), mode="overwrite")
+    return prof, vectors, spark.read.parquet(path_join(out, "customer_segments"))
+
+
+def customer_segments_export(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                             output_dir: str | None = None) -> DataFrame:
+    out = output_dir or new_work_dir(spark, "customer_segments")
+    return _fit_and_label(spark, source_dir, as_of, out)[2]
+
+
+def cluster_profile_export(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                           output_dir: str | None = None) -> DataFrame:
+    out = output_dir or new_work_dir(spark, "cluster_profile")
+    prof, _, segments = _fit_and_label(spark, source_dir, as_of, out)
+    write_table(clustering.cluster_profile(segments, prof), path_join(out, "cluster_profile"), mode="overwrite")
+    return spark.read.parquet(path_join(out, "cluster_profile")).orderBy("cluster")
+
+
+def cluster_segment_matrix(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                           min_spent: str = "1000") -> DataFrame:
+    out = new_work_dir(spark, "cluster_segment_matrix")
+    return clustering.cluster_segment_matrix(_fit_and_label(spark, source_dir, as_of, out)[2], min_spent)
+
+
+def model_silhouette(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    out = new_work_dir(spark, "model_silhouette")
+    _, vectors, segments = _fit_and_label(spark, source_dir, as_of, out)
+    return clustering.silhouette(vectors.join(segments.select("customer_id", "cluster"), "customer_id"))
+
+
+def kmeans_k_sweep(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                   ks: tuple[int, ...] = tuple(range(2, 11)), seed: int = 42) -> DataFrame:
+    """Training cost and silhouette of k-means for each k, to choose k."""
+    vectors = reliable_checkpoint(customer_feature_vectors(spark, source_dir, as_of))
+    prepared = clustering.prepare_for_fit(vectors, _fit_partitions(spark))
+    rows = []
+    for k in ks:
+        model = clustering.fit_kmeans(prepared, k, seed)
+        centroids = [[float(v) for v in c] for c in model.clusterCenters()]
+        labelled = vectors.withColumn("cluster", clustering.nearest_centroid(centroids))
+        score = clustering.silhouette(labelled).first()[0]
+        rows.append((k, float(model.summary.trainingCost), score))
+    return spark.createDataFrame(rows, "k int, training_cost double, silhouette double")

@@ -40,6 +40,29 @@ CASES = {
     "payment_mix_by_segment": (jobs.payment_mix_by_segment, sql.PAYMENT_MIX_BY_SEGMENT_SQL, False),
     "category_revenue_by_location": (jobs.category_revenue_by_location, sql.CATEGORY_REVENUE_BY_LOCATION_SQL, False),
     "top_categories_per_location": (jobs.top_categories_per_location, sql.TOP_CATEGORIES_PER_LOCATION_SQL, False),
+    "cohort_metrics": (jobs.cohort_metrics, sql.COHORT_METRICS_SQL, True),
+    "earliest_cohorts": (jobs.earliest_cohorts, sql.EARLIEST_COHORTS_SQL, True),
+    "cohort_retention_matrix": (jobs.cohort_retention_matrix, sql.COHORT_RETENTION_MATRIX_SQL, False),
+    "registration_cohorts": (jobs.registration_cohorts, sql.REGISTRATION_COHORTS_SQL, False),
+    "first_purchase_lag": (jobs.first_purchase_lag, sql.FIRST_PURCHASE_LAG_SQL, False),
+    "favorite_category": (jobs.favorite_category, sql.FAVORITE_CATEGORY_SQL, False),
+    "purchase_gaps": (jobs.purchase_gaps, sql.PURCHASE_GAPS_SQL, False),
+    "repeat_purchase_rate": (jobs.repeat_purchase_rate, sql.REPEAT_PURCHASE_RATE_SQL, True),
+    "category_cross_purchase": (jobs.category_cross_purchase, sql.CATEGORY_CROSS_PURCHASE_SQL, False),
+    "reactivation_events": (jobs.reactivation_events, sql.REACTIVATION_EVENTS_SQL, False),
+    "orphan_purchases": (jobs.orphan_purchases, sql.ORPHAN_PURCHASES_SQL, False),
+    "purchases_before_registration": (jobs.purchases_before_registration, sql.PURCHASES_BEFORE_REGISTRATION_SQL, False),
+    "ingest_quality_report": (jobs.ingest_quality_report, sql.INGEST_QUALITY_REPORT_SQL, False),
+    "batch_quality_metrics": (jobs.batch_quality_metrics, sql.BATCH_QUALITY_METRICS_SQL, False),
+    "merge_customer_updates": (jobs.merge_customer_updates, sql.MERGE_CUSTOMER_UPDATES_SQL, False),
+    "customer_history": (jobs.customer_history, sql.CUSTOMER_HISTORY_SQL, False),
+    "membership_changes": (jobs.membership_changes, sql.MEMBERSHIP_CHANGES_SQL, False),
+    "revenue_by_membership_at_purchase": (jobs.revenue_by_membership_at_purchase, sql.REVENUE_BY_MEMBERSHIP_AT_PURCHASE_SQL, False),
+    "segment_trend": (jobs.segment_trend, sql.SEGMENT_TREND_SQL, False),
+    "segment_transitions": (jobs.segment_transitions, sql.SEGMENT_TRANSITIONS_SQL, False),
+    "revenue_concentration": (jobs.revenue_concentration, sql.REVENUE_CONCENTRATION_SQL, False),
+    "customer_feature_vectors": (jobs.customer_feature_vectors, sql.CUSTOMER_FEATURE_VECTORS_SQL, False),
+    "assign_clusters": (jobs.assign_clusters, sql.ASSIGN_CLUSTERS_SQL, False),
 }
 
 

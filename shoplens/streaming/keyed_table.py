@@ -1,0 +1,68 @@
+"""A keyed table maintained by a stream: upserts and deletes written per micro-batch.
+
+Each micro-batch (epoch) appends the new state of the keys it touched under
+``<table>/epoch=<n>/``; a row with ``_deleted`` true removes its key. The current table is, per
+key, the row of the latest epoch that wrote it, unless that row is a delete. This is merge-on-read:
+writes are plain Parquet appends, which stay cheap and parallel on any file system, and the read
+is one aggregation by key.
+
+Exactly once: an epoch whose folder already holds ``_SUCCESS`` was committed, so a replay of that
+epoch after a restart writes nothing. A failed attempt leaves only ``_temporary`` files, which
+readers ignore; the retry writes the epoch's rows again, and rows of one epoch for one key are
+identical, so nothing is double counted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shoplens.sources.sinks import exists, path_join
+
+DELETED = "_deleted"
+EPOCH = "epoch"
+
+
+def write_epoch(rows: DataFrame, table_dir: str, epoch_id: int) -> None:
+    """Append the rows of one micro-batch; a committed epoch is not written again."""
+    target = path_join(table_dir, f"{EPOCH}={epoch_id}")
+    if exists(rows.sparkSession, path_join(target, "_SUCCESS")):
+        return
+    rows.write.mode("append").parquet(target)
+
+
+def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str],
+                 schema: T.StructType) -> DataFrame:
+    """The current rows of a keyed table: each key's row from its latest epoch, deletes dropped.
+
+    ``schema`` lists the value columns including the keys, without ``_deleted``.
+    """
+    columns = [f.name for f in schema.fields]
+    if not exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    full = T.StructType(list(schema.fields) + [T.StructField(DELETED, T.BooleanType())])
+    log = spark.read.schema(full.add(EPOCH, T.LongType())).parquet(table_dir)
+    others = [c for c in columns if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max(F.struct(EPOCH, DELETED, *others)).alias("_v"))
+    return latest.filter(~F.col(f"_v.{DELETED}")).select(
+        *keys, *[F.col(f"_v.{c}").alias(c) for c in others]
+    ).select(*columns)
+
+
+def upserts(df: DataFrame) -> DataFrame:
+    return df.withColumn(DELETED, F.lit(False))
+
+
+def deletes(keys_df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Delete markers for the keys of ``keys_df``: the value columns are null."""
+    present = set(keys_df.columns)
+    return keys_df.select(
+        *[
+            F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ],
+        F.lit(True).alias(DELETED),
+    )

@@ -494,3 +494,55 @@ def kmeans_k_sweep(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
         score = clustering.silhouette(labelled).first()[0]
         rows.append((k, float(model.summary.trainingCost), score))
     return spark.createDataFrame(rows, "k int, training_cost double, silhouette double")
+
+
+# ---------------------------------------------------------------------------------------------
+# incremental refresh
+
+
+def incremental_profile_refresh(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                                runs: int = 3, state_dir: str | None = None) -> DataFrame:
+    """Refresh a stored profile in ``runs`` successive runs, each applying the purchase batches
+    that arrived since the previous one; return the stored profile afterwards."""
+    from shoplens.plans import incremental
+
+    state = state_dir or new_work_dir(spark, "incremental_profile")
+    customers = inputs.clean_customers(spark, source_dir, as_of)
+    raw = inputs.raw_purchases(spark, source_dir)
+    lo, hi = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
+    cutoffs = [lo + (hi - lo) * (i + 1) // runs for i in range(runs)] if lo is not None else []
+    for cutoff in cutoffs:
+        incremental.refresh_profile(spark, customers, raw, state, as_of, up_to_batch=cutoff)
+    return incremental.read_profile(spark, state, customers, as_of)
+
+
+# ---------------------------------------------------------------------------------------------
+# whole pipeline and synthetic data
+
+
+def customer_behavior_batch(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                            output_dir: str | None = None) -> DataFrame:
+    """Load, profile, score, cluster, report and export in one run; one row per written table."""
+    from shoplens.plans import pipeline
+
+    return pipeline.run_customer_behavior(spark, source_dir, as_of, output_dir)
+
+
+def generate_customers(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                       seed: int = 42) -> DataFrame:
+    """Synthetic customers, as many as the given customer table has distinct customers."""
+    from shoplens.sources import generate
+
+    n = inputs.raw_customers(spark, source_dir).agg(F.count_distinct("customer_id")).first()[0]
+    return generate.generate_customers(spark, int(n), as_of, seed)
+
+
+def generate_purchases(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                       seed: int = 42) -> DataFrame:
+    """Synthetic purchases, as many as the given purchase feed has rows, tied to as many
+    generated customers as the given customer table has."""
+    from shoplens.sources import generate
+
+    n = inputs.raw_purchases(spark, source_dir).agg(F.count(F.lit(1))).first()[0]
+    n_customers = inputs.raw_customers(spark, source_dir).agg(F.count_distinct("customer_id")).first()[0]
+    return generate.generate_purchases(spark, int(n), int(n_customers), as_of, seed)

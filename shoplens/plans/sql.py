@@ -698,3 +698,8 @@ per_point AS (
 SELECT CASE WHEN (SELECT count(*) FROM sizes) < 2 THEN NULL ELSE avg(
   CASE WHEN n = 1 OR greatest(a_, b_) = 0 THEN 0.0 ELSE (b_ - a_) / greatest(a_, b_) END) END AS silhouette
 FROM per_point"""
+
+DAILY_CATEGORY_REVENUE_SQL = f"""{_WITH_CLEAN}
+SELECT transaction_date, product_category, CAST(count(*) AS BIGINT) AS transaction_count,
+  CAST(sum(amount) AS DECIMAL(18,2)) AS total_revenue
+FROM clean_purchases GROUP BY 1, 2"""

@@ -35,16 +35,19 @@ def write_epoch(rows: DataFrame, table_dir: str, epoch_id: int) -> None:
 
 
 def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str],
-                 schema: T.StructType) -> DataFrame:
+                 schema: T.StructType, max_epoch: int | None = None) -> DataFrame:
     """The current rows of a keyed table: each key's row from its latest epoch, deletes dropped.
 
-    ``schema`` lists the value columns including the keys, without ``_deleted``.
+    ``schema`` lists the value columns including the keys, without ``_deleted``. With
+    ``max_epoch``, epochs above it (written but not yet committed by their job) are ignored.
     """
     columns = [f.name for f in schema.fields]
     if not exists(spark, table_dir):
         return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField(DELETED, T.BooleanType())])
     log = spark.read.schema(full.add(EPOCH, T.LongType())).parquet(table_dir)
+    if max_epoch is not None:
+        log = log.filter(F.col(EPOCH) <= max_epoch)
     others = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max(F.struct(EPOCH, DELETED, *others)).alias("_v"))
     return latest.filter(~F.col(f"_v.{DELETED}")).select(

@@ -45,14 +45,11 @@ def strip_pad(c: Column | str) -> Column:
 def canonical_label(c: Column | str, allowed: Sequence[str]) -> Column:
     """Map a raw label to its canonical spelling, or null when it matches none.
 
-    The comparison is on the trimmed, lower-cased text; inner spacing must match exactly.
+    The comparison is on the trimmed, lower-cased text; inner spacing must match exactly. The
+    lookup is one map access, so the trimmed key is computed once per row.
     """
-    key = F.lower(strip_pad(c))
-    expr = None
-    for value in allowed:
-        cond = key == F.lit(value.lower())
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    return expr.otherwise(F.lit(None).cast("string"))
+    lookup = F.create_map(*[F.lit(x) for v in allowed for x in (v.lower(), v)])
+    return lookup[F.lower(strip_pad(c))]
 
 
 def normalize_customer_id(c: Column | str) -> Column:

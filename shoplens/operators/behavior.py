@@ -13,6 +13,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.joins import skew_split_join
 from shoplens.functions.normalize import PRODUCT_CATEGORIES
 from shoplens.operators.cohorts import month_index
 
@@ -82,7 +83,6 @@ def category_cross_purchase(purchases: DataFrame) -> DataFrame:
     conditional sum over those masks. No pairs are formed per customer and nothing is joined.
     """
     ordered = sorted(PRODUCT_CATEGORIES)
-    bit = F.lit(None).cast("int")
     case = None
     for i, c in enumerate(ordered):
         cond = F.col("product_category") == c
@@ -126,7 +126,8 @@ def reactivation_events(purchases: DataFrame, gap_days: int = 90) -> DataFrame:
     """Purchases whose customer's previous purchase day lies more than ``gap_days`` earlier.
 
     Previous purchase days are found on the distinct (customer, day) rows; the purchases of the
-    qualifying days are then joined back on (customer, day), a key with one row per side.
+    qualifying days are then joined back on (customer, day), with (customer, day) keys that hold
+    a large share of all purchases joined by broadcast.
     """
     days = purchases.select("customer_id", "transaction_date").distinct()
     w = Window.partitionBy("customer_id").orderBy("transaction_date")
@@ -134,8 +135,10 @@ def reactivation_events(purchases: DataFrame, gap_days: int = 90) -> DataFrame:
         "gap_days_observed", F.datediff("transaction_date", "previous_purchase_date")
     )
     qualifying = prev.filter(F.col("gap_days_observed") > gap_days)
-    return purchases.select("transaction_id", "customer_id", "transaction_date").join(
-        qualifying, ["customer_id", "transaction_date"]
+    return skew_split_join(
+        purchases.select("transaction_id", "customer_id", "transaction_date"),
+        qualifying,
+        ["customer_id", "transaction_date"],
     ).select(
         "transaction_id", "customer_id", "transaction_date", "previous_purchase_date", "gap_days_observed"
     )

@@ -148,38 +148,50 @@ def customer_quarantine(raw_customers: DataFrame, as_of: str = DEFAULT_AS_OF) ->
 # purchases
 
 
-def classify_purchases(raw_purchases: DataFrame, as_of: str = DEFAULT_AS_OF,
-                       latest_only: bool = True) -> DataFrame:
-    """Kept (latest) purchase versions with normalized fields and a ``reason`` column.
-
-    ``reason`` is null for a valid row, else the first failed check of
-    :data:`PURCHASE_REJECT_REASONS`. With ``latest_only=False`` every distinct row is judged on
-    its own, which the per-batch quality report needs.
-    """
-    rows = raw_purchases.select(*CLEAN_PURCHASE_COLUMNS)
-    if latest_only:
-        rows = latest_by(rows, "transaction_id", "ingested_at")
-    amount = F.col("amount").try_cast(MONEY)
+def normalize_purchase_fields(rows: DataFrame) -> DataFrame:
+    """Row-local normalization of a purchase record: customer id, labels, money, flags."""
     date = F.col("transaction_date")
-    normalized = rows.withColumns(
+    return rows.withColumns(
         {
             "customer_id": normalize_customer_id("customer_id"),
             "product_category": canonical_label("product_category", PRODUCT_CATEGORIES),
             "payment_method": canonical_label("payment_method", PAYMENT_METHODS),
-            "amount": amount,
+            "amount": F.col("amount").try_cast(MONEY),
             "is_weekend": F.when(F.dayofweek(date).isin(1, 7), 1).otherwise(0),
             "hour_of_day": F.when(F.col("hour_of_day").between(0, 23), F.col("hour_of_day")),
         }
     )
-    date_ok = date.between(F.lit(MIN_VALID_DATE).cast("date"), F.lit(as_of).cast("date"))
-    reason = (
+
+
+def rejection_reason(as_of: str) -> Column:
+    """First failed check of a normalized purchase, or null when it is valid."""
+    date_ok = F.col("transaction_date").between(
+        F.lit(MIN_VALID_DATE).cast("date"), F.lit(as_of).cast("date")
+    )
+    return (
         F.when(F.col("customer_id").isNull(), "missing_customer")
         .when(~F.coalesce(date_ok, F.lit(False)), "bad_date")
         .when(F.coalesce(F.col("amount") <= 0, F.lit(True)), "bad_amount")
         .when(F.col("product_category").isNull(), "bad_category")
         .when(F.col("payment_method").isNull(), "bad_payment")
     )
-    return normalized.withColumn("reason", reason)
+
+
+def classify_purchases(raw_purchases: DataFrame, as_of: str = DEFAULT_AS_OF,
+                       latest_only: bool = True) -> DataFrame:
+    """Kept (latest) purchase versions with normalized fields and a ``reason`` column.
+
+    ``reason`` is null for a valid row, else the first failed check of
+    :data:`PURCHASE_REJECT_REASONS`. With ``latest_only=False`` every row is judged on its own,
+    which the per-batch quality report needs.
+
+    Normalization is row-local and runs after the shuffle that keeps the latest version, on the
+    kept rows only and in as many tasks as the shuffle has partitions.
+    """
+    rows = raw_purchases.select(*CLEAN_PURCHASE_COLUMNS)
+    if latest_only:
+        rows = latest_by(rows, "transaction_id", "ingested_at")
+    return normalize_purchase_fields(rows).withColumn("reason", rejection_reason(as_of))
 
 
 def valid_purchases(classified: DataFrame) -> DataFrame:

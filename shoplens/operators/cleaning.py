@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.calendar import weekend_flag
 from shoplens.functions.normalize import (
     GENDERS,
     LOCATIONS,
@@ -157,7 +158,7 @@ def normalize_purchase_fields(rows: DataFrame) -> DataFrame:
             "product_category": canonical_label("product_category", PRODUCT_CATEGORIES),
             "payment_method": canonical_label("payment_method", PAYMENT_METHODS),
             "amount": F.col("amount").try_cast(MONEY),
-            "is_weekend": F.when(F.dayofweek(date).isin(1, 7), 1).otherwise(0),
+            "is_weekend": weekend_flag(date),
             "hour_of_day": F.when(F.col("hour_of_day").between(0, 23), F.col("hour_of_day")),
         }
     )

@@ -127,6 +127,18 @@ def customer_metrics(purchases: DataFrame) -> DataFrame:
     )
 
 
+def recency_days(last_purchase: Column | str, as_of: str) -> Column:
+    """Whole days from the last purchase to ``as_of``."""
+    last = F.col(last_purchase) if isinstance(last_purchase, str) else last_purchase
+    return F.datediff(F.lit(as_of).cast("date"), last)
+
+
+def purchase_frequency(count: Column | str, first: Column | str, last: Column | str) -> Column:
+    """Purchases per day of the buying span, counting both end days (one purchase gives 1.0)."""
+    n, f, l_ = (F.col(c) if isinstance(c, str) else c for c in (count, first, last))
+    return n.cast("double") / (F.datediff(l_, f) + 1)
+
+
 def with_lifetime_defaults(profile: DataFrame, as_of: str) -> DataFrame:
     """Fill the metrics of customers without purchases and derive recency and frequency.
 
@@ -135,16 +147,17 @@ def with_lifetime_defaults(profile: DataFrame, as_of: str) -> DataFrame:
     """
     n = F.coalesce(F.col("total_transactions"), F.lit(0).cast("bigint"))
     bought = n > 0
-    span = F.datediff("last_purchase_date", "first_purchase_date") + 1
     return profile.withColumns(
         {
             "total_transactions": n,
             "total_spent": F.coalesce(F.col("total_spent"), F.lit(0).cast(TOTAL_MONEY)),
             "avg_transaction_value": F.coalesce(F.col("avg_transaction_value"), F.lit(0.0)),
-            "recency_days": F.when(
-                bought, F.datediff(F.lit(as_of).cast("date"), F.col("last_purchase_date"))
-            ).otherwise(F.lit(NO_PURCHASE_RECENCY)),
-            "purchase_frequency": F.when(bought, n.cast("double") / span).otherwise(F.lit(0.0)),
+            "recency_days": F.when(bought, recency_days("last_purchase_date", as_of)).otherwise(
+                F.lit(NO_PURCHASE_RECENCY)
+            ),
+            "purchase_frequency": F.when(
+                bought, purchase_frequency(n, "first_purchase_date", "last_purchase_date")
+            ).otherwise(F.lit(0.0)),
             "category_diversity": n,
         }
     )

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.calendar import holiday_season_flag, weekend_flag
 from shoplens.operators.profile import money_mean, money_total
 
 ACTIVE_DAYS = 90
@@ -25,6 +26,12 @@ def _ordered(df: DataFrame, *keys) -> DataFrame:
     return df.orderBy(*keys)
 
 
+def first_rows(df: DataFrame, order_by: Sequence, n: int) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order; end the keys with a unique column for a stable
+    result. Spark runs it as a distributed top-k (each task keeps ``n`` rows)."""
+    return df.orderBy(*order_by).limit(n)
+
+
 # ---------------------------------------------------------------------------------------------
 # purchase-level reports
 
@@ -46,8 +53,8 @@ def calendar_features(purchases: DataFrame, holiday_months: Sequence[int] = (11,
         F.year(d).alias("year"),
         F.month(d).alias("month"),
         F.dayofweek(d).alias("day_of_week"),
-        F.when(F.dayofweek(d).isin(1, 7), 1).otherwise(0).alias("is_weekend"),
-        F.when(F.month(d).isin(*holiday_months), 1).otherwise(0).alias("is_holiday_season"),
+        weekend_flag(d).alias("is_weekend"),
+        holiday_season_flag(d, holiday_months).alias("is_holiday_season"),
     )
 
 
@@ -156,7 +163,7 @@ def monthly_revenue(purchases: DataFrame) -> DataFrame:
 def holiday_season_uplift(purchases: DataFrame, holiday_months: Sequence[int] = (11, 12)) -> DataFrame:
     """Per category and season (November-December or not): volume, revenue and revenue per
     trading day, from one reduction to (category, season, day) rows."""
-    season = F.when(F.month("transaction_date").isin(*holiday_months), 1).otherwise(0)
+    season = holiday_season_flag("transaction_date", holiday_months)
     per_day = purchases.groupBy(
         "product_category", season.alias("is_holiday_season"), "transaction_date"
     ).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))

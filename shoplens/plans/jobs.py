@@ -24,7 +24,7 @@ from shoplens.operators import (
     trends,
 )
 from shoplens.operators import profile as profile_ops
-from shoplens.plans import inputs
+from shoplens.plans import export, inputs
 from shoplens.sources.sinks import new_work_dir, path_join, reliable_checkpoint, write_table
 
 AS_OF = inputs.DEFAULT_AS_OF
@@ -448,10 +448,9 @@ def _fit_and_label(spark: SparkSession, source_dir: str, as_of: str, out: str, k
     write_table(clustering.centroid_table(model, spark), path_join(out, "kmeans_centroids"))
     centroids = clustering.centroids_from_table(spark.read.parquet(path_join(out, "kmeans_centroids")))
     labels = vectors.select("customer_id", clustering.nearest_centroid(centroids).alias("cluster"))
-    segments = prof.join(labels, "customer_id", "left").select(
-        "customer_id", "customer_segment", "cluster", "churn_risk", "total_spent", "total_transactions"
+    export.write_customer_segments(
+        export.customer_segments(prof, labels), path_join(out, "customer_segments"), mode="overwrite"
     )
-    write_table(segments, path_join(out, "customer_segments"), mode="overwrite")
     return prof, vectors, spark.read.parquet(path_join(out, "customer_segments"))
 
 
@@ -465,7 +464,9 @@ def cluster_profile_export(spark: SparkSession, source_dir: str, as_of: str = AS
                            output_dir: str | None = None) -> DataFrame:
     out = output_dir or new_work_dir(spark, "cluster_profile")
     prof, _, segments = _fit_and_label(spark, source_dir, as_of, out)
-    write_table(clustering.cluster_profile(segments, prof), path_join(out, "cluster_profile"), mode="overwrite")
+    export.write_cluster_profile(
+        clustering.cluster_profile(segments, prof), path_join(out, "cluster_profile"), mode="overwrite"
+    )
     return spark.read.parquet(path_join(out, "cluster_profile")).orderBy("cluster")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning
 from shoplens.operators.profile import customer_profile
-from shoplens.sources.sinks import create_marker, exists, list_names, path_join
+from shoplens.sources.sinks import create_marker, list_names, path_join
 from shoplens.streaming import keyed_table as kt
 from shoplens.streaming.purchases import TXN_COLUMNS, TXN_SCHEMA
 
@@ -53,7 +53,7 @@ def read_profile(spark: SparkSession, state_dir: str, customers: DataFrame,
 
 def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: DataFrame,
                     state_dir: str, as_of: str = cleaning.DEFAULT_AS_OF,
-                    up_to_batch: int | None = None) -> int:
+                    up_to_batch: int | None = None, compact_every: int = 5) -> int:
     """Apply the purchase batches above the stored mark (up to ``up_to_batch``); return the mark.
 
     ``customers`` is the clean customer table. A run with no new batch changes nothing.
@@ -61,7 +61,8 @@ def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: Da
     mark = applied_mark(spark, state_dir)
     txn_dir = path_join(state_dir, "transactions")
     profile_dir = path_join(state_dir, "profile")
-    if mark == -1 and not exists(spark, path_join(profile_dir, f"{kt.EPOCH}={SEED_EPOCH}", "_SUCCESS")):
+    if mark == -1:
+        # Every clean customer as a non-buyer; skipped once the seed epoch is committed.
         empty = spark.createDataFrame([], TXN_SCHEMA).select(*cleaning.CLEAN_PURCHASE_COLUMNS)
         kt.write_epoch(kt.upserts(customer_profile(customers, empty, as_of)), profile_dir, SEED_EPOCH)
 
@@ -98,6 +99,8 @@ def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: Da
         )
         kt.write_epoch(kt.upserts(refreshed), profile_dir, epoch)
         kt.write_epoch(kt.upserts(merged), txn_dir, epoch)
+        kt.maybe_compact(spark, profile_dir, ["customer_id"], refreshed.schema, epoch, compact_every)
+        kt.maybe_compact(spark, txn_dir, ["transaction_id"], TXN_SCHEMA, epoch, compact_every)
     finally:
         merged.unpersist()
     create_marker(spark, path_join(state_dir, "marks", f"{MARK_PREFIX}{epoch:012d}"))

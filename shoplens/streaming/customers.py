@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from shoplens.operators import cleaning, history
 from shoplens.sources.raw import CUSTOMER_UPDATES_SCHEMA
-from shoplens.sources.sinks import exists, path_join
+from shoplens.sources.sinks import path_join
 from shoplens.streaming import keyed_table as kt
 
 VALUES = list(cleaning.CUSTOMER_VALUE_COLUMNS)
@@ -45,7 +45,8 @@ def _winners(candidates: DataFrame) -> DataFrame:
 
 
 def seed_from_snapshot(raw_customers: DataFrame, table_dir: str) -> None:
-    """Write the snapshot's latest row per customer as the table's first epoch (once)."""
+    """Write the snapshot's latest row per customer as the table's first epoch (skipped, without
+    reading the snapshot, once that epoch is committed)."""
     latest = cleaning.latest_by(
         raw_customers.select(*cleaning.CLEAN_CUSTOMER_COLUMNS), "customer_id", "updated_at"
     )
@@ -89,9 +90,12 @@ def _merge_batch(table_dir: str):
         )
         incoming = _winners(changes).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            held = read_state(spark, table_dir).join(incoming.select("customer_id"), "customer_id", "left_semi")
+            held = kt.read_current(spark, table_dir, ["customer_id"], STATE_SCHEMA, max_epoch=epoch_id - 1).join(
+                incoming.select("customer_id"), "customer_id", "left_semi"
+            )
             merged = _winners(held.unionByName(incoming))
             kt.write_epoch(kt.upserts(merged), table_dir, epoch_id)
+            kt.maybe_compact(spark, table_dir, ["customer_id"], STATE_SCHEMA, epoch_id)
         finally:
             incoming.unpersist()
 
@@ -103,8 +107,7 @@ def stream_membership_state(spark: SparkSession, raw_customers: DataFrame, feed_
                             files_per_trigger: int = 1) -> DataFrame:
     """Apply every change file now in ``feed_dir``; return the current customer table."""
     table = path_join(work_dir, "customer_state")
-    if not exists(spark, path_join(table, f"{kt.EPOCH}={SEED_EPOCH}", "_SUCCESS")):
-        seed_from_snapshot(raw_customers, table)
+    seed_from_snapshot(raw_customers, table)
     feed = (
         spark.readStream.schema(CUSTOMER_UPDATES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)

@@ -1,15 +1,20 @@
 """A keyed table maintained by a stream: upserts and deletes written per micro-batch.
 
-Each micro-batch (epoch) appends the new state of the keys it touched under
-``<table>/epoch=<n>/``; a row with ``_deleted`` true removes its key. The current table is, per
-key, the row of the latest epoch that wrote it, unless that row is a delete. This is merge-on-read:
-writes are plain Parquet appends, which stay cheap and parallel on any file system, and the read
-is one aggregation by key.
-
-Exactly once: an epoch whose folder already holds ``_SUCCESS`` was committed, so a replay of that
-epoch after a restart writes nothing. A failed attempt leaves only ``_temporary`` files, which
-readers ignore; the retry writes the epoch's rows again, and rows of one epoch for one key are
-identical, so nothing is double counted.
+Layout under the table folder:
+
+* ``log/epoch=<n>/`` - the rows a micro-batch (epoch) wrote: the new state of each key it
+  touched; a row with ``_deleted`` true removes its key;
+* ``base-<n>/`` - a compacted copy of the whole table as of epoch ``n``.
+
+The current table is the newest committed base plus, per key, the row of the latest later epoch
+that wrote it, unless that row is a delete. Writes are plain Parquet appends, cheap and parallel
+on any file system; once ``compact_every`` epochs have been logged since the newest base, the
+writer also stores a new base, so a read aggregates at most that many epochs of changes on top of
+one snapshot instead of the whole log.
+
+Exactly once: an epoch or base whose folder already holds ``_SUCCESS`` was committed, so a replay
+after a restart writes nothing. A failed attempt leaves only ``_temporary`` files, which readers
+ignore; the retry writes the same rows again, and rows of one epoch for one key are identical.
 """
 
 from __future__ import annotations
@@ -20,41 +25,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.sources.sinks import exists, path_join
+from shoplens.sources.sinks import exists, list_names, path_join
 
 DELETED = "_deleted"
 EPOCH = "epoch"
+BASE_PREFIX = "base-"
+
+
+def _committed(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, path_join(folder, "_SUCCESS"))
 
 
 def write_epoch(rows: DataFrame, table_dir: str, epoch_id: int) -> None:
     """Append the rows of one micro-batch; a committed epoch is not written again."""
-    target = path_join(table_dir, f"{EPOCH}={epoch_id}")
-    if exists(rows.sparkSession, path_join(target, "_SUCCESS")):
+    target = path_join(table_dir, "log", f"{EPOCH}={epoch_id}")
+    if _committed(rows.sparkSession, target):
         return
     rows.write.mode("append").parquet(target)
 
 
+def latest_base(spark: SparkSession, table_dir: str, max_epoch: int | None = None) -> int | None:
+    """Epoch of the newest committed base at or below ``max_epoch``."""
+    epochs = []
+    for name in list_names(spark, table_dir):
+        if name.startswith(BASE_PREFIX):
+            n = int(name[len(BASE_PREFIX):])
+            if (max_epoch is None or n <= max_epoch) and _committed(spark, path_join(table_dir, name)):
+                epochs.append(n)
+    return max(epochs, default=None)
+
+
 def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str],
                  schema: T.StructType, max_epoch: int | None = None) -> DataFrame:
-    """The current rows of a keyed table: each key's row from its latest epoch, deletes dropped.
+    """The current rows of a keyed table (see the module docstring).
 
-    ``schema`` lists the value columns including the keys, without ``_deleted``. With
+    ``schema`` lists the stored columns including the keys, without ``_deleted``. With
     ``max_epoch``, epochs above it (written but not yet committed by their job) are ignored.
     """
     columns = [f.name for f in schema.fields]
-    if not exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField(DELETED, T.BooleanType())])
-    log = spark.read.schema(full.add(EPOCH, T.LongType())).parquet(table_dir)
-    if max_epoch is not None:
-        log = log.filter(F.col(EPOCH) <= max_epoch)
+    with_epoch = T.StructType(list(full.fields) + [T.StructField(EPOCH, T.LongType())])
+    parts = []
+    base = latest_base(spark, table_dir, max_epoch)
+    if base is not None:
+        parts.append(
+            spark.read.schema(schema).parquet(path_join(table_dir, f"{BASE_PREFIX}{base}"))
+            .withColumn(DELETED, F.lit(False))
+            .withColumn(EPOCH, F.lit(base).cast("bigint"))
+        )
+    log_dir = path_join(table_dir, "log")
+    if exists(spark, log_dir):
+        log = spark.read.schema(with_epoch).parquet(log_dir)
+        if base is not None:
+            log = log.filter(F.col(EPOCH) > base)
+        if max_epoch is not None:
+            log = log.filter(F.col(EPOCH) <= max_epoch)
+        parts.append(log.select(*with_epoch.fieldNames()))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
     others = [c for c in columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max(F.struct(EPOCH, DELETED, *others)).alias("_v"))
+    # Rows of one key in one epoch are identical, so the pick by epoch is well defined; max_by
+    # also carries values that cannot be ordered, such as maps.
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(DELETED, *others), F.col(EPOCH)).alias("_v"))
     return latest.filter(~F.col(f"_v.{DELETED}")).select(
         *keys, *[F.col(f"_v.{c}").alias(c) for c in others]
     ).select(*columns)
 
 
+def maybe_compact(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: T.StructType,
+                  epoch_id: int, compact_every: int = 10) -> None:
+    """Store a base as of ``epoch_id`` once ``compact_every`` epochs have been logged since the
+    newest base."""
+    if compact_every <= 0:
+        return
+    base = latest_base(spark, table_dir, epoch_id)
+    pending = [
+        int(n[len(EPOCH) + 1:])
+        for n in list_names(spark, path_join(table_dir, "log"))
+        if n.startswith(f"{EPOCH}=")
+    ]
+    pending = [n for n in pending if n <= epoch_id and (base is None or n > base)]
+    if len(pending) < compact_every:
+        return
+    target = path_join(table_dir, f"{BASE_PREFIX}{epoch_id}")
+    if _committed(spark, target):
+        return
+    read_current(spark, table_dir, keys, schema, max_epoch=epoch_id).write.mode("append").parquet(target)
+
+
 def upserts(df: DataFrame) -> DataFrame:
     return df.withColumn(DELETED, F.lit(False))
 

@@ -66,14 +66,15 @@ def segment_trend(customers: DataFrame, purchases: DataFrame, year: int) -> Data
     """Segment sizes and mean spend at each month end of ``year``."""
     ends = month_ends(year)
     last_day = ends[-1]
-    known = purchases.join(customers.select("customer_id"), "customer_id", "left_semi")
-    monthly = known.filter(F.col("transaction_date") <= F.lit(last_day)).groupBy(
+    # Reduce to one row per (customer, month) first, then keep known customers: the join sees
+    # at most one row per month of a customer however many purchases it made.
+    monthly = purchases.filter(F.col("transaction_date") <= F.lit(last_day)).groupBy(
         "customer_id", F.date_format("transaction_date", "yyyy-MM").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").alias("spent"),
         F.max("transaction_date").alias("last"),
-    )
+    ).join(customers.select("customer_id"), "customer_id", "left_semi")
     # Each monthly row counts toward every month end on or after its month: at most 12 copies,
     # a fixed factor set by the calendar. Months before the year count toward every month end.
     end_list = F.array(*[F.lit(e) for e in ends])

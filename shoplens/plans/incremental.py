@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.joins import skew_split_join
 from shoplens.operators import cleaning
 from shoplens.operators.profile import customer_profile
 from shoplens.sources.sinks import create_marker, list_names, path_join
@@ -92,9 +93,11 @@ def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: Da
             .filter(valid)
             .select(*cleaning.CLEAN_PURCHASE_COLUMNS)
         )
+        # ``affected`` holds distinct keys, so the inner join is the semi join; hot customers
+        # are joined by broadcast.
         refreshed = customer_profile(
             customers.join(affected, "customer_id", "left_semi"),
-            after.join(affected, "customer_id", "left_semi"),
+            skew_split_join(after, affected, ["customer_id"]),
             as_of,
         )
         kt.write_epoch(kt.upserts(refreshed), profile_dir, epoch)

@@ -1,46 +1,65 @@
 """Exact order statistics of a large column without a global sort or a single-task window.
 
-:func:`kth_largest` finds the k-th largest of a non-negative integer column by radix selection:
-each round groups the candidates by the next 16 bits of the value (one partial-then-final
-aggregate, at most 65,536 groups), finds the group that holds rank k from the counts, and keeps
-only that group. Four rounds cover 64 bits. Every round is a distributed aggregate whose result
-is bounded by 2^16 rows whatever the data size, so nothing unbounded reaches one task or the
-driver, and the answer is exact.
+:func:`kth_largest_many` finds the k-th largest values of a non-negative integer column by radix
+selection: each round groups the candidates by the next 16 bits of the value (one partial-then-
+final aggregate, at most 65,536 groups per requested rank), finds the group that holds each rank
+from the counts, and narrows each rank's candidates to that group. Four rounds cover 64 bits,
+for all requested ranks at once. Every round is a distributed aggregate whose result is bounded
+by 2^16 rows per rank whatever the data size, so nothing unbounded reaches one task or the
+driver, and the answers are exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIGIT_BITS = 16
+DIGIT_MASK = (1 << DIGIT_BITS) - 1
 
 
-def kth_largest(df: DataFrame, col: str, k: int) -> int | None:
-    """The k-th largest value (1-based, counting repeats) of a non-negative bigint column."""
-    if k < 1:
-        return None
+def kth_largest_many(df: DataFrame, col: str, ks: Sequence[int]) -> list[int | None]:
+    """The k-th largest value (1-based, counting repeats) of a non-negative bigint column, for
+    each k of ``ks``; None where k is below 1 or above the number of values."""
     values = df.select(F.col(col).cast("bigint").alias("v")).filter(F.col("v").isNotNull())
-    prefix = 0
-    remaining = k
+    prefixes = [0] * len(ks)
+    remaining = list(ks)
+    alive = [k >= 1 for k in ks]
     for shift in range(64 - DIGIT_BITS, -1, -DIGIT_BITS):
-        top = 64 - (shift + DIGIT_BITS)
-        cand = values
-        if top > 0:
-            cand = cand.filter(F.shiftrightunsigned("v", shift + DIGIT_BITS) == F.lit(prefix >> (shift + DIGIT_BITS)))
-        digits = (
-            cand.groupBy(F.shiftrightunsigned("v", shift).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1)).alias("d"))
+        live = [i for i in range(len(ks)) if alive[i]]
+        if not live:
+            break
+        above = shift + DIGIT_BITS
+        tags = []
+        for i in live:
+            match = F.lit(True) if above >= 64 else (
+                F.shiftrightunsigned("v", above) == F.lit(prefixes[i] >> above)
+            )
+            tags.append(F.when(match, F.lit(i)))
+        digit = F.shiftrightunsigned("v", shift).bitwiseAND(F.lit(DIGIT_MASK)).alias("d")
+        counts = (
+            values.select(F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("i"), digit)
+            .groupBy("i", "d")
             .agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("d").desc())
             .collect()
         )
-        if not digits:
-            return None
-        for row in digits:
-            if remaining <= row["n"]:
-                prefix |= int(row["d"]) << shift
-                break
-            remaining -= row["n"]
-        else:
-            return None
-    return prefix
+        per_rank: dict[int, list[tuple[int, int]]] = {}
+        for row in counts:
+            per_rank.setdefault(int(row["i"]), []).append((int(row["d"]), int(row["n"])))
+        for i in live:
+            for d, n in sorted(per_rank.get(i, []), reverse=True):
+                if remaining[i] <= n:
+                    prefixes[i] |= d << shift
+                    break
+                remaining[i] -= n
+            else:
+                alive[i] = False
+                prefixes[i] = None
+    return [prefixes[i] if ks[i] >= 1 and prefixes[i] is not None and alive[i] else None
+            for i in range(len(ks))]
+
+
+def kth_largest(df: DataFrame, col: str, k: int) -> int | None:
+    return kth_largest_many(df, col, [k])[0]

@@ -58,6 +58,7 @@ def _col(c: Column | str) -> Column:
 
 
 def recency_score(days: Column | str, cuts: RfmCuts = DEFAULT_RFM) -> Column:
+    """5 at or below the first cut, down to 1 above the last."""
     d = _col(days)
     c1, c2, c3, c4 = cuts.recency_days
     return (
@@ -66,6 +67,7 @@ def recency_score(days: Column | str, cuts: RfmCuts = DEFAULT_RFM) -> Column:
 
 
 def frequency_score(transactions: Column | str, cuts: RfmCuts = DEFAULT_RFM) -> Column:
+    """2 at or above the first cut, up to 5 at or above the last."""
     t = _col(transactions)
     c1, c2, c3, c4 = cuts.transactions
     return F.when(t >= c4, 5).when(t >= c3, 4).when(t >= c2, 3).when(t >= c1, 2).otherwise(1)
@@ -79,10 +81,12 @@ def monetary_score(spent: Column | str, cuts: RfmCuts = DEFAULT_RFM) -> Column:
 
 
 def rfm_code(r: Column | str, f: Column | str, m: Column | str) -> Column:
+    """The three scores as a three-character code, e.g. '512'."""
     return F.concat_ws("", _col(r).cast("string"), _col(f).cast("string"), _col(m).cast("string"))
 
 
 def segment_label(r: Column | str, f: Column | str, m: Column | str) -> Column:
+    """The first matching segment rule (see :data:`SEGMENTS`)."""
     r, f, m = _col(r), _col(f), _col(m)
     return (
         F.when((r == 5) & (f == 5) & (m == 5), "Champions")
@@ -96,5 +100,6 @@ def segment_label(r: Column | str, f: Column | str, m: Column | str) -> Column:
 
 
 def churn_risk(days: Column | str, cuts: ChurnCuts = DEFAULT_CHURN) -> Column:
+    """High above ``high_days``, Medium above ``medium_days``, else Low."""
     d = _col(days)
     return F.when(d > cuts.high_days, "High").when(d > cuts.medium_days, "Medium").otherwise("Low")

@@ -206,6 +206,7 @@ def load_purchases(raw_purchases: DataFrame, as_of: str = DEFAULT_AS_OF) -> Data
 
 
 def quarantined_purchases(classified: DataFrame) -> DataFrame:
+    """The rejected rows of a classified frame, with their reason."""
     return classified.filter(F.col("reason").isNotNull()).select(
         "transaction_id", "reason", "ingested_at", "batch_id"
     )

@@ -111,6 +111,7 @@ def lowest_id_centroids(vectors: DataFrame, k: int) -> list[list[float]]:
 
 
 def assign_clusters(vectors: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
+    """Each customer's nearest centroid index."""
     return vectors.select("customer_id", nearest_centroid(centroids).alias("cluster"))
 
 
@@ -179,12 +180,14 @@ def fit_kmeans(prepared: DataFrame, k: int = 5, seed: int = 42, max_iter: int =
 
 
 def centroid_table(model, spark) -> DataFrame:
+    """The fitted centroids as a table: cluster index and the ten scaled coordinates."""
     rows = [(i, *[float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
     schema = "cluster int, " + ", ".join(f"{c} double" for c in SCALED)
     return spark.createDataFrame(rows, schema)
 
 
 def centroids_from_table(table: DataFrame) -> list[list[float]]:
+    """Centroid coordinates from a centroid table, by cluster index (at most k rows)."""
     rows = table.orderBy("cluster").collect()
     return [[float(r[c]) for c in SCALED] for r in rows]
 
@@ -205,6 +208,7 @@ def cluster_profile(segments: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def cluster_segment_matrix(segments: DataFrame, min_spent: str = "1000") -> DataFrame:
+    """Customers and mean spend above ``min_spent`` per (cluster, segment)."""
     rows = segments.filter(
         (F.col("total_spent") > F.lit(min_spent).cast("decimal(18,2)")) & F.col("cluster").isNotNull()
     )

@@ -197,4 +197,5 @@ def customer_profile(customers: DataFrame, purchases: DataFrame, as_of: str = DE
 
 
 def rfm_segments(profile: DataFrame) -> DataFrame:
+    """The score, code, segment and churn columns of a profile."""
     return profile.select("customer_id", *SCORE_COLUMNS)

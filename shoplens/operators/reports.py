@@ -37,6 +37,7 @@ def first_rows(df: DataFrame, order_by: Sequence, n: int) -> DataFrame:
 
 
 def amount_stats(purchases: DataFrame) -> DataFrame:
+    """Minimum, maximum, mean and sample standard deviation of ``amount``."""
     a = F.col("amount").cast("double")
     return purchases.agg(
         F.min(a).alias("min_amount"),
@@ -47,6 +48,7 @@ def amount_stats(purchases: DataFrame) -> DataFrame:
 
 
 def calendar_features(purchases: DataFrame, holiday_months: Sequence[int] = (11, 12)) -> DataFrame:
+    """Year, month, weekday (Sunday = 1), weekend and holiday-season flags per purchase."""
     d = F.col("transaction_date")
     return purchases.select(
         "transaction_id",
@@ -59,6 +61,7 @@ def calendar_features(purchases: DataFrame, holiday_months: Sequence[int] = (11,
 
 
 def weekday_patterns(purchases: DataFrame) -> DataFrame:
+    """Purchases and mean amount per day of week, by weekday."""
     return _ordered(
         purchases.groupBy(F.dayofweek("transaction_date").alias("day_of_week")).agg(
             F.count(F.lit(1)).alias("transaction_count"), money_mean("amount").alias("avg_amount")
@@ -68,6 +71,7 @@ def weekday_patterns(purchases: DataFrame) -> DataFrame:
 
 
 def category_revenue(purchases: DataFrame) -> DataFrame:
+    """Purchases, revenue (not multiplied by quantity) and mean price per category."""
     return _ordered(
         purchases.groupBy("product_category").agg(
             F.count(F.lit(1)).alias("purchase_count"),
@@ -80,6 +84,7 @@ def category_revenue(purchases: DataFrame) -> DataFrame:
 
 
 def payment_mix(purchases: DataFrame) -> DataFrame:
+    """Use count and mean amount per payment method, most used first."""
     return _ordered(
         purchases.groupBy("payment_method").agg(
             F.count(F.lit(1)).alias("usage_count"), money_mean("amount").alias("avg_transaction")
@@ -90,6 +95,7 @@ def payment_mix(purchases: DataFrame) -> DataFrame:
 
 
 def hourly_patterns(purchases: DataFrame) -> DataFrame:
+    """Purchases, mean amount and weekend share per known hour of day."""
     return _ordered(
         purchases.filter(F.col("hour_of_day").isNotNull())
         .groupBy("hour_of_day")
@@ -199,16 +205,19 @@ def _segment_style_summary(profile: DataFrame, key: str) -> DataFrame:
 
 
 def segment_distribution(profile: DataFrame) -> DataFrame:
+    """Customers, mean spend and mean transactions per segment, largest first."""
     return _segment_style_summary(profile, "customer_segment").orderBy(
         F.col("customer_count").desc(), "customer_segment"
     )
 
 
 def churn_distribution(profile: DataFrame) -> DataFrame:
+    """Customers, mean spend and mean transactions per churn tier."""
     return _segment_style_summary(profile, "churn_risk")
 
 
 def high_value_at_risk(profile: DataFrame, min_spent: str = "1000") -> DataFrame:
+    """High-risk customers whose spend is strictly above ``min_spent`` (exact decimal cut)."""
     return profile.filter(
         (F.col("churn_risk") == "High")
         & (F.col("total_spent") > F.lit(min_spent).cast("decimal(18,2)"))
@@ -216,6 +225,7 @@ def high_value_at_risk(profile: DataFrame, min_spent: str = "1000") -> DataFrame
 
 
 def high_value_at_risk_count(profile: DataFrame, min_spent: str = "1000") -> DataFrame:
+    """Number of rows of :func:`high_value_at_risk`."""
     return high_value_at_risk(profile, min_spent).agg(F.count(F.lit(1)).alias("customer_count"))
 
 
@@ -242,6 +252,7 @@ def executive_summary(profile: DataFrame, purchases: DataFrame,
 
 
 def rfm_code_distribution(profile: DataFrame) -> DataFrame:
+    """Customers per RFM code; a code maps to exactly one segment."""
     return profile.groupBy("rfm_score").agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.first("customer_segment").alias("customer_segment"),
@@ -249,12 +260,14 @@ def rfm_code_distribution(profile: DataFrame) -> DataFrame:
 
 
 def segment_churn_matrix(profile: DataFrame) -> DataFrame:
+    """Customers per (segment, churn tier)."""
     return profile.groupBy("customer_segment", "churn_risk").agg(
         F.count(F.lit(1)).alias("customer_count")
     )
 
 
 def membership_value(profile: DataFrame, active_days: int = ACTIVE_DAYS) -> DataFrame:
+    """Customers, buyers, revenue, mean value and active share per membership level."""
     n = F.count(F.lit(1))
     return profile.groupBy("membership_level").agg(
         n.alias("customers"),
@@ -266,6 +279,7 @@ def membership_value(profile: DataFrame, active_days: int = ACTIVE_DAYS) -> Data
 
 
 def location_segment_mix(profile: DataFrame) -> DataFrame:
+    """Customers per (region, segment) and their share of the region."""
     counts = profile.groupBy("location", "customer_segment").agg(
         F.count(F.lit(1)).alias("customer_count")
     )
@@ -306,6 +320,7 @@ def _per_customer(purchases: DataFrame, key: str) -> DataFrame:
 
 
 def segment_category_revenue(profile: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Buyers, purchases and revenue per (segment, category), from per-customer rows."""
     pc = _per_customer(purchases, "product_category")
     joined = pc.join(profile.select("customer_id", "customer_segment"), "customer_id")
     return joined.groupBy("customer_segment", "product_category").agg(
@@ -316,6 +331,7 @@ def segment_category_revenue(profile: DataFrame, purchases: DataFrame) -> DataFr
 
 
 def payment_mix_by_segment(profile: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Payment use, share and mean amount per (segment, method), from per-customer rows."""
     pc = _per_customer(purchases, "payment_method")
     joined = pc.join(profile.select("customer_id", "customer_segment"), "customer_id")
     per = joined.groupBy("customer_segment", "payment_method").agg(
@@ -332,6 +348,7 @@ def payment_mix_by_segment(profile: DataFrame, purchases: DataFrame) -> DataFram
 
 
 def category_revenue_by_location(profile: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchases and revenue per (region, category), from per-customer rows."""
     pc = _per_customer(purchases, "product_category")
     joined = pc.join(profile.select("customer_id", "location"), "customer_id")
     return joined.groupBy("location", "product_category").agg(

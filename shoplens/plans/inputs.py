@@ -17,26 +17,32 @@ DEFAULT_AS_OF = cleaning.DEFAULT_AS_OF
 
 
 def raw_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw customer snapshot of ``source_dir``."""
     return read_customers(spark, source_dir)
 
 
 def raw_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw purchase feed of ``source_dir``."""
     return read_purchases(spark, source_dir)
 
 
 def raw_customer_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw change feed of ``source_dir``."""
     return read_customer_updates(spark, source_dir)
 
 
 def clean_customers(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The clean customer table of ``source_dir``."""
     return cleaning.load_customers(read_customers(spark, source_dir), as_of)
 
 
 def clean_purchases(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The clean purchase table of ``source_dir``."""
     return cleaning.load_purchases(read_purchases(spark, source_dir), as_of)
 
 
 def profile(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The scored customer profile of ``source_dir``."""
     return customer_profile(
         clean_customers(spark, source_dir, as_of), clean_purchases(spark, source_dir, as_of), as_of
     )

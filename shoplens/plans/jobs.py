@@ -45,6 +45,7 @@ def load_customers(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
 
 
 def customer_quarantine(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Raw customer values that validation rejected, per customer and field, for follow-up."""
     return cleaning.customer_quarantine(inputs.raw_customers(spark, source_dir), as_of)
 
 
@@ -67,6 +68,7 @@ def load_purchases(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
 
 
 def purchase_quarantine(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Transactions whose latest version fails validation, with the first failed check."""
     return cleaning.purchase_quarantine(inputs.raw_purchases(spark, source_dir), as_of)
 
 
@@ -89,6 +91,7 @@ def table_counts(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> Da
 
 
 def customer_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Lifetime metrics and sorted category list of every buyer, known to the customer table or not."""
     return profile_ops.customer_metrics(inputs.clean_purchases(spark, source_dir, as_of))
 
 
@@ -101,6 +104,7 @@ def customer_profile_build(spark: SparkSession, source_dir: str, as_of: str = AS
 
 
 def rfm_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """R, F and M scores, the three-digit code, segment label and churn tier of every customer."""
     return profile_ops.rfm_segments(inputs.profile(spark, source_dir, as_of))
 
 
@@ -109,38 +113,47 @@ def rfm_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> Da
 
 
 def calendar_features(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Year, month, weekday, weekend and holiday-season flags of every clean purchase."""
     return reports.calendar_features(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def amount_stats(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Minimum, maximum, mean and sample standard deviation of clean purchase amounts."""
     return reports.amount_stats(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def weekday_patterns(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Purchases and mean amount per day of week (1 = Sunday)."""
     return reports.weekday_patterns(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def category_revenue(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Purchases, exact revenue and mean price per category, highest revenue first."""
     return reports.category_revenue(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def payment_mix(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Use count and mean amount per payment method, most used first."""
     return reports.payment_mix(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def hourly_patterns(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Purchases, mean amount and weekend share per hour of day."""
     return reports.hourly_patterns(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def weekend_vs_weekday(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Volume, buyers, revenue, mean amount and revenue per trading day, weekend against weekday."""
     return reports.weekend_vs_weekday(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Purchases, distinct buyers, revenue and mean amount per month."""
     return reports.monthly_revenue(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def holiday_season_uplift(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per category, November-December purchasing against the rest of the year, per trading day."""
     return reports.holiday_season_uplift(inputs.clean_purchases(spark, source_dir, as_of))
 
 
@@ -149,62 +162,75 @@ def holiday_season_uplift(spark: SparkSession, source_dir: str, as_of: str = AS_
 
 
 def segment_distribution(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Customers, mean lifetime spend and mean transactions per RFM segment, largest first."""
     return reports.segment_distribution(inputs.profile(spark, source_dir, as_of))
 
 
 def churn_distribution(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Customers, mean lifetime spend and mean transactions per churn-risk tier."""
     return reports.churn_distribution(inputs.profile(spark, source_dir, as_of))
 
 
 def high_value_at_risk(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                        min_spent: str = "1000") -> DataFrame:
+    """High churn-risk customers who spent more than ``min_spent``, for retention campaigns."""
     return reports.high_value_at_risk(inputs.profile(spark, source_dir, as_of), min_spent)
 
 
 def high_value_at_risk_count(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                              min_spent: str = "1000") -> DataFrame:
+    """How many customers :func:`high_value_at_risk` lists."""
     return reports.high_value_at_risk_count(inputs.profile(spark, source_dir, as_of), min_spent)
 
 
 def executive_summary(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """One row of headline figures: revenue, customers, active share, mean value, high-risk count."""
     return reports.executive_summary(
         inputs.profile(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
 
 
 def rfm_code_distribution(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Customers per three-digit RFM code, with the code's segment."""
     return reports.rfm_code_distribution(inputs.profile(spark, source_dir, as_of))
 
 
 def segment_churn_matrix(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Customers per (RFM segment, churn tier)."""
     return reports.segment_churn_matrix(inputs.profile(spark, source_dir, as_of))
 
 
 def membership_value(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Customers, buyers, revenue, mean lifetime value and active share per membership level."""
     return reports.membership_value(inputs.profile(spark, source_dir, as_of))
 
 
 def location_segment_mix(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Share of each RFM segment within each customer region."""
     return reports.location_segment_mix(inputs.profile(spark, source_dir, as_of))
 
 
 def top_customers(spark: SparkSession, source_dir: str, as_of: str = AS_OF, n: int = 100) -> DataFrame:
+    """The ``n`` largest spenders, ranked (a distributed top-k)."""
     return reports.top_customers(inputs.profile(spark, source_dir, as_of), n)
 
 
 def segment_category_revenue(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Buyers, purchases and revenue per (RFM segment, category)."""
     return reports.segment_category_revenue(
         inputs.profile(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
 
 
 def payment_mix_by_segment(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Payment-method use, share and mean amount within each RFM segment."""
     return reports.payment_mix_by_segment(
         inputs.profile(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
 
 
 def category_revenue_by_location(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Purchases and revenue per (customer region, category)."""
     return reports.category_revenue_by_location(
         inputs.profile(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
@@ -212,6 +238,7 @@ def category_revenue_by_location(spark: SparkSession, source_dir: str, as_of: st
 
 def top_categories_per_location(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                                 n: int = 3) -> DataFrame:
+    """The ``n`` highest-revenue categories of each region, ranked."""
     return reports.top_categories_per_location(
         category_revenue_by_location(spark, source_dir, as_of), n
     )
@@ -222,28 +249,33 @@ def top_categories_per_location(spark: SparkSession, source_dir: str, as_of: str
 
 
 def cohort_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Buyers, revenue and transactions per registration month, and both per buyer."""
     return cohorts.cohort_metrics(
         inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
 
 
 def earliest_cohorts(spark: SparkSession, source_dir: str, as_of: str = AS_OF, n: int = 10) -> DataFrame:
+    """The ``n`` earliest registration cohorts with their metrics."""
     return cohorts.earliest_cohorts(cohort_metrics(spark, source_dir, as_of), n)
 
 
 def cohort_retention_matrix(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Active buyers and retention per (registration cohort, months since registration)."""
     return cohorts.cohort_retention_matrix(
         inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
 
 
 def registration_cohorts(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Sign-ups, converted buyers, conversion and revenue per registration month."""
     return cohorts.registration_cohorts(
         inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
 
 
 def first_purchase_lag(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per registration month: buyers, early buyers, and mean days to the first purchase."""
     return cohorts.first_purchase_lag(inputs.profile(spark, source_dir, as_of))
 
 
@@ -252,25 +284,30 @@ def first_purchase_lag(spark: SparkSession, source_dir: str, as_of: str = AS_OF)
 
 
 def favorite_category(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Each buyer's most purchased category and its share of their purchases."""
     return behavior.favorite_category(
         inputs.profile(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
 
 
 def purchase_gaps(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per repeat buyer: purchase days, mean and longest gap, days since the last purchase."""
     return behavior.purchase_gaps(inputs.clean_purchases(spark, source_dir, as_of), as_of)
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per month: buyers and the share who had bought in an earlier month."""
     return behavior.repeat_purchase_rate(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def category_cross_purchase(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Distinct customers who bought in both categories of each category pair."""
     return behavior.category_cross_purchase(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def reactivation_events(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                         gap_days: int = 90) -> DataFrame:
+    """Purchases made after more than ``gap_days`` without buying (batch definition)."""
     return behavior.reactivation_events(inputs.clean_purchases(spark, source_dir, as_of), gap_days)
 
 
@@ -279,6 +316,7 @@ def reactivation_events(spark: SparkSession, source_dir: str, as_of: str = AS_OF
 
 
 def orphan_purchases(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Clean purchases of customer ids the customer table does not know, per id, for reconciliation."""
     return quality.orphan_purchases(
         inputs.clean_customers(spark, source_dir, as_of),
         inputs.clean_purchases(spark, source_dir, as_of),
@@ -287,12 +325,14 @@ def orphan_purchases(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -
 
 
 def purchases_before_registration(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Clean purchases dated before their customer's registration date."""
     return quality.purchases_before_registration(
         inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
 
 
 def ingest_quality_report(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """One row per data-quality measure: repeats, superseded versions, rejections, unknown customers."""
     return quality.ingest_quality_report(
         inputs.raw_customers(spark, source_dir), inputs.raw_purchases(spark, source_dir), as_of
     )
@@ -300,6 +340,7 @@ def ingest_quality_report(spark: SparkSession, source_dir: str, as_of: str = AS_
 
 def batch_quality_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                           late_days: int = 2) -> DataFrame:
+    """Per load batch: rows, repeats, invalid, late and unknown-customer records."""
     return quality.batch_quality_metrics(
         inputs.raw_customers(spark, source_dir), inputs.raw_purchases(spark, source_dir), as_of, late_days
     )
@@ -339,11 +380,13 @@ def _history(spark: SparkSession, source_dir: str, as_of: str) -> DataFrame:
 
 
 def membership_changes(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Monthly membership upgrades and downgrades between adjacent customer versions."""
     return history.membership_changes(_history(spark, source_dir, as_of))
 
 
 def revenue_by_membership_at_purchase(spark: SparkSession, source_dir: str,
                                       as_of: str = AS_OF) -> DataFrame:
+    """Revenue by the membership level held on the day of each purchase (as-of lookup)."""
     return history.revenue_by_membership_at_purchase(
         _history(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
@@ -355,6 +398,7 @@ def revenue_by_membership_at_purchase(spark: SparkSession, source_dir: str,
 
 def segment_transitions(spark: SparkSession, source_dir: str, from_date: str = "2025-09-30",
                         to_date: str = "2025-12-31") -> DataFrame:
+    """Customers per (segment at ``from_date``, segment at ``to_date``)."""
     return trends.segment_transitions(
         inputs.clean_customers(spark, source_dir, to_date),
         inputs.clean_purchases(spark, source_dir, to_date),
@@ -364,6 +408,7 @@ def segment_transitions(spark: SparkSession, source_dir: str, from_date: str = "
 
 
 def segment_trend(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Segment sizes and mean spend at each month end of ``year``."""
     last_day = f"{year}-12-31"
     return trends.segment_trend(
         inputs.clean_customers(spark, source_dir, last_day),
@@ -377,24 +422,29 @@ def segment_trend(spark: SparkSession, source_dir: str, year: int = 2025) -> Dat
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Approximate amount quantiles (rank error well within 1%)."""
     return approx.approx_amount_quantiles(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def approx_cohort_buyers(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Approximate distinct buyers (within 5%) and exact purchases per registration cohort."""
     return approx.approx_cohort_buyers(
         inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of)
     )
 
 
 def approx_daily_active_buyers(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Approximate distinct buyers (within 5%) and exact purchases per day."""
     return approx.approx_daily_active_buyers(inputs.clean_purchases(spark, source_dir, as_of))
 
 
 def approx_segment_spend_quantiles(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Approximate median and 90th percentile of lifetime spend per RFM segment."""
     return approx.approx_segment_spend_quantiles(inputs.profile(spark, source_dir, as_of))
 
 
 def revenue_concentration(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Exact revenue share of the top 1, 10 and 20 percent of buyers."""
     return approx.revenue_concentration(inputs.profile(spark, source_dir, as_of))
 
 
@@ -415,6 +465,7 @@ def assign_clusters(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k:
 
 
 def silhouette_score(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: int = 5) -> DataFrame:
+    """Mean silhouette of the assignment to the ``k`` given centroids (squared Euclidean)."""
     vectors = reliable_checkpoint(customer_feature_vectors(spark, source_dir, as_of))
     centroids = clustering.lowest_id_centroids(vectors, k)
     labelled = vectors.withColumn("cluster", clustering.nearest_centroid(centroids))
@@ -456,12 +507,14 @@ def _fit_and_label(spark: SparkSession, source_dir: str, as_of: str, out: str, k
 
 def customer_segments_export(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                              output_dir: str | None = None) -> DataFrame:
+    """Fit k-means, save the centroids, and write the per-customer segment table."""
     out = output_dir or new_work_dir(spark, "customer_segments")
     return _fit_and_label(spark, source_dir, as_of, out)[2]
 
 
 def cluster_profile_export(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                            output_dir: str | None = None) -> DataFrame:
+    """Fit k-means and write each cluster's size and mean age, spend, transactions and recency."""
     out = output_dir or new_work_dir(spark, "cluster_profile")
     prof, _, segments = _fit_and_label(spark, source_dir, as_of, out)
     export.write_cluster_profile(
@@ -472,11 +525,13 @@ def cluster_profile_export(spark: SparkSession, source_dir: str, as_of: str = AS
 
 def cluster_segment_matrix(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                            min_spent: str = "1000") -> DataFrame:
+    """Customers and mean spend above ``min_spent`` per (fitted cluster, RFM segment)."""
     out = new_work_dir(spark, "cluster_segment_matrix")
     return clustering.cluster_segment_matrix(_fit_and_label(spark, source_dir, as_of, out)[2], min_spent)
 
 
 def model_silhouette(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Silhouette of the fitted k-means clustering, as a check of the model."""
     out = new_work_dir(spark, "model_silhouette")
     _, vectors, segments = _fit_and_label(spark, source_dir, as_of, out)
     return clustering.silhouette(vectors.join(segments.select("customer_id", "cluster"), "customer_id"))

@@ -8,11 +8,11 @@ lazy: column pruning and filter pushdown reach the Parquet scan through Catalyst
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shoplens.sources.sinks import exists, path_join
+
 CUSTOMERS_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
@@ -56,23 +56,27 @@ CUSTOMER_UPDATES_SCHEMA = T.StructType(
 )
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of table ``name`` in ``source_dir``: ``name.parquet`` if present, else ``name``."""
-    single = os.path.join(source_dir, f"{name}.parquet")
-    if "://" in source_dir or os.path.exists(single):
-        return single
-    return os.path.join(source_dir, name)
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``source_dir``: ``name.parquet`` if present, else ``name``.
+
+    Existence is checked through Hadoop's file system, so object stores work as well.
+    """
+    single = path_join(source_dir, f"{name}.parquet")
+    return single if exists(spark, single) else path_join(source_dir, name)
 
 
 def read_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.schema(CUSTOMERS_SCHEMA).parquet(table_path(source_dir, "customers"))
+    """The raw customer snapshot."""
+    return spark.read.schema(CUSTOMERS_SCHEMA).parquet(table_path(spark, source_dir, "customers"))
 
 
 def read_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.schema(PURCHASES_SCHEMA).parquet(table_path(source_dir, "purchases"))
+    """The raw purchase feed."""
+    return spark.read.schema(PURCHASES_SCHEMA).parquet(table_path(spark, source_dir, "purchases"))
 
 
 def read_customer_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw customer change feed."""
     return spark.read.schema(CUSTOMER_UPDATES_SCHEMA).parquet(
-        table_path(source_dir, "customer_updates")
+        table_path(spark, source_dir, "customer_updates")
     )

@@ -59,12 +59,6 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
 
 
-def write_and_reload(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` and return a DataFrame that reads the written folder back."""
-    write_table(df, path, mode)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

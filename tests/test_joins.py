@@ -39,3 +39,28 @@ def test_no_hot_key_falls_back_to_shuffle_join(spark):
     facts = _facts(spark).filter(F.col("key") != "hot")
     got = skew_split_join(facts, _keyed(spark), ["key"], hot_share=0.5)
     assert got.count() == facts.join(_keyed(spark), ["key"]).count()
+
+
+def test_cohort_tagging_equals_plain_join(spark, sf001):
+    from shoplens.operators.cohorts import cohort_transactions
+    from shoplens.plans import inputs
+
+    customers = inputs.clean_customers(spark, sf001)
+    purchases = inputs.clean_purchases(spark, sf001)
+    got = cohort_transactions(customers, purchases)
+    want = purchases.join(
+        customers.filter("registration_date is not null").select(
+            "customer_id", "registration_date", F.date_format("registration_date", "yyyy-MM").alias("cohort_month")
+        ),
+        "customer_id",
+    )
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_first_rows_is_a_stable_top_k(spark):
+    from shoplens.operators.reports import first_rows
+
+    df = spark.createDataFrame([(i % 3, i) for i in range(50)], "g int, i int")
+    got = [tuple(r) for r in first_rows(df, [F.col("g").desc(), "i"], 4).collect()]
+    assert got == [(2, 2), (2, 5), (2, 8), (2, 11)]

@@ -80,6 +80,7 @@ def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: Da
     touched_before = before.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
     merged = cleaning.latest_by(touched_before.unionByName(incoming), "transaction_id", "ingested_at")
     merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    after = None
     try:
         valid = F.col("reason").isNull()
         affected = (
@@ -87,12 +88,14 @@ def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: Da
             .unionByName(merged.filter(valid).select("customer_id"))
             .distinct()
         )
+        # The valid transactions after this run; several joins below read it, so it is kept
+        # (with its lineage) for the run instead of re-aggregating the log for each of them.
         after = (
             before.join(merged.select("transaction_id"), "transaction_id", "left_anti")
             .unionByName(merged)
             .filter(valid)
             .select(*cleaning.CLEAN_PURCHASE_COLUMNS)
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         # ``affected`` holds distinct keys, so the inner join is the semi join; hot customers
         # are joined by broadcast.
         refreshed = customer_profile(
@@ -106,5 +109,7 @@ def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: Da
         kt.maybe_compact(spark, txn_dir, ["transaction_id"], TXN_SCHEMA, epoch, compact_every)
     finally:
         merged.unpersist()
+        if after is not None:
+            after.unpersist()
     create_marker(spark, path_join(state_dir, "marks", f"{MARK_PREFIX}{epoch:012d}"))
     return epoch

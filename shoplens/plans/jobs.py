@@ -563,13 +563,17 @@ def incremental_profile_refresh(spark: SparkSession, source_dir: str, as_of: str
     from shoplens.plans import incremental
 
     state = state_dir or new_work_dir(spark, "incremental_profile")
-    customers = inputs.clean_customers(spark, source_dir, as_of)
-    raw = inputs.raw_purchases(spark, source_dir)
-    lo, hi = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
-    cutoffs = [lo + (hi - lo) * (i + 1) // runs for i in range(runs)] if lo is not None else []
-    for cutoff in cutoffs:
-        incremental.refresh_profile(spark, customers, raw, state, as_of, up_to_batch=cutoff)
-    return incremental.read_profile(spark, state, customers, as_of)
+    # The clean customer table is the same for every run; keep it (with its lineage) meanwhile.
+    customers = inputs.clean_customers(spark, source_dir, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        raw = inputs.raw_purchases(spark, source_dir)
+        lo, hi = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
+        cutoffs = [lo + (hi - lo) * (i + 1) // runs for i in range(runs)] if lo is not None else []
+        for cutoff in cutoffs:
+            incremental.refresh_profile(spark, customers, raw, state, as_of, up_to_batch=cutoff)
+    finally:
+        customers.unpersist()
+    return incremental.read_profile(spark, state, inputs.clean_customers(spark, source_dir, as_of), as_of)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -22,21 +22,30 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_SHARE = 0.001
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding more than ``hot_share`` of the rows of ``facts``: at most ``1 / hot_share``."""
-    counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+def key_counts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per key of ``facts`` (column ``_rows``), aggregated partially on the map side."""
+    return facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def hot_keys(facts: DataFrame, keys: Sequence[str], hot_share: float = DEFAULT_HOT_SHARE,
+             counts: DataFrame | None = None) -> DataFrame:
+    """Keys holding more than ``hot_share`` of the rows of ``facts``: at most ``1 / hot_share``.
+
+    ``counts`` may pass rows per key already computed (keys and ``_rows``)."""
+    counts = key_counts(facts, keys) if counts is None else counts
     total = counts.agg(F.sum("_rows")).scalar()
     return counts.filter(F.col("_rows") > total * F.lit(hot_share)).select(*keys)
 
 
 def skew_split_join(facts: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str = "inner",
-                    hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+                    hot_share: float = DEFAULT_HOT_SHARE, counts: DataFrame | None = None) -> DataFrame:
     """``facts.join(keyed, keys, how)`` for ``keyed`` with at most one row per key, with hot keys
-    of ``facts`` joined by broadcast. ``how`` is ``inner`` or ``left``."""
+    of ``facts`` joined by broadcast. ``how`` is ``inner`` or ``left``; ``counts`` may pass the
+    rows per key of ``facts`` when the caller has them."""
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
     keys = list(keys)
-    hot = F.broadcast(hot_keys(facts, keys, hot_share))
+    hot = F.broadcast(hot_keys(facts, keys, hot_share, counts))
     hot_keyed = F.broadcast(keyed.join(hot, keys, "left_semi"))
     hot_part = facts.join(hot, keys, "left_semi").join(hot_keyed, keys, how)
     cold_part = facts.join(hot, keys, "left_anti").join(keyed, keys, how)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.joins import skew_split_join
+from shoplens.functions.joins import key_counts, skew_split_join
 from shoplens.operators import cleaning
 from shoplens.operators.profile import money_total
 
@@ -38,14 +38,26 @@ def orphan_purchases(customers: DataFrame, purchases: DataFrame, updates: DataFr
 
 
 def purchases_before_registration(customers: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Clean purchases dated before their customer's registration date."""
+    """Clean purchases dated before their customer's registration date.
+
+    Purchases are first counted per (customer, day), which bounds a hot customer to one row per
+    day; those rows meet the registration dates and give the few qualifying (customer, day)
+    pairs. Only then are purchase rows joined, to the qualifying pairs: a small side that
+    adaptive execution can broadcast, with (customer, day) keys holding a large share of the
+    purchases split off by :func:`skew_split_join` using the same per-day counts.
+    """
     registered = customers.filter(F.col("registration_date").isNotNull()).select(
         "customer_id", "registration_date"
     )
+    keys = ["customer_id", "transaction_date"]
+    per_day = key_counts(purchases, keys)
+    qualifying = per_day.join(registered, "customer_id").filter(
+        F.col("transaction_date") < F.col("registration_date")
+    ).select(*keys, "registration_date")
     joined = skew_split_join(
-        purchases.select("transaction_id", "customer_id", "transaction_date"), registered, ["customer_id"]
+        purchases.select("transaction_id", *keys), qualifying, keys, counts=per_day
     )
-    return joined.filter(F.col("transaction_date") < F.col("registration_date")).select(
+    return joined.select(
         "transaction_id",
         "customer_id",
         "transaction_date",

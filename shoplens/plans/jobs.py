@@ -24,7 +24,8 @@ from shoplens.operators import (
     trends,
 )
 from shoplens.operators import profile as profile_ops
-from shoplens.plans import export, inputs
+from shoplens.plans import export, incremental, inputs
+from shoplens.sources import generate
 from shoplens.sources.sinks import new_work_dir, path_join, reliable_checkpoint, write_table
 
 AS_OF = inputs.DEFAULT_AS_OF
@@ -560,8 +561,6 @@ def incremental_profile_refresh(spark: SparkSession, source_dir: str, as_of: str
                                 runs: int = 3, state_dir: str | None = None) -> DataFrame:
     """Refresh a stored profile in ``runs`` successive runs, each applying the purchase batches
     that arrived since the previous one; return the stored profile afterwards."""
-    from shoplens.plans import incremental
-
     state = state_dir or new_work_dir(spark, "incremental_profile")
     # The clean customer table is the same for every run; keep it (with its lineage) meanwhile.
     customers = inputs.clean_customers(spark, source_dir, as_of).persist(StorageLevel.MEMORY_AND_DISK)
@@ -582,7 +581,10 @@ def incremental_profile_refresh(spark: SparkSession, source_dir: str, as_of: str
 
 def customer_behavior_batch(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                             output_dir: str | None = None) -> DataFrame:
-    """Load, profile, score, cluster, report and export in one run; one row per written table."""
+    """Load, profile, score, cluster, report and export in one run; one row per written table.
+
+    The run itself lives in :mod:`shoplens.plans.pipeline`, which builds on the jobs here.
+    """
     from shoplens.plans import pipeline
 
     return pipeline.run_customer_behavior(spark, source_dir, as_of, output_dir)
@@ -591,8 +593,6 @@ def customer_behavior_batch(spark: SparkSession, source_dir: str, as_of: str = A
 def generate_customers(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                        seed: int = 42) -> DataFrame:
     """Synthetic customers, as many as the given customer table has distinct customers."""
-    from shoplens.sources import generate
-
     n = inputs.raw_customers(spark, source_dir).agg(F.count_distinct("customer_id")).first()[0]
     return generate.generate_customers(spark, int(n), as_of, seed)
 
@@ -601,8 +601,6 @@ def generate_purchases(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                        seed: int = 42) -> DataFrame:
     """Synthetic purchases, as many as the given purchase feed has rows, tied to as many
     generated customers as the given customer table has."""
-    from shoplens.sources import generate
-
     n = inputs.raw_purchases(spark, source_dir).agg(F.count(F.lit(1))).first()[0]
     n_customers = inputs.raw_customers(spark, source_dir).agg(F.count_distinct("customer_id")).first()[0]
     return generate.generate_purchases(spark, int(n), int(n_customers), as_of, seed)

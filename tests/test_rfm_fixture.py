@@ -153,3 +153,28 @@ def test_all_125_codes_follow_the_rule_order(spark):
     counts = {row["s"]: row["n"] for row in df.groupBy("s").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {"Champions": 1, "Loyal Customers": 4, "Potential Loyalists": 20, "Big Spenders": 36,
                       "At Risk": 16, "Lost": 16, "Regular": 32}
+
+
+@pytest.mark.parametrize(
+    "day,weekday,weekend,holiday",
+    [
+        (D(2024, 11, 1), 6, 0, 1),   # Friday, first day of the holiday season
+        (D(2024, 11, 2), 7, 1, 1),   # Saturday
+        (D(2024, 11, 3), 1, 1, 1),   # Sunday
+        (D(2024, 11, 4), 2, 0, 1),   # Monday
+        (D(2024, 10, 31), 5, 0, 0),  # last day before the season
+        (D(2024, 12, 31), 3, 0, 1),  # last day of the season
+        (D(2025, 1, 1), 4, 0, 0),    # first day after it
+    ],
+)
+def test_calendar_flags_on_boundaries(spark, day, weekday, weekend, holiday):
+    rows = [("T1", "C1", day, "Food", Decimal("1.00"), 1, "Cash", 0, 1, dt.datetime(2025, 1, 2), 1)]
+    purchases = spark.createDataFrame(
+        rows,
+        "transaction_id string, customer_id string, transaction_date date, product_category string, "
+        "amount decimal(12,2), quantity int, payment_method string, is_weekend int, hour_of_day int, "
+        "ingested_at timestamp_ntz, batch_id bigint",
+    )
+    r = reports.calendar_features(purchases).first()
+    assert (r["day_of_week"], r["is_weekend"], r["is_holiday_season"]) == (weekday, weekend, holiday)
+    assert (r["year"], r["month"]) == (day.year, day.month)

@@ -62,7 +62,8 @@ def customer_feature_vectors(profile: DataFrame) -> DataFrame:
 
     Two small aggregates are collected: the counts of each label combination (at most
     2 x 5 x 4 rows, as labels are canonical) and the ten standard deviations (one row). The
-    vectors are then a single projection of the profile, with no join and no subquery.
+    vectors are then a single projection of the profile, with no join and no subquery, so
+    reading them again costs one scan of the profile (which callers checkpoint).
     """
     kept = profile.filter(
         F.col("age").isNotNull()

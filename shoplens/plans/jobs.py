@@ -461,13 +461,13 @@ def customer_feature_vectors(spark: SparkSession, source_dir: str, as_of: str =
 
 def assign_clusters(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: int = 5) -> DataFrame:
     """Nearest of the k given centroids: the scaled vectors of the k lowest customer ids."""
-    vectors = reliable_checkpoint(customer_feature_vectors(spark, source_dir, as_of))
+    vectors = customer_feature_vectors(spark, source_dir, as_of)
     return clustering.assign_clusters(vectors, clustering.lowest_id_centroids(vectors, k))
 
 
 def silhouette_score(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: int = 5) -> DataFrame:
     """Mean silhouette of the assignment to the ``k`` given centroids (squared Euclidean)."""
-    vectors = reliable_checkpoint(customer_feature_vectors(spark, source_dir, as_of))
+    vectors = customer_feature_vectors(spark, source_dir, as_of)
     centroids = clustering.lowest_id_centroids(vectors, k)
     labelled = vectors.withColumn("cluster", clustering.nearest_centroid(centroids))
     return clustering.silhouette(labelled)
@@ -480,7 +480,7 @@ def _fit_partitions(spark: SparkSession) -> int:
 def kmeans_centroids(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: int = 5,
                      seed: int = 42) -> DataFrame:
     """Fit k-means on the scaled features; one row per centroid with its size."""
-    vectors = reliable_checkpoint(customer_feature_vectors(spark, source_dir, as_of))
+    vectors = customer_feature_vectors(spark, source_dir, as_of)
     model = clustering.fit_kmeans(clustering.prepare_for_fit(vectors, _fit_partitions(spark)), k, seed)
     table = clustering.centroid_table(model, spark)
     sizes = vectors.select(
@@ -495,7 +495,7 @@ def _fit_and_label(spark: SparkSession, source_dir: str, as_of: str, out: str, k
                    seed: int = 42):
     """Fit k-means, write the centroids and the per-customer segment table; return both."""
     prof = reliable_checkpoint(inputs.profile(spark, source_dir, as_of))
-    vectors = reliable_checkpoint(clustering.customer_feature_vectors(prof))
+    vectors = clustering.customer_feature_vectors(prof)
     model = clustering.fit_kmeans(clustering.prepare_for_fit(vectors, _fit_partitions(spark)), k, seed)
     write_table(clustering.centroid_table(model, spark), path_join(out, "kmeans_centroids"))
     centroids = clustering.centroids_from_table(spark.read.parquet(path_join(out, "kmeans_centroids")))
@@ -541,7 +541,7 @@ def model_silhouette(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -
 def kmeans_k_sweep(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                    ks: tuple[int, ...] = tuple(range(2, 11)), seed: int = 42) -> DataFrame:
     """Training cost and silhouette of k-means for each k, to choose k."""
-    vectors = reliable_checkpoint(customer_feature_vectors(spark, source_dir, as_of))
+    vectors = customer_feature_vectors(spark, source_dir, as_of)
     prepared = clustering.prepare_for_fit(vectors, _fit_partitions(spark))
     rows = []
     for k in ks:

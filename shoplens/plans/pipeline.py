@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import approx, clustering, cohorts, reports
 from shoplens.operators import profile as profile_ops
 from shoplens.plans import jobs
-from shoplens.sources.sinks import new_work_dir, path_join, reliable_checkpoint, write_table
+from shoplens.sources.sinks import new_work_dir, path_join, write_table
 
 
 def run_customer_behavior(spark: SparkSession, source_dir: str, as_of: str = jobs.AS_OF,
@@ -59,7 +59,7 @@ def run_customer_behavior(spark: SparkSession, source_dir: str, as_of: str = job
     save("reports/cohort_metrics", cohorts.cohort_metrics(customers, purchases))
     save("reports/segment_category_revenue", reports.segment_category_revenue(profile, purchases))
 
-    vectors = reliable_checkpoint(clustering.customer_feature_vectors(profile))
+    vectors = clustering.customer_feature_vectors(profile)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     model = clustering.fit_kmeans(clustering.prepare_for_fit(vectors, partitions), k, seed)
     centroids_df = save("kmeans_centroids", clustering.centroid_table(model, spark))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import approx, clustering, cohorts, reports
 from shoplens.operators import profile as profile_ops
-from shoplens.plans import jobs
+from shoplens.plans import export, jobs
 from shoplens.sources.sinks import new_work_dir, path_join, write_table
 
 
@@ -65,12 +65,7 @@ def run_customer_behavior(spark: SparkSession, source_dir: str, as_of: str = job
     centroids_df = save("kmeans_centroids", clustering.centroid_table(model, spark))
     centroids = clustering.centroids_from_table(centroids_df)
     labels = vectors.select("customer_id", clustering.nearest_centroid(centroids).alias("cluster"))
-    segments = save(
-        "customer_segments",
-        profile.join(labels, "customer_id", "left").select(
-            "customer_id", "customer_segment", "cluster", "churn_risk", "total_spent", "total_transactions"
-        ),
-    )
+    segments = save("customer_segments", export.customer_segments(profile, labels))
     save("cluster_profile", clustering.cluster_profile(segments, profile))
     save("reports/cluster_segment_matrix", clustering.cluster_segment_matrix(segments))
     save(

@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, tokens, toxicity
+from shoplens.llm import (
+    credentials,
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    sharding,
+    tokens,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -61,3 +71,72 @@ def document_tokens(spark: SparkSession, source_dir: str, vocabulary: str | None
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return counted.select("doc_id", size.alias("n_bytes"), "n_tokens",
                           (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def document_credentials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in every document with their places, and how many of them look live.
+
+    A document's source is its owner, and the document itself stands for a repository.
+    """
+    documents = table(spark, source_dir, "documents").select("doc_id", "source", "text")
+    found = credentials.find_credentials(documents, F.col("source"), F.col("doc_id"))
+    base = F.filter("findings", lambda f: f["kind"] != credentials.OPAQUE.name)
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(
+            ":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))), ",")
+
+    def count(test) -> Column:
+        return F.size(F.filter("findings", test)).cast("long")
+
+    def of_kind(name: str) -> Column:
+        return count(lambda f: f["kind"] == name)
+
+    return found.select(
+        "doc_id",
+        *(of_kind(k.name).alias(f"n_{k.name}") for k in credentials.KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"),
+        count(lambda f: f["live"]).alias("n_live"),
+        count(lambda f: f["owners"] >= credentials.COPIED_OWNERS).alias("n_copied"))
+
+
+def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources, 1.5 times the corpus."""
+    documents = table(spark, source_dir, "documents").select("doc_id", "source", "text")
+    mixed = mixing.mix_sources(
+        documents, size=F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), source=F.col("source"),
+        identity=F.struct("doc_id", F.crc32("text")), weights=[5, 2, 1], share=1.5, repeats=2)
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, source_dir: str, shards: int = 40) -> DataFrame:
+    """The shard and slot of every document, in runs of a curve over source, language and size."""
+    documents = table(spark, source_dir, "documents").select(
+        "doc_id", "source", "lang",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"))
+    sharded = sharding.shard_rows(
+        documents, {"by_source": F.col("source"), "by_lang": F.col("lang"),
+                    "by_size": F.floor(4 * F.log2("size"))},
+        F.xxhash64("doc_id", "text_crc32"), shards)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"), "source", "lang")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, one row per document and item."""
+    return decontamination.find_leaks(table(spark, source_dir, "documents").select("doc_id", "text"),
+                                      table(spark, source_dir, "benchmark"))
+
+
+def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of equal or near-duplicate texts that every document belongs to."""
+    return near_duplicates.near_duplicates(
+        table(spark, source_dir, "documents").select("doc_id", "text")).drop("text")

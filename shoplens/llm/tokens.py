@@ -57,36 +57,44 @@ class PairVocabulary:
                    pairs[order], order, np.array([ids[a + b] for a, b in merges], np.int64)[order],
                    size, tuple(t["content"] for t in content.get("added_tokens", ()) if t["special"]))
 
+    def _look_up(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray):
+        """Rank and result of the pairs that begin at the places ``at``."""
+        key = symbols[at] * self.size + symbols[at + 1]
+        found = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        known = (self.pairs[found] == key) & (word[at] == word[at + 1])
+        return np.where(known, self.ranks[found], _NEVER), self.merged[found]
+
     def lengths(self, words: list[str]) -> np.ndarray:
         """Number of tokens of each pre-token."""
         encoded = [w.encode() for w in words]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        symbols = self.of_byte[np.frombuffer(b"".join(encoded), np.uint8)]
-        word = np.repeat(np.arange(len(words)), sizes)
+        symbols = np.append(self.of_byte[np.frombuffer(b"".join(encoded), np.uint8)], 0)
+        word = np.append(np.repeat(np.arange(len(words)), sizes), -1)  # a word of its own ends all
+        rank, result = np.full(len(word), _NEVER), np.zeros(len(word), np.int64)
+        fresh = np.arange(len(word) - 1)
         out = sizes.copy()
-        while len(symbols) > 1:
-            key = symbols[:-1] * self.size + symbols[1:]
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            known = (self.pairs[at] == key) & (word[:-1] == word[1:])
-            rank = np.append(np.where(known, self.ranks[at], _NEVER), _NEVER)
+        while True:
+            rank[fresh], result[fresh] = self._look_up(symbols, word, fresh)
             begins = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             lowest = np.repeat(np.minimum.reduceat(rank, begins),
                                np.diff(np.append(begins, len(word))))
-            going = lowest != _NEVER
-            merge = going & (rank == lowest)
+            stays = lowest != _NEVER
+            stays[-1] = True
+            merge = (rank == lowest) & (rank != _NEVER)
             # A letter run such as "aaa" holds the same pair at neighbouring places; every second
             # one of such a run merges.
             place = np.arange(len(merge))
-            run_start = np.maximum.accumulate(np.where(merge, -1, place))
-            merge &= (place - run_start) % 2 == 1
+            merge &= (place - np.maximum.accumulate(np.where(merge, -1, place))) % 2 == 1
             chosen = np.flatnonzero(merge)
             if not len(chosen):
-                break
-            symbols[chosen] = self.merged[at[chosen]]
-            going[chosen + 1] = False
+                return out
             out -= np.bincount(word[chosen], minlength=len(out))
-            symbols, word = symbols[going], word[going]
-        return out
+            symbols[chosen] = result[chosen]
+            stays[chosen + 1] = False
+            symbols, word, rank, result, merge = (
+                x[stays] for x in (symbols, word, rank, result, merge))
+            changed = np.flatnonzero(merge)
+            fresh = np.union1d(changed, np.maximum(changed - 1, 0))
 
     def count(self, texts) -> np.ndarray:
         """Number of tokens of each text; a special token's string counts as that one token."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import join_bounded, key_of
+from shoplens.llm.tables import join_bounded, key_of, settled
 
 #: Template words per window. Items give a window at every word, texts at every ``STRIDE``-th, so
 #: that any common passage of ``WINDOW + STRIDE - 1`` words has a window in common.
@@ -93,10 +93,12 @@ def find_leaks(texts: DataFrame, items: DataFrame, text: str = "text", item: str
                             F.posexplode(template_windows(F.col(text), STRIDE)).alias("__n", "__window"))
                .select("__row", (F.col("__n") * STRIDE).alias("__place"),
                        F.xxhash64("__window").alias("__hash")))
-    aligned = (join_bounded(windows, item_windows, "__hash")
-               .groupBy("__row", "__item", (F.col("__place") - F.col("__at")).alias("__shift"))
-               .agg(F.count("*").alias("__n"))
-               .groupBy("__row", "__item").agg(F.max_by("__shift", F.struct("__n", "__shift")).alias("__shift")))
+    aligned = settled(
+        join_bounded(windows, item_windows, "__hash")
+        .groupBy("__row", "__item", (F.col("__place") - F.col("__at")).alias("__shift"))
+        .agg(F.count("*").alias("__n"))
+        .groupBy("__row", "__item")
+        .agg(F.max_by("__shift", F.struct("__n", "__shift")).alias("__shift")), "alignments")
 
     # Only texts with a common window are read again, to compare all words of the alignment.
     found = (join_bounded(texts.withColumn("__row", identity), aligned.join(known, "__item"), "__row")

@@ -7,7 +7,7 @@ stored as a table, and returns documents with the same columns; the last one add
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, mixing, near_duplicates, sharding, toxicity
@@ -20,6 +20,11 @@ SOURCE_WEIGHTS, EXTRA_WORDS = [5, 2, 1], 0.5
 SHARDS = 40
 
 
+def whole(docs: DataFrame) -> Column:
+    """All columns as one, so that none is taken for a column that an operator adds."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model learned from the labelled ones finds toxic."""
     model = toxicity.fit_toxicity(spark, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -29,9 +34,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of equal or near-duplicate texts."""
-    classed = near_duplicates.near_duplicates(docs).where("is_first")
+    classed = near_duplicates.near_duplicates(
+        docs.select("doc_id", "text", whole(docs))).where("is_first")
     repeated = classed.where("repeats > 1").dropDuplicates(["class_id"])
-    return classed.where("repeats = 1").unionByName(repeated).select(*docs.columns)
+    return classed.where("repeats = 1").unionByName(repeated).select("document.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,11 +52,11 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every document once, and some twice: the added words are shared out by source weight."""
     mixed = mixing.mix_sources(
-        docs, size=F.regexp_count("text", F.lit(r"\S+")), source=F.col("source"),
+        docs.select("doc_id", "text", "source", whole(docs)), size=F.regexp_count("text", F.lit(r"\S+")), source=F.col("source"),
         identity=F.struct("doc_id", F.crc32("text")), weights=SOURCE_WEIGHTS, share=EXTRA_WORDS,
         repeats=1)
-    return (mixed.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("copies"))))
-            .select(*docs.columns))
+    return (mixed.select("document", F.explode(F.sequence(F.lit(0), F.col("copies"))))
+            .select("document.*"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -105,7 +105,8 @@ def find_credentials(texts: DataFrame, owner: Column, repository: Column,
     ``owners`` and ``repositories`` count those that carry the same value anywhere in ``texts``; a
     null owner or repository counts as one more. ``live`` marks values of fewer than
     ``COPIED_OWNERS`` owners that look random. Null and empty texts have no findings; repeated rows
-    are each reported but count once. The text column is dropped, other columns stay.
+    are each reported but count once. The text column is dropped and ``findings`` replaced if it is
+    there already; other columns stay.
     """
     kinds = (*KINDS, OPAQUE)
 
@@ -124,7 +125,7 @@ def find_credentials(texts: DataFrame, owner: Column, repository: Column,
         F.col(f"__{OPAQUE.name}"), lambda m: F.array_contains(F.col("__new"), m["end"])))
     # Stored once: the texts are scanned a single time, and the row numbers stay what they are.
     rows = settled(scanned.select(
-        *(c for c in texts.columns if c != text),
+        *(c for c in texts.columns if c not in (text, "findings")),
         F.monotonically_increasing_id().alias("__row"),
         F.coalesce(owner.cast("string"), F.lit("")).alias("__owner"),
         F.coalesce(F.xxhash64(repository.cast("string")), F.lit(0)).alias("__repository"),

@@ -150,7 +150,7 @@ def fit_language(spark: SparkSession, documents: DataFrame, text: str = "text",
 
     known = documents.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
     found = (known.mapInPandas(count, "language string, slot long, n double")
-             .groupBy("language", "slot").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(found["language"].unique())
     counts = np.zeros((len(languages), SLOTS + len(_NAMES)))
     counts[found["language"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64),

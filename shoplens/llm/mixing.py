@@ -101,12 +101,14 @@ def mix_sources(documents: DataFrame, size: Column, source: Column, identity: Co
     ``copies`` says how often the mix takes a document, at most ``repeats`` times. Null sources
     form one source, null sizes count as 0, and documents of size 0 are never taken. ``identity``
     is what tells documents apart: those that share it and the source are taken or left together.
-    The same seed gives the same mix.
+    The same seed gives the same mix. Columns that have these names already are replaced.
     """
-    sized = (documents.withColumn("size", F.coalesce(size.cast("long"), F.lit(0)))
-             .withColumn("__source", source.cast("string"))
-             .withColumn("__group", key_of(F.col("__source"), F.col("size")))
-             .withColumn("__order", F.xxhash64(F.lit(seed), identity)))
+    kept = [c for c in documents.columns if c not in ("size", "source_size", "target", "copies")]
+    sized = (documents.withColumns({"__source": source.cast("string"),
+                                    "__order": F.xxhash64(F.lit(seed), identity),
+                                    "__size": F.coalesce(size.cast("long"), F.lit(0))})
+             .select(*kept, "__source", "__order", F.col("__size").alias("size"))
+             .withColumn("__group", key_of(F.col("__source"), F.col("size"))))
     narrow = settled(sized.select(F.col("__source").alias("source"), "size", "__group", "__order"),
                      "mixing")
     lengths = narrow.groupBy("source", "size", "__group").agg(F.count("*").alias("n"))
@@ -140,5 +142,5 @@ def mix_sources(documents: DataFrame, size: Column, source: Column, identity: Co
     mixed = join_bounded(sized, chosen, "__group").alias("d").join(
         F.broadcast(targets.alias("t")), F.col("d.__source").eqNullSafe(F.col("t.source")))
     return mixed.select(
-        *(F.col(f"d.`{c}`") for c in documents.columns), "d.size", "t.source_size", "t.target",
+        *(F.col(f"d.`{c}`") for c in kept), "d.size", "t.source_size", "t.target",
         F.when(F.col("d.size") > 0, F.col("full") + extra).otherwise(0).cast("int").alias("copies"))

@@ -224,7 +224,9 @@ def near_duplicates(documents: DataFrame, identity: str = "doc_id", text: str =
     and ``is_first`` marks the row that has it. If the table repeats that row, all ``repeats`` of it
     are marked; of different texts that share the least identity, one is. Empty texts equal each
     other. A null text is a class of its own.
+    Columns that have these names already are replaced.
     """
+    documents = documents.drop("class_id", "class_size", "is_first", "repeats")
     keyed = documents.withColumn("__key", F.unhex(F.md5(text)))
     labels = duplicate_classes(keyed.where(F.col(text).isNotNull())
                                .select(F.col("__key").alias("key"), F.col(text).alias("text")))

@@ -127,7 +127,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                             F.lit(0.0).alias("score")).limit(0)
     width, rows = sizes["n"], sizes["count"]
     clean = clean.where(F.size("embedding") == width)
-    sample = clean.orderBy(F.xxhash64("vec_id")).select("embedding").limit(SAMPLE_ROWS).toPandas()
+    sample = clean.orderBy(F.xxhash64("vec_id")).select("embedding").limit(SAMPLE_ROWS).toArrow().to_pandas()
     curves = clean.sparkSession.sparkContext.broadcast(Curves(np.stack(sample["embedding"]), rows))
     parts = max(1, -(-rows // (curves.value.blocks * GROUP_ROWS)))
 

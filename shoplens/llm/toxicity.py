@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.ragged import encode_words, gram_hashes, letters, slices
-from shoplens.llm.tables import join_bounded
+from shoplens.llm.tables import join_bounded, settled
 
 WORDS = re.compile(r"\w+").findall
 
@@ -122,36 +122,40 @@ def _count_words(batches):
 
 
 def _expressions(batches):
-    """Letter sequences of each word: the sequence, its history, both without the first letter."""
+    """Letter sequences of each word with the table entries of the sequence's history, of the
+    sequence without its first letter, and of that one's history."""
     for batch in batches:
         codes, word, place = letters(batch["word"].tolist())
         grams = [h.astype(np.int64) for h in gram_hashes(codes, HISTORY + 1)]
+        slots = [(g & SLOTS - 1).astype(np.int32) for g in grams]
         toxic, ordinary = batch["toxic"].to_numpy(), batch["ordinary"].to_numpy()
         for n in range(1, HISTORY + 1):
             at = np.flatnonzero(place >= n)
+            gram, first, which = np.unique(grams[n][at], return_index=True, return_inverse=True)
             top = (place[at] == n) | (n == HISTORY)
-            rows = pd.DataFrame({
-                "gram": grams[n][at], "history": grams[n - 1][at - 1],
-                "shorter": grams[n - 1][at],
-                "shorter_history": grams[n - 2][at - 1] if n > 1 else 0,
-                "toxic": np.where(top, toxic[word[at]], 0),
-                "ordinary": np.where(top, ordinary[word[at]], 0)})
-            yield rows.groupby(["gram", "history", "shorter", "shorter_history"],
-                               as_index=False, sort=False).sum()
+            one = at[first]
+            yield pd.DataFrame({
+                "gram": gram, "history": slots[n - 1][one - 1], "shorter": slots[n - 1][one],
+                "shorter_history": slots[n - 2][one - 1] if n > 1 else np.int32(0),
+                "toxic": np.bincount(which, toxic[word[at]] * top).astype(np.int64),
+                "ordinary": np.bincount(which, ordinary[word[at]] * top).astype(np.int64)})
 
 
 def _count_tables(labelled: DataFrame) -> dict[str, np.ndarray]:
     """The count tables over all labelled texts (columns ``text``, ``toxic``)."""
     words = (labelled.mapInPandas(_count_words, "word string, toxic long, ordinary long")
              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    grams = (words.mapInPandas(_expressions, "gram long, history long, shorter long, "
-                               "shorter_history long, toxic long, ordinary long")
-             .groupBy("gram", "history", "shorter", "shorter_history")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    entries_of = ("history", "shorter", "shorter_history")
+    grams = settled(
+        words.mapInPandas(_expressions, "gram long, history int, shorter int, shorter_history int, "
+                          "toxic long, ordinary long")
+        .groupBy("gram").agg(*(F.first(c).alias(c) for c in entries_of),
+                             F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
+        "expressions")
 
     def entry(table: str, key: str, value: F.Column) -> F.Column:
         return F.struct(F.lit(TABLES.index(table)).alias("t"),
-                        F.col(key).bitwiseAND(SLOTS - 1).alias("slot"),
+                        F.col(key).bitwiseAND(SLOTS - 1).cast("int").alias("slot"),
                         value.cast("double").alias("n"))
 
     entries = []
@@ -165,12 +169,12 @@ def _count_tables(labelled: DataFrame) -> dict[str, np.ndarray]:
     sums = (grams.select(F.explode(F.array(*entries)).alias("e"))
             .unionByName(backoff.select(F.explode(F.array(*backoff_entries)).alias("e")))
             .select("e.*").where("n > 0").groupBy("t", "slot").agg(F.sum("n").alias("n")))
-    found = sums.toPandas()  # at most len(TABLES) * SLOTS rows
-    tables = {}
+    found = sums.toArrow()  # at most len(TABLES) * SLOTS rows of three numbers
+    of_table, slot, n = (found[c].to_numpy() for c in ("t", "slot", "n"))
+    tables = {name: np.zeros(SLOTS, np.float32) for name in TABLES}
     for i, name in enumerate(TABLES):
-        own = found[found["t"] == i]
-        tables[name] = np.zeros(SLOTS, np.float32)
-        tables[name][own["slot"].to_numpy(np.int64)] = own["n"].to_numpy()
+        own = of_table == i
+        tables[name][slot[own]] = n[own]
     return tables
 
 

@@ -7,8 +7,8 @@ signature, and the hit of the lowest rank is kept per coordinate. Only as many d
 as are needed to fill all coordinates, whatever the length of the text. Two texts agree at a
 coordinate with the probability of their weighted Jaccard similarity.
 
-Signatures are cut into bands. Texts that share a band are compared with the text of their bucket that
-has the most company, by the exact Jaccard similarity of their shingles. Where that leaves a bucket
+Signatures are cut into bands. Texts that share a band are first compared with the texts of their
+buckets that have the most company, by the exact Jaccard similarity of their shingles. Where that leaves a bucket
 with texts of several classes, these are compared with one another as well. Linked texts form a
 class. Equal texts are one text throughout, however often they occur.
 """
@@ -30,6 +30,8 @@ WORDS = re.compile(r"\w+").findall
 SHINGLE, SIMILARITY = 5, 0.8
 #: Bands and coordinates per band: a pair of similarity 0.8 shares a band with probability 0.9998.
 BANDS, ROWS = 48, 8
+#: Texts that each text is compared with at first; what these leave apart is compared afterwards.
+FIRST_LINKS = 3
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -186,26 +188,30 @@ def duplicate_classes(texts: DataFrame) -> DataFrame:
     members = settled(placed.join(shared, "bucket"), "buckets")
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     centres = (members.join(company, "node").groupBy("bucket")
-               .agg(F.max_by("node", F.struct("company", "node")).alias("centre")))
+               .agg(F.max(F.struct("company", "node")).alias("centre")))
     placed = settled(members.select("bucket", "node").join(centres, "bucket"), "centres")
+    # A text of a large group has another centre in nearly every bucket; the greatest link it first.
+    first = (placed.where("node != centre.node").groupBy("node")
+             .agg(F.slice(F.sort_array(F.collect_set("centre"), asc=False), 1, FIRST_LINKS).alias("c"))
+             .select("node", F.explode("c.node").alias("centre")))
 
     wanted = join_bounded(signed.select("key", "node"), company.select("node"), "node")
     sets = settled(join_bounded(texts, wanted.select("key"), "key", "left_semi")
                    .mapInPandas(_shingle_sets, "key binary, shingles array<int>")
                    .groupBy("key").agg(F.first("shingles").alias("shingles"))
                    .join(wanted, "key").select("node", "shingles"), "shingles")
-    links = settled(_similar(placed.where("node != centre").select(
+    links = settled(_similar(first.select(
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(),
         sets), "similar")
     labels = connected(links)
 
     # Buckets that hold several classes: all but the largest class meet the others there.
-    classed = (placed.join(labels, "node", "left")
+    classed = (placed.select("bucket", "node").join(labels, "node", "left")
                .withColumn("label", F.coalesce("label", "node")))
     largest = (classed.groupBy("bucket", "label").agg(F.count("*").alias("n"))
                .groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("largest"),
                                       F.count("*").alias("classes")).where("classes > 1"))
-    split = settled(classed.where("node != centre").join(largest, "bucket"), "split-buckets")
+    split = settled(classed.join(largest, "bucket"), "split-buckets")
     rest = (split.where("label != largest").select("bucket", F.col("node").alias("a"),
                                                    F.col("label").alias("own"))
             .join(split.select("bucket", F.col("node").alias("b"), "label", "largest"), "bucket")

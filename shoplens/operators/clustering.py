@@ -17,6 +17,7 @@ squared norms P, so it needs no pairwise distances.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -97,7 +98,9 @@ def _squared_distance(centroid: Sequence[float], cols: Sequence[str] = SCALED) -
 
 
 def nearest_centroid(centroids: Sequence[Sequence[float]], cols: Sequence[str] = SCALED) -> Column:
-    """Index of the nearest centroid; equal distances go to the lower index."""
+    """Index of the nearest centroid; equal distances go to the lower index. Null without any."""
+    if not centroids:
+        return F.lit(None).cast("int")
     candidates = [
         F.struct(_squared_distance(c, cols).alias("d"), F.lit(i).alias("i"))
         for i, c in enumerate(centroids)
@@ -173,8 +176,29 @@ def prepare_for_fit(vectors: DataFrame, partitions: int) -> DataFrame:
     return reliable_checkpoint(assembled.select("customer_id", "features"))
 
 
+@dataclass
+class ExactCentres:
+    """Stands for a fitted model where every distinct vector is a cluster of its own."""
+
+    centres: list
+    trainingCost: float = 0.0
+
+    @property
+    def summary(self) -> ExactCentres:
+        return self
+
+    def clusterCenters(self) -> list:
+        return self.centres
+
+
 def fit_kmeans(prepared: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 20):
-    """Euclidean k-means (k-means|| initialisation) on prepared vectors; returns the model."""
+    """Euclidean k-means (k-means|| initialisation) on prepared vectors; returns the model.
+
+    With fewer distinct vectors than ``k`` there is nothing to fit: each is a centre.
+    """
+    distinct = [row[0].toArray() for row in prepared.select("features").distinct().limit(k).collect()]
+    if len(distinct) < k:
+        return ExactCentres(sorted(distinct, key=list))
     return KMeans(
         k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"
     ).fit(prepared)

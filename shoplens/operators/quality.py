@@ -73,8 +73,8 @@ def _version_counts(raw_purchases: DataFrame) -> DataFrame:
         F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
     return per_txn.agg(
-        F.sum("rows").alias("purchase_rows"),
-        F.sum("versions").alias("distinct_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("purchase_rows"),
+        F.coalesce(F.sum("versions"), F.lit(0)).alias("distinct_rows"),
         F.count(F.lit(1)).alias("transactions"),
     )
 

@@ -13,8 +13,9 @@ A run reads the purchase batches above the mark, takes each touched transaction'
 version, finds the customers whose metrics it changes (the buyers of the new versions and of the
 versions they replace, so corrections can lower a customer's figures), recomputes only those
 customers' profile rows, writes both tables under the new epoch, and only then creates the new
-mark. A run that stopped before the mark is simply repeated: reads ignore epochs above the mark,
-and an epoch already written is not written again.
+mark. The marks name the epochs that count: reads take no others, so the tables of a run that stopped
+before its mark never show, whether the run is repeated as it was or with more batches. Tables are
+compacted after the mark, from marked epochs only.
 """
 
 from __future__ import annotations
@@ -34,10 +35,15 @@ SEED_EPOCH = -1
 MARK_PREFIX = "mark-"
 
 
+def applied_epochs(spark: SparkSession, state_dir: str) -> list[int]:
+    """The epochs of all completed runs, and that of the first profile."""
+    marks = [n for n in list_names(spark, path_join(state_dir, "marks")) if n.startswith(MARK_PREFIX)]
+    return [SEED_EPOCH, *sorted(int(n[len(MARK_PREFIX):]) for n in marks)]
+
+
 def applied_mark(spark: SparkSession, state_dir: str) -> int:
     """The highest purchase batch fully applied, or -1 before the first run."""
-    marks = [n for n in list_names(spark, path_join(state_dir, "marks")) if n.startswith(MARK_PREFIX)]
-    return max((int(n[len(MARK_PREFIX):]) for n in marks), default=-1)
+    return applied_epochs(spark, state_dir)[-1]
 
 
 def _profile_schema(customers: DataFrame, as_of: str):
@@ -47,9 +53,9 @@ def _profile_schema(customers: DataFrame, as_of: str):
 
 def read_profile(spark: SparkSession, state_dir: str, customers: DataFrame,
                  as_of: str = cleaning.DEFAULT_AS_OF) -> DataFrame:
-    mark = applied_mark(spark, state_dir)
+    epochs = applied_epochs(spark, state_dir)
     return kt.read_current(spark, path_join(state_dir, "profile"), ["customer_id"],
-                           _profile_schema(customers, as_of), max_epoch=mark)
+                           _profile_schema(customers, as_of), max_epoch=epochs[-1], epochs=epochs)
 
 
 def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: DataFrame,
@@ -59,7 +65,8 @@ def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: Da
 
     ``customers`` is the clean customer table. A run with no new batch changes nothing.
     """
-    mark = applied_mark(spark, state_dir)
+    epochs = applied_epochs(spark, state_dir)
+    mark = epochs[-1]
     txn_dir = path_join(state_dir, "transactions")
     profile_dir = path_join(state_dir, "profile")
     if mark == -1:
@@ -75,7 +82,8 @@ def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: Da
         return mark
     epoch = int(top)
 
-    before = kt.read_current(spark, txn_dir, ["transaction_id"], TXN_SCHEMA, max_epoch=mark)
+    before = kt.read_current(spark, txn_dir, ["transaction_id"], TXN_SCHEMA, max_epoch=mark,
+                             epochs=epochs)
     incoming = cleaning.classify_purchases(arrived, as_of).select(*TXN_COLUMNS)
     touched_before = before.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
     merged = cleaning.latest_by(touched_before.unionByName(incoming), "transaction_id", "ingested_at")
@@ -105,11 +113,12 @@ def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: Da
         )
         kt.write_epoch(kt.upserts(refreshed), profile_dir, epoch)
         kt.write_epoch(kt.upserts(merged), txn_dir, epoch)
-        kt.maybe_compact(spark, profile_dir, ["customer_id"], refreshed.schema, epoch, compact_every)
-        kt.maybe_compact(spark, txn_dir, ["transaction_id"], TXN_SCHEMA, epoch, compact_every)
     finally:
         merged.unpersist()
         if after is not None:
             after.unpersist()
     create_marker(spark, path_join(state_dir, "marks", f"{MARK_PREFIX}{epoch:012d}"))
+    epochs.append(epoch)
+    kt.maybe_compact(spark, profile_dir, ["customer_id"], refreshed.schema, epoch, compact_every, epochs)
+    kt.maybe_compact(spark, txn_dir, ["transaction_id"], TXN_SCHEMA, epoch, compact_every, epochs)
     return epoch

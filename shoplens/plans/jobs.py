@@ -567,7 +567,7 @@ def incremental_profile_refresh(spark: SparkSession, source_dir: str, as_of: str
     try:
         raw = inputs.raw_purchases(spark, source_dir)
         lo, hi = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
-        cutoffs = [lo + (hi - lo) * (i + 1) // runs for i in range(runs)] if lo is not None else []
+        cutoffs = [lo + (hi - lo) * (i + 1) // runs for i in range(runs)] if lo is not None else [None]
         for cutoff in cutoffs:
             incremental.refresh_profile(spark, customers, raw, state, as_of, up_to_batch=cutoff)
     finally:

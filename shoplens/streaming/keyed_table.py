@@ -19,7 +19,7 @@ ignore; the retry writes the same rows again, and rows of one epoch for one key
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +56,13 @@ def latest_base(spark: SparkSession, table_dir: str, max_epoch: int | None = Non
 
 
 def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str],
-                 schema: T.StructType, max_epoch: int | None = None) -> DataFrame:
+                 schema: T.StructType, max_epoch: int | None = None,
+                 epochs: Collection[int] | None = None) -> DataFrame:
     """The current rows of a keyed table (see the module docstring).
 
     ``schema`` lists the stored columns including the keys, without ``_deleted``. With
-    ``max_epoch``, epochs above it (written but not yet committed by their job) are ignored.
+    ``max_epoch``, epochs above it (written but not yet committed by their job) are ignored; with
+    ``epochs``, only these are read, which leaves out runs that were given up halfway.
     """
     columns = [f.name for f in schema.fields]
     full = T.StructType(list(schema.fields) + [T.StructField(DELETED, T.BooleanType())])
@@ -80,6 +82,8 @@ def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str],
             log = log.filter(F.col(EPOCH) > base)
         if max_epoch is not None:
             log = log.filter(F.col(EPOCH) <= max_epoch)
+        if epochs is not None:
+            log = log.filter(F.col(EPOCH).isin([e for e in epochs if base is None or e > base]))
         parts.append(log.select(*with_epoch.fieldNames()))
     if not parts:
         return spark.createDataFrame([], schema)
@@ -96,7 +100,8 @@ def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str],
 
 
 def maybe_compact(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: T.StructType,
-                  epoch_id: int, compact_every: int = 10) -> None:
+                  epoch_id: int, compact_every: int = 10,
+                  epochs: Collection[int] | None = None) -> None:
     """Store a base as of ``epoch_id`` once ``compact_every`` epochs have been logged since the
     newest base."""
     if compact_every <= 0:
@@ -113,7 +118,7 @@ def maybe_compact(spark: SparkSession, table_dir: str, keys: Sequence[str], sche
     target = path_join(table_dir, f"{BASE_PREFIX}{epoch_id}")
     if _committed(spark, target):
         return
-    read_current(spark, table_dir, keys, schema, max_epoch=epoch_id).write.mode("append").parquet(target)
+    read_current(spark, table_dir, keys, schema, max_epoch=epoch_id, epochs=epochs).write.mode("append").parquet(target)
 
 
 def upserts(df: DataFrame) -> DataFrame:

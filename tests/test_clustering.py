@@ -110,3 +110,17 @@ def test_cluster_profile_follows_labels(spark, sf001, scratch_dir):
 
 def test_pairs_helper_is_exhaustive():
     assert len(list(itertools.combinations_with_replacement(range(8), 2))) == 36
+
+
+def test_fewer_customers_than_clusters(spark):
+    schema = "customer_id string, " + ", ".join(f"{c} double" for c in clustering.SCALED)
+    width = len(clustering.SCALED)
+    for values, centres in (([], 0), ([1.0], 1), ([1.0, 1.0, 1.0], 1), ([1.0, 2.0, 2.0, 3.0], 3)):
+        vectors = spark.createDataFrame([(str(i), *[v] * width) for i, v in enumerate(values)], schema)
+        model = clustering.fit_kmeans(clustering.prepare_for_fit(vectors, 2), 5)
+        table = clustering.centroids_from_table(clustering.centroid_table(model, spark))
+        labels = clustering.assign_clusters(vectors, table).collect()
+        assert len(table) == centres and len(labels) == len(values)
+        assert len({r["cluster"] for r in labels}) == centres
+        labelled = vectors.withColumn("cluster", clustering.nearest_centroid(table))
+        assert (clustering.silhouette(labelled).first()[0] is None) == (centres < 2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import incremental, inputs, jobs
@@ -44,3 +45,35 @@ def test_no_new_batch_changes_nothing_and_stop_is_repeatable(spark, sf001, scrat
     assert incremental.applied_mark(spark, scratch_dir) == first
     incremental.refresh_profile(spark, customers, raw, scratch_dir)
     _same(incremental.read_profile(spark, scratch_dir, customers), inputs.profile(spark, sf001))
+
+
+def test_given_up_run_leaves_no_trace_in_later_batches(spark, sf001, tmp_path, monkeypatch):
+    customers = inputs.clean_customers(spark, sf001)
+    raw = inputs.raw_purchases(spark, sf001)
+    middle = raw.agg(F.max("batch_id")).first()[0] // 2
+    early = raw.filter(F.col("batch_id") <= middle)
+    # Made-up corrections that withdraw a third of the early purchases in the next batch.
+    withdrawn = early.filter(F.crc32("transaction_id") % 3 == 0).withColumns({
+        "amount": F.lit(None).cast("double"), "batch_id": F.lit(middle + 1).cast("bigint"),
+        "ingested_at": F.col("ingested_at") + F.expr("interval 400 days")})
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the mark")
+
+    state, fresh = str(tmp_path / "state"), str(tmp_path / "fresh")
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "create_marker", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.refresh_profile(spark, customers, early, state)
+    both = early.unionByName(withdrawn)
+    incremental.refresh_profile(spark, customers, both, state, compact_every=1)
+    incremental.refresh_profile(spark, customers, both, fresh)
+    _same(incremental.read_profile(spark, state, customers),
+          incremental.read_profile(spark, fresh, customers))
+
+
+def test_profile_without_purchases_has_every_customer(spark, sf001, tmp_path):
+    customers = inputs.clean_customers(spark, sf001)
+    nothing = inputs.raw_purchases(spark, sf001).limit(0)
+    incremental.refresh_profile(spark, customers, nothing, str(tmp_path))
+    assert incremental.read_profile(spark, str(tmp_path), customers).count() == customers.count()

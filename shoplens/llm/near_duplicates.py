@@ -8,18 +8,20 @@ as are needed to fill all coordinates, whatever the length of the text. Two text
 coordinate with the probability of their weighted Jaccard similarity.
 
 Signatures are cut into bands. Texts that share a band are first compared with the texts of their
-buckets that have the most company, by the exact Jaccard similarity of their shingles. Where that leaves a bucket
-with texts of several classes, these are compared with one another as well. Linked texts form a
-class. Equal texts are one text throughout, however often they occur.
+buckets that have the most company, by the exact Jaccard similarity of their shingles. Where that
+leaves a bucket with texts of several classes, these are compared with one another as well: first by
+a few bits of every coordinate, which rule out pairs far below the similarity asked for, then exactly.
+Linked texts form a class. Equal texts are one text throughout, however often they occur.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.ragged import encode_words, slices
@@ -32,6 +34,9 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 48, 8
 #: Texts that each text is compared with at first; what these leave apart is compared afterwards.
 FIRST_LINKS = 3
+#: Bits kept of each coordinate, and the coordinates that may differ in them. A pair of similarity
+#: 0.8 differs in 72 on average with a deviation of 7.7, so fewer than one such pair in 100,000 exceeds it.
+SKETCH_BITS, MOST_DIFFERENT = 4, 106
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -108,8 +113,9 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
     return out.reshape(texts, coordinates)
 
 
-def band_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the texts that have words, and a hash per band of each one's signature.
+def band_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the texts that have words, a hash per band of each one's signature, and a sketch:
+    the lowest bits of all coordinates, then the next ones, and so on, 64 in a number.
 
     A shingle weighs 1 and a little more when it repeats, so that repeated lines tell texts apart
     without outweighing the rest.
@@ -121,16 +127,19 @@ def band_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         keys = _mixed(keys ^ signed[:, row::ROWS], row + 1)
     keys ^= _mixed(np.arange(BANDS, dtype=np.uint64), 14)
     some = np.unique(text)
-    return some, keys[some].view(np.int64)
+    bits = [np.packbits((signed[some] >> np.uint64(bit) & np.uint64(1)).astype(np.uint8), axis=1)
+            for bit in range(SKETCH_BITS)]
+    return some, keys[some].view(np.int64), np.hstack(bits).view(np.int64)
 
 
 def _sign(batches):
     for batch in batches:
         batch = batch.drop_duplicates("key", ignore_index=True)
         for start, run in slices(batch["text"].tolist()):
-            some, keys = band_keys(run)
+            some, keys, sketches = band_keys(run)
             if len(some):
-                yield pd.DataFrame({"key": batch["key"].to_numpy()[start + some], "bands": list(keys)})
+                yield pd.DataFrame({"key": batch["key"].to_numpy()[start + some], "bands": list(keys),
+                                    "sketch": list(sketches)})
 
 
 def _shingle_sets(batches):
@@ -166,6 +175,14 @@ def connected(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _differing(x: str, y: str) -> Column:
+    """Number of coordinates in whose bits two sketches differ."""
+    longs = BANDS * ROWS // 64
+    return sum((F.bit_count(reduce(Column.bitwiseOR, (
+        F.col(x)[bit * longs + i].bitwiseXOR(F.col(y)[bit * longs + i]) for bit in range(SKETCH_BITS))))
+        for i in range(longs)), F.lit(0))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingles have a Jaccard similarity of ``SIMILARITY`` or more."""
     own = F.size(F.array_intersect("x", "y"))
@@ -180,8 +197,8 @@ def duplicate_classes(texts: DataFrame) -> DataFrame:
     Returns ``key`` and ``label`` (long) of the texts that have a near-duplicate; texts of one
     class share the label.
     """
-    signed = settled(texts.mapInPandas(_sign, "key binary, bands array<long>")
-                     .groupBy("key").agg(F.first("bands").alias("bands"))
+    signed = settled(texts.mapInPandas(_sign, "key binary, bands array<long>, sketch array<long>")
+                     .groupBy("key").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
                      .withColumn("node", F.monotonically_increasing_id()), "signatures")
     placed = signed.select("node", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -195,11 +212,11 @@ def duplicate_classes(texts: DataFrame) -> DataFrame:
              .agg(F.slice(F.sort_array(F.collect_set("centre"), asc=False), 1, FIRST_LINKS).alias("c"))
              .select("node", F.explode("c.node").alias("centre")))
 
-    wanted = join_bounded(signed.select("key", "node"), company.select("node"), "node")
+    wanted = join_bounded(signed, company.select("node"), "node")
     sets = settled(join_bounded(texts, wanted.select("key"), "key", "left_semi")
                    .mapInPandas(_shingle_sets, "key binary, shingles array<int>")
                    .groupBy("key").agg(F.first("shingles").alias("shingles"))
-                   .join(wanted, "key").select("node", "shingles"), "shingles")
+                   .join(wanted, "key").select("node", "shingles", "sketch", "bands"), "shingles")
     links = settled(_similar(first.select(
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(),
         sets), "similar")
@@ -211,12 +228,19 @@ def duplicate_classes(texts: DataFrame) -> DataFrame:
     largest = (classed.groupBy("bucket", "label").agg(F.count("*").alias("n"))
                .groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("largest"),
                                       F.count("*").alias("classes")).where("classes > 1"))
-    split = settled(classed.join(largest, "bucket"), "split-buckets")
+    split = settled(classed.join(largest, "bucket")
+                    .join(sets.select("node", "sketch", "bands"), "node"), "split-buckets")
     rest = (split.where("label != largest").select("bucket", F.col("node").alias("a"),
-                                                   F.col("label").alias("own"))
-            .join(split.select("bucket", F.col("node").alias("b"), "label", "largest"), "bucket")
+                                                   F.col("label").alias("own"),
+                                                   F.col("sketch").alias("own_sketch"),
+                                                   F.col("bands").alias("own_bands"))
+            .join(split.select("bucket", F.col("node").alias("b"), "label", "largest", "sketch", "bands"),
+                  "bucket")
             .where("own != label and (a < b or label = largest)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .where(_differing("own_sketch", "sketch") <= MOST_DIFFERENT)
+            # Of all buckets that two texts share, one makes the pair.
+            .where(F.col("bucket") == F.array_min(F.array_intersect("own_bands", "bands")))
+            .select("a", "b"))
     more = settled(_similar(rest, sets), "similar-rest")
     if more.limit(1).count():
         labels = connected(links.unionByName(more))

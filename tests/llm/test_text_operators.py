@@ -70,6 +70,18 @@ def test_signatures_agree_as_often_as_the_weighted_similarity():
     assert abs((signed[0] == signed[1]).mean() - expected) < 0.04
 
 
+def test_sketches_rule_out_only_texts_that_differ():
+    common = [f"w{i}" for i in range(900)]
+    near = [" ".join(common + [f"t{t}x{i}" for i in range(80)]) for t in range(60)]  # similarity 0.84
+    far = [" ".join(common[:500] + [f"t{t}x{i}" for i in range(500)]) for t in range(60)]  # 0.33
+    for texts, kept in ((near, True), (far, False)):
+        sketches = near_duplicates.band_keys(texts)[2].view(np.uint8).reshape(
+            len(texts), near_duplicates.SKETCH_BITS, -1)
+        for x, y in zip(sketches, sketches[1:]):
+            differing = np.unpackbits(np.bitwise_or.reduce(x ^ y, axis=0)).sum()
+            assert (differing <= near_duplicates.MOST_DIFFERENT) == kept
+
+
 def test_language_spans_of_mixed_texts(spark):
     latin, other = ["the cat and the dog went home"] * 5, ["der hund und die katze gehen heim"] * 5
     greek = ["η γάτα και ο σκύλος"] * 3

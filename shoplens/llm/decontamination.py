@@ -1,26 +1,28 @@
 """Benchmark items in training texts, also with other numbers, names and units.
 
 Texts and items are reduced to templates: numbers, names and units become typed placeholders that
-keep their value. Windows of template words are joined by hash; aligned windows form a passage.
-A passage counts as a leak if its placeholders were filled consistently: the same value of the item
+keep their value. Windows of template words are joined by hash, with the values and without; the words
+around aligned windows form passages. A passage counts as a leak if its placeholders were filled consistently: the same value of the item
 always stands for the same value of the text and the other way round. Texts that only share a
 sentence pattern fail that test.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import join_bounded, key_of, settled
 
 #: Template words per window. Items give a window at every word, texts at every ``STRIDE``-th, so
-#: that any common passage of ``WINDOW + STRIDE - 1`` words has a window in common.
+#: that any common passage of ``WINDOW + STRIDE - 1`` words has a window in common. Shorter items
+#: never match.
 WINDOW, STRIDE = 8, 4
-#: Least words that a text has in common with an item to count as a leak, unless it is the whole
-#: item. Items of fewer than ``WINDOW + STRIDE - 1`` words are too short to tell and never match.
+#: Least words that a text has in common with an item to count as a leak, unless it is the whole item.
 LEAST_WORDS = 12
-#: Least words of a window that are no placeholders.
+#: Least words that are no placeholders in a window that is looked up without its values.
 LEAST_PLAIN = 5
 
 #: Units of measure and currencies, as they follow numbers.
@@ -31,18 +33,16 @@ UNITS = ("mm|cm|m|km|inch|inches|feet|foot|ft|yards?|miles?|mg|g|kg|tons?|tonnes
 NUMBER, NAME, UNIT = "", "", ""
 
 
-def _marked(text: Column, values: bool) -> Column:
-    """Lower-case text with marks for names, numbers and units, followed by their values if asked.
+def _marked(text: Column) -> Column:
+    """Lower-case text with marks for names, numbers and units, followed by their values.
 
     Names are capitalised words inside a sentence.
     """
-    own = "$0" if values else ""
     named = F.lower(F.regexp_replace(
-        text, r"\p{Lu}(?<=[\p{L}\p{N},;:] .)\p{Ll}[\p{L}\p{M}]*+", NAME + own))
-    unit = f"$1{UNIT}{'$2' if values else ''} "
-    numbers = F.regexp_replace(named, r"\p{N}+(?:[.,:/]\p{N}+)*", f" {NUMBER}{own} ")
+        text, r"\p{Lu}(?<=[\p{L}\p{N},;:] .)\p{Ll}[\p{L}\p{M}]*+", NAME + "$0"))
+    numbers = F.regexp_replace(named, r"\p{N}+(?:[.,:/]\p{N}+)*", f" {NUMBER}$0 ")
     return F.when(named.rlike(r"\p{N}"), F.regexp_replace(
-        numbers, rf"({NUMBER}\S* ) ?({UNITS})(?![\p{{L}}\p{{N}}])", unit)).otherwise(named)
+        numbers, rf"({NUMBER}\S* ) ?({UNITS})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2 ")).otherwise(named)
 
 
 def template_words(text: Column) -> Column:
@@ -50,23 +50,98 @@ def template_words(text: Column) -> Column:
 
     Signs between words don't matter.
     """
-    return F.regexp_extract_all(_marked(text, values=True), F.lit(
+    return F.regexp_extract_all(_marked(text), F.lit(
         rf"{NUMBER}\p{{N}}+(?:[.,:/]\p{{N}}+)*|[{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+"), F.lit(0))
 
 
-def template_windows(text: Column, stride: int) -> Column:
-    """Runs of ``WINDOW`` words of a text's template, one from every ``stride``-th word on, without
-    the placeholders' values."""
-    # After lower-casing, these ranges hold signs, digits and spaces, and no letters.
-    words = F.regexp_replace(_marked(text, values=False),
-                             r"[\x00-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F]+", " ")
-    return F.regexp_extract_all(
-        F.concat(F.ltrim(F.rtrim(words)), F.lit(" ")),
-        F.lit(rf"(?=((?:[^ ]++ ){{{WINDOW}}}))(?:[^ ]++ ){{{stride}}}"), F.lit(1))
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _places(size: Column, length: int, stride: int = 1) -> Column:
+    """Every ``stride``-th place at which ``length`` of ``size`` words begin."""
+    return F.when(size >= length, F.sequence(F.lit(0), size - length, F.lit(stride))).otherwise(
+        F.array().cast("array<int>"))
+
+
+def _where(values: Column, test: Callable[[Column], Column]) -> Column:
+    """Places of the values that pass a test."""
+    return F.filter(F.transform(values, lambda x, i: F.when(test(x), i)), lambda i: i.isNotNull())
 
 
 def _is_slot(word: Column) -> Column:
-    return word.rlike(f"^[{NUMBER}{NAME}{UNIT}]")
+    return F.left(word, F.lit(1)).isin(NUMBER, NAME, UNIT)
+
+
+def _own_words(joined: Column) -> Column:
+    """Words without marks, of template words joined by spaces."""
+    return F.split(F.regexp_replace(joined, f"[{NUMBER}{NAME}{UNIT}]", ""), " ")
+
+
+def _hashes(types: Column, own: Column, places: Column, length: int) -> Column:
+    return F.transform(places, lambda i: F.struct(
+        i.alias("place"), F.xxhash64(F.slice(types, i + 1, length)).alias("type"),
+        F.xxhash64(F.slice(own, i + 1, length)).alias("own")))
+
+
+def _window_hashes(words: Column, of_item: bool) -> Column:
+    """Windows of template words: ``place``, and hashes without values (``type``) and with (``own``).
+
+    Items give windows with enough plain words only.
+    """
+    def of(joined: Column) -> Column:
+        types = F.split(F.regexp_replace(joined, f"([{NUMBER}{NAME}{UNIT}])[^ ]+", "$1"), " ")
+        return _let(types, lambda types: _let(_own_words(joined), lambda own: hashes(types, own)))
+
+    def hashes(types: Column, own: Column) -> Column:
+        every = _places(F.size(types), WINDOW, 1 if of_item else STRIDE)
+        if of_item:
+            plain = F.filter(every, lambda i: F.size(F.filter(
+                F.slice(types, i + 1, WINDOW), lambda w: ~_is_slot(w))) >= LEAST_PLAIN)
+            return _hashes(types, own, plain, WINDOW)
+        return _hashes(types, own, every, WINDOW)
+
+    return _let(F.array_join(words, " "), of)
+
+
+def _passages(own: Column, words: Column, shift: Column) -> Column:
+    """Passages that an item's words have in common with a text's from the place ``shift`` on.
+
+    These are all common words together. They count if they are enough and their placeholders
+    were filled consistently.
+    """
+    first = F.greatest(shift, F.lit(0))
+
+    def bare(word: Column) -> Column:
+        return F.regexp_replace(word, f"[{NUMBER}{NAME}{UNIT}]", "")
+
+    def pair(p: Column) -> Column:
+        same = F.coalesce(bare(p["a"]) == bare(p["b"]), F.lit(False))
+        alike = same | F.coalesce(
+            _is_slot(p["a"]) & (F.left(p["a"], F.lit(1)) == F.left(p["b"], F.lit(1))), F.lit(False))
+        return F.struct(bare(p["a"]).alias("a"), bare(p["b"]).alias("b"), _is_slot(p["a"]).alias("slot"),
+                        same.alias("same"), alike.alias("alike"))
+
+    def counts(passage: Column) -> Column:
+        slots = F.filter(passage["pairs"], lambda p: p["slot"])
+        enough = F.size(passage["pairs"]) >= F.least(F.lit(LEAST_WORDS), F.size(own))
+
+        def kinds(value: Callable[[Column], Column]) -> Column:
+            return F.size(F.array_distinct(F.transform(slots, value)))
+
+        both = kinds(lambda p: F.concat_ws(" ", p["a"], p["b"]))
+        return enough & (both == kinds(lambda p: p["a"])) & (both == kinds(lambda p: p["b"]))
+
+    pairs = F.transform(F.arrays_zip(
+        F.slice(own, F.greatest(-shift, F.lit(0)) + 1, F.size(own)).alias("a"),
+        F.slice(words, first + 1, F.size(own) + F.least(shift, F.lit(0))).alias("b")), pair)
+    found = F.filter(F.array(F.struct(
+        first.alias("first"), F.filter(pairs, lambda p: p["alike"]).alias("pairs"))), counts)
+    return F.transform(found, lambda x: F.struct(
+        F.size(x["pairs"]).alias("words"), (-x["first"]).alias("before"),
+        F.size(F.filter(x["pairs"], lambda p: p["slot"])).alias("slots"),
+        F.exists(x["pairs"], lambda p: ~p["same"]).alias("reworded")))
 
 
 def find_leaks(texts: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id",
@@ -76,52 +151,39 @@ def find_leaks(texts: DataFrame, items: DataFrame, text: str = "text", item: str
     ``item_share`` of the item's words, ``slots`` (number of placeholders) and ``reworded`` (whether
     any value differs).
 
-    One row per leaking row and item, for its best alignment. Equal rows leak alike. Null and empty
+    One row per leaking row and item, for its longest passage. Equal rows leak alike. Null and empty
     texts and items never match.
     """
     keys = [c for c in texts.columns if c != text]
     identity = key_of(*keys, F.md5(text)) if keys else key_of(F.md5(text))
     named = items.select(F.col(item).alias("__item"), F.col(item_text).alias("__text")).distinct()
-    known = (named.select("__item", template_words(F.col("__text")).alias("__own"))
-             .where(F.size("__own") >= WINDOW + STRIDE - 1))
-    plain = F.size(F.filter(F.split(F.rtrim("__window"), " "), lambda w: ~_is_slot(w)))
-    item_windows = (named.select("__item", F.posexplode(template_windows(F.col("__text"), 1))
-                                 .alias("__at", "__window"))
-                    .where(plain >= LEAST_PLAIN)
-                    .select(F.xxhash64("__window").alias("__hash"), "__item", "__at"))
-    windows = (texts.select(identity.alias("__row"),
-                            F.posexplode(template_windows(F.col(text), STRIDE)).alias("__n", "__window"))
-               .select("__row", (F.col("__n") * STRIDE).alias("__place"),
-                       F.xxhash64("__window").alias("__hash")))
+    known = settled(named.select("__item", template_words(F.col("__text")).alias("__own"))
+                    .where(F.size("__own") > 0), "items")
+
+    def hashed(windows: DataFrame) -> DataFrame:
+        """One row per window and hash; both are the same where a window has no placeholders."""
+        kind, own = F.col("__w.type"), F.col("__w.own")
+        return windows.select("*", F.explode(F.when(kind == own, F.array(own)).otherwise(
+            F.array(kind, own))).alias("__hash")).withColumn("__at", F.col("__w.place")).drop("__w")
+
+    item_windows = (
+        hashed(known.where(F.size("__own") >= WINDOW + STRIDE - 1).select(
+            "__item", F.explode(_window_hashes(F.col("__own"), of_item=True)).alias("__w"))).distinct())
+    windows = hashed(texts.select(identity.alias("__row"), F.explode(_window_hashes(
+        template_words(F.col(text)), of_item=False)).alias("__w"))
+    ).withColumnRenamed("__at", "__place")
     aligned = settled(
         join_bounded(windows, item_windows, "__hash")
-        .groupBy("__row", "__item", (F.col("__place") - F.col("__at")).alias("__shift"))
-        .agg(F.count("*").alias("__n"))
         .groupBy("__row", "__item")
-        .agg(F.max_by("__shift", F.struct("__n", "__shift")).alias("__shift")), "alignments")
+        .agg(F.collect_set(F.col("__place") - F.col("__at")).alias("__shifts")), "alignments")
 
-    # Only texts with a common window are read again, to compare all words of the alignment.
+    # Only texts with a common window are read again, to compare all words of the alignments.
+    best = _let(template_words(F.col(text)), lambda words: F.array_max(F.flatten(F.transform(
+        "__shifts", lambda shift: _passages(F.col("__own"), words, shift)))))
     found = (join_bounded(texts.withColumn("__row", identity), aligned.join(known, "__item"), "__row")
-             .withColumn("__words", template_words(F.col(text)))
-             .withColumn("first_word", F.greatest("__shift", F.lit(0))))
-    pairs = F.arrays_zip(
-        F.slice("__own", F.greatest(-F.col("__shift"), F.lit(0)) + 1, F.size("__own")).alias("a"),
-        F.slice("__words", F.col("first_word") + 1,
-                F.size("__own") + F.least("__shift", F.lit(0))).alias("b"))
-
-    def alike(p: Column) -> Column:
-        slot = _is_slot(p["a"]) & (F.left(p["a"], F.lit(1)) == F.left(p["b"], F.lit(1)))
-        return (p["a"] == p["b"]) | slot
-
-    found = (found.withColumn("__same", F.filter(pairs, alike))
-             .withColumn("words", F.size("__same"))
-             .withColumn("__slots", F.filter("__same", lambda p: _is_slot(p["a"])))
-             .withColumn("__kinds", F.size(F.array_distinct("__slots"))))
-    enough = (F.col("words") >= LEAST_WORDS) | (F.col("words") == F.size("__own"))
-    consistent = ((F.col("__kinds") == F.size(F.array_distinct("__slots.a")))
-                  & (F.col("__kinds") == F.size(F.array_distinct("__slots.b"))))
-    return found.where(enough & consistent).select(
-        *keys, F.col("__item").alias(item if item not in keys else f"leaked_{item}"), "first_word",
-        "words", (F.col("words") / F.size("__own")).alias("item_share"),
-        F.size("__slots").alias("slots"),
-        F.exists("__slots", lambda p: p["a"] != p["b"]).alias("reworded"))
+             .select(*keys, "__item", "__own", F.explode(F.array_compact(F.array(best))).alias("__best")))
+    return found.select(
+        *keys, F.col("__item").alias(item if item not in keys else f"leaked_{item}"),
+        (-F.col("__best.before")).alias("first_word"), F.col("__best.words").alias("words"),
+        (F.col("__best.words") / F.size("__own")).alias("item_share"),
+        F.col("__best.slots").alias("slots"), F.col("__best.reworded").alias("reworded"))

@@ -155,6 +155,19 @@ def test_leaks_with_other_values(spark):
     assert not found[1]["reworded"] and found[1]["item_share"] > 0.9
 
 
+def leaks_of(spark, texts, items):
+    found = decontamination.find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    return {(r["doc_id"], r["item_id"]): r for r in found.collect()}
+
+
+def test_leaks_after_signs_that_stand_alone(spark):
+    item = prose(11, 22)
+    texts = [f"It cost 5 {sign} today. {item}" for sign in ("EUR", "€", "→", "😀 ★", "×", "这样，好")]
+    assert set(leaks_of(spark, texts, [item])) == {(i, 0) for i in range(len(texts))}
+
+
 def test_budgets_are_met_to_the_word():
     rng = np.random.default_rng(1)
     for _ in range(30):

@@ -108,7 +108,8 @@ def _window_hashes(words: Column, of_item: bool) -> Column:
 def _passages(own: Column, words: Column, shift: Column) -> Column:
     """Passages that an item's words have in common with a text's from the place ``shift`` on.
 
-    These are all common words together. They count if they are enough and their placeholders
+    These are all common words together, every unbroken run in which only values differ, and every
+    unbroken run of the very same words. A passage counts if it is long enough and its placeholders
     were filled consistently.
     """
     first = F.greatest(shift, F.lit(0))
@@ -123,6 +124,13 @@ def _passages(own: Column, words: Column, shift: Column) -> Column:
         return F.struct(bare(p["a"]).alias("a"), bare(p["b"]).alias("b"), _is_slot(p["a"]).alias("slot"),
                         same.alias("same"), alike.alias("alike"))
 
+    def runs(pairs: Column, field: str) -> Column:
+        ends = F.concat(F.array(F.lit(-1)), _where(pairs, lambda p: ~p[field]), F.array(F.size(pairs)))
+        return _let(ends, lambda ends: F.filter(F.transform(ends, lambda end, i: F.struct(
+            (first + end + 1).alias("first"),
+            F.slice(pairs, end + 2, F.coalesce(F.get(ends, i + 1) - end - 1, F.lit(0))).alias("pairs"))),
+            lambda run: F.size(run["pairs"]) >= LEAST_WORDS))
+
     def counts(passage: Column) -> Column:
         slots = F.filter(passage["pairs"], lambda p: p["slot"])
         enough = F.size(passage["pairs"]) >= F.least(F.lit(LEAST_WORDS), F.size(own))
@@ -136,8 +144,9 @@ def _passages(own: Column, words: Column, shift: Column) -> Column:
     pairs = F.transform(F.arrays_zip(
         F.slice(own, F.greatest(-shift, F.lit(0)) + 1, F.size(own)).alias("a"),
         F.slice(words, first + 1, F.size(own) + F.least(shift, F.lit(0))).alias("b")), pair)
-    found = F.filter(F.array(F.struct(
-        first.alias("first"), F.filter(pairs, lambda p: p["alike"]).alias("pairs"))), counts)
+    found = _let(pairs, lambda pairs: F.filter(F.concat(
+        F.array(F.struct(first.alias("first"), F.filter(pairs, lambda p: p["alike"]).alias("pairs"))),
+        runs(pairs, "alike"), runs(pairs, "same")), counts))
     return F.transform(found, lambda x: F.struct(
         F.size(x["pairs"]).alias("words"), (-x["first"]).alias("before"),
         F.size(F.filter(x["pairs"], lambda p: p["slot"])).alias("slots"),

@@ -168,6 +168,12 @@ def test_leaks_after_signs_that_stand_alone(spark):
     assert set(leaks_of(spark, texts, [item])) == {(i, 0) for i in range(len(texts))}
 
 
+def test_leaks_that_go_on_differently(spark):
+    passage = f"Then Tom saw Ann, {prose(12, 22)}"
+    found = leaks_of(spark, [f"{passage}, and Eva met Tom"], [f"{passage}, and Tom met Ann"])
+    assert found[0, 0]["words"] >= 26 and not found[0, 0]["reworded"]
+
+
 def test_budgets_are_met_to_the_word():
     rng = np.random.default_rng(1)
     for _ in range(30):

@@ -9,7 +9,7 @@ sentence pattern fail that test.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.tables import join_bounded, key_of, settled
 
 #: Template words per window. Items give a window at every word, texts at every ``STRIDE``-th, so
-#: that any common passage of ``WINDOW + STRIDE - 1`` words has a window in common. Shorter items
-#: never match.
+#: that any common passage of ``WINDOW + STRIDE - 1`` words has a window in common. Shorter items are
+#: looked up as a whole at every word of the texts; only their very words tell them from others.
 WINDOW, STRIDE = 8, 4
 #: Least words that a text has in common with an item to count as a leak, unless it is the whole item.
 LEAST_WORDS = 12
@@ -85,10 +85,13 @@ def _hashes(types: Column, own: Column, places: Column, length: int) -> Column:
         F.xxhash64(F.slice(own, i + 1, length)).alias("own")))
 
 
-def _window_hashes(words: Column, of_item: bool) -> Column:
+def _window_hashes(words: Column, of_item: bool, whole: Iterable[int] = ()) -> Column:
     """Windows of template words: ``place``, and hashes without values (``type``) and with (``own``).
 
-    Items give windows with enough plain words only.
+    Items give their windows without values only where enough plain words remain. Where a text
+    changes between such windows and others, it gives the last and the first of them as well, so that
+    a passage dense in placeholders is found wherever it begins. ``whole`` has further lengths whose
+    words are hashed at every place.
     """
     def of(joined: Column) -> Column:
         types = F.split(F.regexp_replace(joined, f"([{NUMBER}{NAME}{UNIT}])[^ ]+", "$1"), " ")
@@ -99,8 +102,20 @@ def _window_hashes(words: Column, of_item: bool) -> Column:
         if of_item:
             plain = F.filter(every, lambda i: F.size(F.filter(
                 F.slice(types, i + 1, WINDOW), lambda w: ~_is_slot(w))) >= LEAST_PLAIN)
-            return _hashes(types, own, plain, WINDOW)
-        return _hashes(types, own, every, WINDOW)
+            return F.concat(_hashes(types, own, plain, WINDOW), _hashes(own, own, every, WINDOW))
+        places = _let(_where(types, _is_slot), lambda slots: F.array_union(every, edges(types, slots)))
+        return F.concat(_hashes(types, own, places, WINDOW),
+                        *(_hashes(own, own, _places(F.size(own), n), n) for n in whole))
+
+    def edges(types: Column, slots: Column) -> Column:
+        """Places just before and after the windows that hold too many placeholders."""
+        def last(i: Column) -> Column:
+            return F.get(slots, i + (WINDOW - LEAST_PLAIN))
+
+        beside = F.transform(slots, lambda s, i: F.when(
+            last(i) - s < WINDOW, F.array(last(i) - WINDOW, s + 1)))
+        return F.filter(F.flatten(F.filter(beside, lambda x: x.isNotNull())),
+                        lambda i: (i >= 0) & (i <= F.size(types) - WINDOW))
 
     return _let(F.array_join(words, " "), of)
 
@@ -168,6 +183,8 @@ def find_leaks(texts: DataFrame, items: DataFrame, text: str = "text", item: str
     named = items.select(F.col(item).alias("__item"), F.col(item_text).alias("__text")).distinct()
     known = settled(named.select("__item", template_words(F.col("__text")).alias("__own"))
                     .where(F.size("__own") > 0), "items")
+    short = known.where(F.size("__own") < WINDOW + STRIDE - 1)
+    lengths = sorted(row[0] for row in short.select(F.size("__own")).distinct().collect())
 
     def hashed(windows: DataFrame) -> DataFrame:
         """One row per window and hash; both are the same where a window has no placeholders."""
@@ -177,9 +194,12 @@ def find_leaks(texts: DataFrame, items: DataFrame, text: str = "text", item: str
 
     item_windows = (
         hashed(known.where(F.size("__own") >= WINDOW + STRIDE - 1).select(
-            "__item", F.explode(_window_hashes(F.col("__own"), of_item=True)).alias("__w"))).distinct())
+            "__item", F.explode(_window_hashes(F.col("__own"), of_item=True)).alias("__w")))
+        .unionByName(short.select(
+            "__item", F.xxhash64(_own_words(F.array_join("__own", " "))).alias("__hash"),
+            F.lit(0).alias("__at"))).distinct())
     windows = hashed(texts.select(identity.alias("__row"), F.explode(_window_hashes(
-        template_words(F.col(text)), of_item=False)).alias("__w"))
+        template_words(F.col(text)), of_item=False, whole=lengths)).alias("__w"))
     ).withColumnRenamed("__at", "__place")
     aligned = settled(
         join_bounded(windows, item_windows, "__hash")

@@ -174,6 +174,17 @@ def test_leaks_that_go_on_differently(spark):
     assert found[0, 0]["words"] >= 26 and not found[0, 0]["reworded"]
 
 
+def test_leaks_of_items_with_few_plain_words_and_of_short_items(spark):
+    # Made-up rivers and sums.
+    rivers = "The rivers are " + ", ".join(f"{w.capitalize()}a" for w in WORDS[:14])
+    numbers = "Add 3 and 4 and 5, 6, 7, 8, 9 and Tom has 12, 13, 14 or 15"
+    other = "We gave Tom 3 and Ann 4 of the old red apples, Bob 5, Eva 6, Joe 7, Kim 8"
+    items = [rivers, numbers, other, "Who wrote Hamlet?", "Water"]
+    reworded = other.replace("Tom", "Max").replace("8", "11").replace("Eva", "Lea")
+    texts = [f"{prose(13, n)}, {x}. {prose(14, 9)}" for x in (*items[:2], reworded, *items[3:]) for n in range(4)]
+    assert set(leaks_of(spark, texts, items)) == {(i, i // 4) for i in range(20)}
+
+
 def test_budgets_are_met_to_the_word():
     rng = np.random.default_rng(1)
     for _ in range(30):

@@ -50,14 +50,14 @@ def _uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: the text's number, the shingle's hash, and its occurrences.
+def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: the text's number and the shingle's hash.
 
     A text of fewer words than a shingle is one shingle; a text without words has none.
     """
     words, codes, sizes = encode_words(texts, WORDS)
     if not words:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashed = pd.util.hash_array(np.array([w.lower() for w in words], object), categorize=False)[codes]
     starts = np.where(sizes > 0, np.maximum(sizes - SHINGLE + 1, 1), 0)
     text = np.repeat(np.arange(len(texts)), starts)
@@ -71,7 +71,7 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((value, text))
     text, value = text[order], value[order]
     first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (value[1:] != value[:-1])))
-    return text[first], value[first], np.diff(np.append(first, len(text)))
+    return text[first], value[first]
 
 
 def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int,
@@ -117,11 +117,11 @@ def band_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Numbers of the texts that have words, a hash per band of each one's signature, and a sketch:
     the lowest bits of all coordinates, then the next ones, and so on, 64 in a number.
 
-    A shingle weighs 1 and a little more when it repeats, so that repeated lines tell texts apart
-    without outweighing the rest.
+    Every distinct shingle weighs 1, however often it occurs, so that signatures agree as often as the
+    similarity says that pairs are accepted by.
     """
-    text, value, times = shingles(texts)
-    signed = signatures(text, value, 1 + np.log(times) / 4, len(texts), BANDS * ROWS)
+    text, value = shingles(texts)
+    signed = signatures(text, value, np.ones(len(text)), len(texts), BANDS * ROWS)
     keys = np.zeros((len(texts), BANDS), np.uint64)
     for row in range(ROWS):
         keys = _mixed(keys ^ signed[:, row::ROWS], row + 1)
@@ -146,7 +146,7 @@ def _shingle_sets(batches):
     for batch in batches:
         batch = batch.drop_duplicates("key", ignore_index=True)
         for start, run in slices(batch["text"].tolist()):
-            text, value, _ = shingles(run)
+            text, value = shingles(run)
             if len(text):
                 cuts = np.flatnonzero(np.diff(text)) + 1
                 short = (value >> np.uint64(32)).astype(np.uint32).view(np.int32)

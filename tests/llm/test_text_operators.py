@@ -70,6 +70,13 @@ def test_signatures_agree_as_often_as_the_weighted_similarity():
     assert abs((signed[0] == signed[1]).mean() - expected) < 0.04
 
 
+def test_repeated_passages_share_a_band_with_single_ones():
+    for seed in range(10):
+        passage = prose(seed, 100)
+        _, bands, _ = near_duplicates.band_keys([passage, " ".join([passage] * 100)])
+        assert (bands[0] == bands[1]).any()
+
+
 def test_sketches_rule_out_only_texts_that_differ():
     common = [f"w{i}" for i in range(900)]
     near = [" ".join(common + [f"t{t}x{i}" for i in range(80)]) for t in range(60)]  # similarity 0.84

@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one document of each class of equal or near-duplicate texts."""
     classed = near_duplicates.near_duplicates(
         docs.select("doc_id", "text", whole(docs))).where("is_first")
-    repeated = classed.where("repeats > 1").dropDuplicates(["class_id"])
+    repeated = classed.where("repeats > 1").dropDuplicates(["class_key"])
     return classed.where("repeats = 1").unionByName(repeated).select("document.*")
 
 

@@ -248,15 +248,17 @@ def duplicate_classes(texts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, identity: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``class_id``, ``class_size``, ``is_first`` and ``repeats`` to every row.
+    """Add ``class_id``, ``class_key``, ``class_size``, ``is_first`` and ``repeats`` to every row.
 
     Rows of a class have equal or near-duplicate texts. ``class_id`` is the least ``identity`` in it,
     and ``is_first`` marks the row that has it. If the table repeats that row, all ``repeats`` of it
     are marked; of different texts that share the least identity, one is. Empty texts equal each
     other. A null text is a class of its own.
+    Classes may share a ``class_id`` where identities are null or used twice; ``class_key``, the hash of
+    the text that was chosen as first, is theirs alone. It is null for null texts.
     Columns that have these names already are replaced.
     """
-    documents = documents.drop("class_id", "class_size", "is_first", "repeats")
+    documents = documents.drop("class_id", "class_key", "class_size", "is_first", "repeats")
     keyed = documents.withColumn("__key", F.unhex(F.md5(text)))
     labels = duplicate_classes(keyed.where(F.col(text).isNotNull())
                                .select(F.col("__key").alias("key"), F.col(text).alias("text")))
@@ -276,6 +278,7 @@ def near_duplicates(documents: DataFrame, identity: str = "doc_id", text: str =
     return keyed.join(of_text, "__key", "left").select(
         *(F.col(f"`{c}`") for c in documents.columns),
         F.when(alone, F.col(identity)).otherwise(F.col("class_id")).alias("class_id"),
+        F.lower(F.hex("__chosen")).alias("class_key"),
         F.when(alone, 1).otherwise(F.col("class_size")).alias("class_size"),
         (alone | ((F.col("__key") == F.col("__chosen"))
                   & F.col(identity).eqNullSafe(F.col("class_id")))).alias("is_first"),

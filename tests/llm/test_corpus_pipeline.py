@@ -23,3 +23,12 @@ def test_stages_accept_empty_tables(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf001).count() == 0, name
+
+
+def test_different_texts_under_one_identity_are_kept(spark):
+    # Made-up texts, each held twice.
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3])] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == texts

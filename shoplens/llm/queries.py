@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     credentials,
     decontamination,
+    fingerprints,
     language,
     mixing,
     near_duplicates,
     neighbours,
+    phrases,
     sharding,
     tokens,
     toxicity,
@@ -140,3 +142,14 @@ def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of equal or near-duplicate texts that every document belongs to."""
     return near_duplicates.near_duplicates(
         table(spark, source_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fingerprint of every document and the least document that it is linked to."""
+    return fingerprints.fingerprint_components(
+        table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 most fixed phrases of two or three words in each language."""
+    return phrases.fixed_phrases(table(spark, source_dir, "documents").select("text", "lang"))

@@ -1,15 +1,16 @@
 """Benchmark items in training texts, also with other numbers, names and units.
 
 Texts and items are reduced to templates: numbers, names and units become typed placeholders that
-keep their value. Windows of template words are joined by hash, with the values and without; the words
-around aligned windows form passages. A passage counts as a leak if its placeholders were filled consistently: the same value of the item
-always stands for the same value of the text and the other way round. Texts that only share a
-sentence pattern fail that test.
+keep their value. Windows of template words are joined by hash, with the values and without. Around
+aligned windows, words that agree without a break form passages. A long enough passage counts as a leak
+if its placeholders were filled consistently: the same value of the item always stands for the same
+value of the text and the other way round. Texts that only share a sentence pattern fail that test, and
+so do texts that only share scattered words with an item.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,92 +60,88 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def _places(size: Column, length: int, stride: int = 1) -> Column:
-    """Every ``stride``-th place at which ``length`` of ``size`` words begin."""
-    return F.when(size >= length, F.sequence(F.lit(0), size - length, F.lit(stride))).otherwise(
-        F.array().cast("array<int>"))
-
-
 def _where(values: Column, test: Callable[[Column], Column]) -> Column:
     """Places of the values that pass a test."""
     return F.filter(F.transform(values, lambda x, i: F.when(test(x), i)), lambda i: i.isNotNull())
 
 
 def _is_slot(word: Column) -> Column:
-    return F.left(word, F.lit(1)).isin(NUMBER, NAME, UNIT)
-
-
-def _own_words(joined: Column) -> Column:
-    """Words without marks, of template words joined by spaces."""
-    return F.split(F.regexp_replace(joined, f"[{NUMBER}{NAME}{UNIT}]", ""), " ")
-
+    """Whether a template word is a placeholder: it then begins with one of three marks in a row."""
+    return word.between(NUMBER, UNIT + "\uffff")
 
-def _hashes(types: Column, own: Column, places: Column, length: int) -> Column:
-    return F.transform(places, lambda i: F.struct(
-        i.alias("place"), F.xxhash64(F.slice(types, i + 1, length)).alias("type"),
-        F.xxhash64(F.slice(own, i + 1, length)).alias("own")))
 
+def _bare(word: Column) -> Column:
+    return F.when(_is_slot(word), F.substring(word, 2, 1 << 30)).otherwise(word)
 
-def _window_hashes(words: Column, of_item: bool, whole: Iterable[int] = ()) -> Column:
-    """Windows of template words: ``place``, and hashes without values (``type``) and with (``own``).
 
-    Items give their windows without values only where enough plain words remain. Where a text
-    changes between such windows and others, it gives the last and the first of them as well, so that
-    a passage dense in placeholders is found wherever it begins. ``whole`` has further lengths whose
-    words are hashed at every place.
-    """
-    def of(joined: Column) -> Column:
-        types = F.split(F.regexp_replace(joined, f"([{NUMBER}{NAME}{UNIT}])[^ ]+", "$1"), " ")
-        return _let(types, lambda types: _let(_own_words(joined), lambda own: hashes(types, own)))
+def _own_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(_bare(w)))
 
-    def hashes(types: Column, own: Column) -> Column:
-        every = _places(F.size(types), WINDOW, 1 if of_item else STRIDE)
-        if of_item:
-            plain = F.filter(every, lambda i: F.size(F.filter(
-                F.slice(types, i + 1, WINDOW), lambda w: ~_is_slot(w))) >= LEAST_PLAIN)
-            return F.concat(_hashes(types, own, plain, WINDOW), _hashes(own, own, every, WINDOW))
-        places = _let(_where(types, _is_slot), lambda slots: F.array_union(every, edges(types, slots)))
-        return F.concat(_hashes(types, own, places, WINDOW),
-                        *(_hashes(own, own, _places(F.size(own), n), n) for n in whole))
 
-    def edges(types: Column, slots: Column) -> Column:
-        """Places just before and after the windows that hold too many placeholders."""
-        def last(i: Column) -> Column:
-            return F.get(slots, i + (WINDOW - LEAST_PLAIN))
+def _keyed_windows(rows: DataFrame, stride: int, whole: Sequence[int] = ()) -> DataFrame:
+    """Hashed windows of the template ``__words`` of each row: ``__hash`` and ``__place``, without the words.
 
-        beside = F.transform(slots, lambda s, i: F.when(
-            last(i) - s < WINDOW, F.array(last(i) - WINDOW, s + 1)))
-        return F.filter(F.flatten(F.filter(beside, lambda x: x.isNotNull())),
-                        lambda i: (i >= 0) & (i <= F.size(types) - WINDOW))
+    A window has a hash of its words, and one without the values of its placeholders where enough plain
+    words remain. Windows begin at every ``stride``-th word, and also where a placeholder has just been
+    left or comes next: so one of any few windows in a row that have enough plain words is among them,
+    wherever a passage begins. ``whole`` has further lengths whose words are hashed at every place.
 
-    return _let(F.array_join(words, " "), of)
+    Every word is hashed once; windows are hashed from these numbers, place by place.
+    """
+    kinds = F.transform("__words", lambda w: F.xxhash64(F.when(_is_slot(w), F.left(w, F.lit(1))).otherwise(w)))
+    rows = rows.withColumns({"__own": _own_hashes(F.col("__words")), "__kinds": kinds}).drop("__words")
+    place, size = F.col("__place"), F.size("__own")
+
+    def window(column: str, length: int) -> Column:
+        return F.xxhash64(*(F.get(column, place + k) for k in range(length)))
+
+    def is_slot(k: int) -> Column:
+        return F.get("__own", place + k) != F.get("__kinds", place + k)
+
+    first = place % stride == 0
+    if stride > 1:
+        first |= F.coalesce(is_slot(-1), F.lit(False)) | F.coalesce(is_slot(WINDOW), F.lit(False))
+    fits = first & (place + WINDOW <= size)
+    slots = sum((is_slot(k).cast("int") for k in range(WINDOW)), F.lit(0))
+    hashes = [F.when(fits, window("__own", WINDOW)),
+              F.when(fits & slots.between(1, WINDOW - LEAST_PLAIN), window("__kinds", WINDOW)),
+              *(F.when(place + n <= size, window("__own", n)) for n in whole)]
+    placed = rows.where(size > 0).select("*", F.explode(F.sequence(F.lit(0), size - 1)).alias("__place"))
+    if not whole:
+        placed = placed.where(fits)
+    return (placed.withColumn("__hash", F.explode(F.array(*hashes))).where(F.col("__hash").isNotNull())
+            .drop("__own", "__kinds"))
 
 
 def _passages(own: Column, words: Column, shift: Column) -> Column:
     """Passages that an item's words have in common with a text's from the place ``shift`` on.
 
-    These are all common words together, every unbroken run in which only values differ, and every
-    unbroken run of the very same words. A passage counts if it is long enough and its placeholders
-    were filled consistently.
+    These are the runs of words in which only values differ, and the runs of the very same words. A
+    single other word between words that agree doesn't end a run of the first kind. A passage counts if
+    it is long enough and its placeholders were filled consistently.
     """
     first = F.greatest(shift, F.lit(0))
 
-    def bare(word: Column) -> Column:
-        return F.regexp_replace(word, f"[{NUMBER}{NAME}{UNIT}]", "")
-
     def pair(p: Column) -> Column:
-        same = F.coalesce(bare(p["a"]) == bare(p["b"]), F.lit(False))
+        same = F.coalesce(_bare(p["a"]) == _bare(p["b"]), F.lit(False))
         alike = same | F.coalesce(
             _is_slot(p["a"]) & (F.left(p["a"], F.lit(1)) == F.left(p["b"], F.lit(1))), F.lit(False))
-        return F.struct(bare(p["a"]).alias("a"), bare(p["b"]).alias("b"), _is_slot(p["a"]).alias("slot"),
+        return F.struct(_bare(p["a"]).alias("a"), _bare(p["b"]).alias("b"), _is_slot(p["a"]).alias("slot"),
                         same.alias("same"), alike.alias("alike"))
 
+    def joined(pairs: Column) -> Column:
+        """Also marks the words that interrupt a run without ending it."""
+        def between(p: Column, i: Column) -> Column:
+            around = (F.coalesce(F.get(pairs, i + k)["alike"], F.lit(False)) for k in (-2, -1, 1, 2))
+            return p["alike"] | (~p["slot"] & next(around) & next(around) & next(around) & next(around))
+        return F.transform(pairs, lambda p, i: p.withField("on", between(p, i)))
+
     def runs(pairs: Column, field: str) -> Column:
         ends = F.concat(F.array(F.lit(-1)), _where(pairs, lambda p: ~p[field]), F.array(F.size(pairs)))
-        return _let(ends, lambda ends: F.filter(F.transform(ends, lambda end, i: F.struct(
-            (first + end + 1).alias("first"),
-            F.slice(pairs, end + 2, F.coalesce(F.get(ends, i + 1) - end - 1, F.lit(0))).alias("pairs"))),
-            lambda run: F.size(run["pairs"]) >= LEAST_WORDS))
+        return _let(ends, lambda ends: F.transform(ends, lambda end, i: F.struct(
+            (first + end + 1).alias("first"), F.filter(
+                F.slice(pairs, end + 2, F.coalesce(F.get(ends, i + 1) - end - 1, F.lit(0))),
+                lambda p: p["alike"]).alias("pairs"))))
 
     def counts(passage: Column) -> Column:
         slots = F.filter(passage["pairs"], lambda p: p["slot"])
@@ -159,9 +156,8 @@ def _passages(own: Column, words: Column, shift: Column) -> Column:
     pairs = F.transform(F.arrays_zip(
         F.slice(own, F.greatest(-shift, F.lit(0)) + 1, F.size(own)).alias("a"),
         F.slice(words, first + 1, F.size(own) + F.least(shift, F.lit(0))).alias("b")), pair)
-    found = _let(pairs, lambda pairs: F.filter(F.concat(
-        F.array(F.struct(first.alias("first"), F.filter(pairs, lambda p: p["alike"]).alias("pairs"))),
-        runs(pairs, "alike"), runs(pairs, "same")), counts))
+    found = _let(_let(pairs, joined), lambda pairs: F.filter(
+        F.concat(runs(pairs, "on"), runs(pairs, "same")), counts))
     return F.transform(found, lambda x: F.struct(
         F.size(x["pairs"]).alias("words"), (-x["first"]).alias("before"),
         F.size(F.filter(x["pairs"], lambda p: p["slot"])).alias("slots"),
@@ -169,50 +165,48 @@ def _passages(own: Column, words: Column, shift: Column) -> Column:
 
 
 def find_leaks(texts: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id",
-               item_text: str = "text") -> DataFrame:
+               item_text: str = "text", shortest: int = 1) -> DataFrame:
     """Passages of ``items`` in ``texts``: the columns of the leaking rows of ``texts`` but the text,
     with ``item``, ``first_word`` of the text that belongs to the item, ``words`` in common,
     ``item_share`` of the item's words, ``slots`` (number of placeholders) and ``reworded`` (whether
     any value differs).
 
     One row per leaking row and item, for its longest passage. Equal rows leak alike. Null and empty
-    texts and items never match.
+    texts and items never match. An item of a few words leaks wherever a text holds them all in a row,
+    which says little if they are common ones: items of fewer than ``shortest`` words are left out.
+    Columns of ``texts`` that are named like a result are replaced, but one named ``item`` stays and the
+    item's is called ``leaked_`` and that name.
     """
-    keys = [c for c in texts.columns if c != text]
-    identity = key_of(*keys, F.md5(text)) if keys else key_of(F.md5(text))
+    results = ("first_word", "words", "item_share", "slots", "reworded")
+    keys = [c for c in texts.columns if c != text and c not in results]
+    identity = key_of(*(F.col(f"`{c}`") for c in keys), F.md5(text))
     named = items.select(F.col(item).alias("__item"), F.col(item_text).alias("__text")).distinct()
     known = settled(named.select("__item", template_words(F.col("__text")).alias("__own"))
-                    .where(F.size("__own") > 0), "items")
+                    .where(F.size("__own") >= max(shortest, 1)), "items")
     short = known.where(F.size("__own") < WINDOW + STRIDE - 1)
     lengths = sorted(row[0] for row in short.select(F.size("__own")).distinct().collect())
-
-    def hashed(windows: DataFrame) -> DataFrame:
-        """One row per window and hash; both are the same where a window has no placeholders."""
-        kind, own = F.col("__w.type"), F.col("__w.own")
-        return windows.select("*", F.explode(F.when(kind == own, F.array(own)).otherwise(
-            F.array(kind, own))).alias("__hash")).withColumn("__at", F.col("__w.place")).drop("__w")
-
-    item_windows = (
-        hashed(known.where(F.size("__own") >= WINDOW + STRIDE - 1).select(
-            "__item", F.explode(_window_hashes(F.col("__own"), of_item=True)).alias("__w")))
-        .unionByName(short.select(
-            "__item", F.xxhash64(_own_words(F.array_join("__own", " "))).alias("__hash"),
-            F.lit(0).alias("__at"))).distinct())
-    windows = hashed(texts.select(identity.alias("__row"), F.explode(_window_hashes(
-        template_words(F.col(text)), of_item=False, whole=lengths)).alias("__w"))
-    ).withColumnRenamed("__at", "__place")
+    item_windows = _keyed_windows(known.where(F.size("__own") >= WINDOW + STRIDE - 1)
+                                  .select("__item", F.col("__own").alias("__words")), 1)
+    for n in lengths:
+        item_windows = item_windows.unionByName(short.where(F.size("__own") == n).select(
+            "__item", F.lit(0).alias("__place"),
+            F.xxhash64(*(F.get(_own_hashes(F.col("__own")), F.lit(k)) for k in range(n))).alias("__hash")))
+    windows = _keyed_windows(texts.select(identity.alias("__row"), template_words(F.col(text)).alias("__words")),
+                             STRIDE, lengths)
     aligned = settled(
-        join_bounded(windows, item_windows, "__hash")
+        join_bounded(windows, item_windows.withColumnRenamed("__place", "__at").distinct(), "__hash")
         .groupBy("__row", "__item")
         .agg(F.collect_set(F.col("__place") - F.col("__at")).alias("__shifts")), "alignments")
 
     # Only texts with a common window are read again, to compare all words of the alignments.
     best = _let(template_words(F.col(text)), lambda words: F.array_max(F.flatten(F.transform(
         "__shifts", lambda shift: _passages(F.col("__own"), words, shift)))))
-    found = (join_bounded(texts.withColumn("__row", identity), aligned.join(known, "__item"), "__row")
-             .select(*keys, "__item", "__own", F.explode(F.array_compact(F.array(best))).alias("__best")))
+    found = (join_bounded(texts.select(*(F.col(f"`{c}`") for c in [*keys, text]), identity.alias("__row")),
+                          aligned.join(known, "__item"), "__row")
+             .select(*(F.col(f"`{c}`") for c in keys), "__item", "__own",
+                     F.explode(F.array_compact(F.array(best))).alias("__best")))
     return found.select(
-        *keys, F.col("__item").alias(item if item not in keys else f"leaked_{item}"),
+        *(F.col(f"`{c}`") for c in keys), F.col("__item").alias(item if item not in keys else f"leaked_{item}"),
         (-F.col("__best.before")).alias("first_word"), F.col("__best.words").alias("words"),
         (F.col("__best.words") / F.size("__own")).alias("item_share"),
         F.col("__best.slots").alias("slots"), F.col("__best.reworded").alias("reworded"))

@@ -9,18 +9,18 @@ spans, of which the language with the most letters names the text.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.ragged import encode_words, gram_hashes, letters, slices
 
 #: Words of letters; digits and signs say nothing about the language.
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 
 #: First code points of Unicode's ranges of scripts, each up to the next entry's.
 SCRIPTS = [

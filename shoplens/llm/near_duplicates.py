@@ -274,7 +274,7 @@ def near_duplicates(documents: DataFrame, identity: str = "doc_id", text: str =
         F.min_by("__key", F.struct(F.col("least").isNull(), "least", "__key")).alias("__chosen"))
     of_text = named.join(classes, "class").select("__key", "class_id", "class_size", "repeats",
                                                   "__chosen")
-    alone = F.col(text).isNull()
+    alone = F.col("__key").isNull()  # null texts have no key
     return keyed.join(of_text, "__key", "left").select(
         *(F.col(f"`{c}`") for c in documents.columns),
         F.when(alone, F.col(identity)).otherwise(F.col("class_id")).alias("class_id"),

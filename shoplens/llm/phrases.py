@@ -16,7 +16,6 @@ A phrase is the more fixed the more often its words come together, compared with
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,82 +27,112 @@ from shoplens.llm.ragged import slices
 from shoplens.llm.tables import settled
 from shoplens.sources.sinks import new_work_dir, write_table
 
-#: Words, and the signs that phrases don't reach across.
-TOKENS = re.compile(rb"[^\x20\x09.,;:!?\x0A-\x0D]+|[.,;:!?\x0A-\x0D]").findall
-SIGNS = frozenset(bytes([c]) for c in b".,;:!?\n\x0b\x0c\r")
+#: Bytes between words, and the signs among them that phrases don't reach across.
+SPACES, SIGNS = b" \t", b".,;:!?\n\x0b\x0c\r"
 #: Words of the longest phrases, and least occurrences of a phrase.
 LONGEST, LEAST = 3, 10
 #: Shards that the texts are dealt to. ``LONGEST * SHARDS`` scans may be needed, 31 at most.
-SHARDS = 3
+SHARDS = 2
 #: Entries of the table of frequent phrases, one byte each.
 SLOTS, NEVER = 1 << 24, 255
+#: Characters of text whose words are held at a time.
+SLICE_CHARS = 8_000_000
 #: A phrase is left out if a longer one holds it in at least this share of its occurrences, in percent.
 HELD_PERCENT = 50
 #: Language of texts without one.
 UNKNOWN = "und"
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_BYTES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
+_IS_SIGN, _IS_WORD = (np.isin(np.arange(256), np.frombuffer(x, np.uint8), invert=inverse)
+                      for x, inverse in ((SIGNS, False), (SPACES + SIGNS, True)))
 
 
 def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(8) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-class _Tokens:
-    """The tokens of a slice of texts one after the other; a sign follows every text."""
+class _Words:
+    """The words of a slice of texts one after the other."""
 
     def __init__(self, texts: list[str], langs: np.ndarray, names: list[str]):
-        tokens = [TOKENS(text.encode("utf-8", "surrogatepass").lower()) + [b"\n"] for text in texts]
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.codes, words = pd.factorize(np.array([t for own in tokens for t in own], object))
-        self.words = [w.decode("utf-8", "surrogatepass") for w in words]
-        self.is_word = np.fromiter((w not in SIGNS for w in words), bool, len(words))[self.codes]
-        self.lang, self.names = np.repeat(langs, sizes), names
-        self.hashes = pd.util.hash_array(np.array(words, object), categorize=False)[self.codes]
+        encoded = [text.encode("utf-8", "surrogatepass") for text in texts]
+        self.text = b"\n".join([*encoded, b""]).lower()  # of these bytes, only A to Z change
+        data = np.frombuffer(self.text, np.uint8)
+        inside = _IS_WORD[data]
+        edges = np.flatnonzero(np.diff(inside, prepend=False))  # the last byte is a sign
+        self.begin, self.end = edges[::2], edges[1::2]
+        self.piece = np.cumsum(_IS_SIGN[data], dtype=np.int32)[self.begin]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
+        self.lang = langs[np.searchsorted(np.cumsum(sizes), self.begin, "right")]
+        self.names = names
+        self.hashes = self._hash(data[inside], self.end - self.begin)
         self.lang_hashes = pd.util.hash_array(np.array(names, object), categorize=False)[self.lang]
 
+    @staticmethod
+    def _hash(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A hash of each word, given the bytes of all words one after the other."""
+        if not len(lengths):
+            return np.zeros(0, np.uint64)
+        first = np.cumsum(lengths) - lengths
+        place = np.arange(len(letters), dtype=np.int32) - np.repeat(first.astype(np.int32), lengths)
+        powers = np.cumprod(np.full(int(lengths.max()), _MIX))
+        sums = np.add.reduceat(_BYTES[letters] * powers[place], first)
+        return (sums ^ sums >> np.uint64(32)) * _MIX
+
     def phrases(self, longest: int, found_in: np.ndarray) -> Iterator[tuple]:
-        """Per length: whether a phrase of it begins at each token, its hash, and the first scan after
-        its parts were found frequent (``NEVER`` or more if they were not)."""
-        whole, grams = self.is_word, (self.lang_hashes ^ self.hashes) * _MIX
-        since = np.zeros(len(grams), np.int64)
+        """Per length: whether a phrase of it begins at each word, its hash, and the first scan after
+        its parts were found frequent (over ``NEVER`` if they were not)."""
+        grams = (self.lang_hashes ^ self.hashes) * _MIX
+        whole, since = np.ones(len(grams), bool), np.zeros(len(grams), np.int64)
         for n in range(1, longest + 1):
             if n > 1:
                 found = found_in[_slots(grams)].astype(np.int64)
                 since = np.maximum(found[:-1], found[1:]) + 1
-                whole = whole[:-1] & self.is_word[n - 1:]
+                whole = self.piece[n - 1:] == self.piece[:len(since)]
                 grams = (grams[:-1] ^ (self.hashes[n - 1:] >> np.uint64(1))) * _MIX
                 grams ^= grams >> np.uint64(32)
             yield n, whole, grams, since
 
-    def distinct(self, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """A place of each different phrase of ``n`` words among the places, and its occurrences."""
-        key, bound = self.lang[at].astype(np.int64), len(self.names)
-        for k in range(n):
-            if bound * len(self.words) >= 1 << 62:
-                some, key = np.unique(key, return_inverse=True)
-                bound = len(some)
-            key, bound = key * len(self.words) + self.codes[at + k], bound * len(self.words)
-        _, first, count = np.unique(key, return_index=True, return_counts=True)
-        return at[first], count
+    def numbered(self) -> tuple[np.ndarray, list[str]]:
+        """The number of each word among the different ones, and these."""
+        words = np.empty(len(self.begin), object)
+        words[:] = [self.text[a:b] for a, b in zip(self.begin.tolist(), self.end.tolist())]
+        codes, distinct = pd.factorize(words)
+        return codes, [w.decode("utf-8", "surrogatepass") for w in distinct]
+
+
+def _distinct(codes: np.ndarray, at: np.ndarray, n: int, lang: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each different phrase of ``n`` words among the places, and its occurrences."""
+    words = int(codes.max()) + 1
+    key, bound = lang[at].astype(np.int64), int(lang.max()) + 1
+    for k in range(n):
+        if bound * words >= 1 << 62:
+            some, key = np.unique(key, return_inverse=True)
+            bound = len(some)
+        key, bound = key * words + codes[at + k], bound * words
+    _, first, count = np.unique(key, return_index=True, return_counts=True)
+    return at[first], count
 
 
-def _slices_of(batches) -> Iterator[_Tokens]:
+def _slices_of(batches) -> Iterator[_Words]:
     for batch in batches:
         langs, names = pd.factorize(batch["lang"])
-        for start, run in slices(batch["text"].tolist()):
-            yield _Tokens(run, langs[start:start + len(run)], list(names))
+        for start, run in slices(batch["text"].tolist(), SLICE_CHARS):
+            words = _Words(run, langs[start:start + len(run)], list(names))
+            if len(words.begin):
+                yield words
 
 
 def _count_active(found_in, scan: int, shards: int, longest: int):
-    """Occurrences of the phrases that are active in a scan: their hash, whose last bits hold the scan
+    """Occurrences of the phrases that are active in a scan, by a hash whose last bits hold the scan
     they were activated in and their length."""
     def count(batches):
-        for tokens in _slices_of(batches):
-            for n, whole, grams, since in tokens.phrases(longest, found_in.value):
-                active = np.flatnonzero(whole & (since <= scan) & (scan < since + shards))
-                at, times = tokens.distinct(active, n)
-                key = (grams[at] >> np.uint64(8) << np.uint64(8)) | (since[at] << 3 | n).astype(np.uint64)
+        for words in _slices_of(batches):
+            for n, whole, grams, since in words.phrases(longest, found_in.value):
+                active = whole & (since <= scan) & (scan < since + shards)
+                key = (grams[active] >> np.uint64(8) << np.uint64(8)) | (since[active] << 3 | n).astype(np.uint64)
+                key, times = np.unique(key, return_counts=True)
                 yield pd.DataFrame({"key": key.view(np.int64), "n": times})
     return count
 
@@ -111,17 +140,17 @@ def _count_active(found_in, scan: int, shards: int, longest: int):
 def _count_found(found_in, longest: int):
     """Occurrences of the phrases found frequent, by their words, and of all words together."""
     def count(batches):
-        for tokens in _slices_of(batches):
-            for n, whole, grams, since in tokens.phrases(longest, found_in.value):
-                if n == 1:
-                    of_lang = np.bincount(tokens.lang[whole], minlength=len(tokens.names))
-                    yield pd.DataFrame({"lang": tokens.names, "phrase": "", "words": 0, "n": of_lang})
+        for words in _slices_of(batches):
+            codes, distinct = words.numbered()
+            of_lang = np.bincount(words.lang, minlength=len(words.names))
+            yield pd.DataFrame({"lang": words.names, "phrase": "", "words": 0, "n": of_lang})
+            for n, whole, grams, since in words.phrases(longest, found_in.value):
                 found = np.flatnonzero(whole & (since < NEVER) & (found_in.value[_slots(grams)] != NEVER))
                 if not len(found):
                     break
-                at, times = tokens.distinct(found, n)
-                columns = [[tokens.words[c] for c in tokens.codes[at + k]] for k in range(n)]
-                yield pd.DataFrame({"lang": [tokens.names[i] for i in tokens.lang[at]],
+                at, times = _distinct(codes, found, n, words.lang)
+                columns = [[distinct[c] for c in codes[at + k]] for k in range(n)]
+                yield pd.DataFrame({"lang": [words.names[i] for i in words.lang[at]],
                                     "phrase": list(map(" ".join, zip(*columns))), "words": n, "n": times})
     return count
 

@@ -46,7 +46,8 @@ def number_within(rows: DataFrame, group: str, order: str, into: str = "position
     into ranges of the hash, whose sizes give the first number of each range. Rows with the same
     hash take their numbers in any order. ``group`` and ``order`` are non-null long columns.
     """
-    share = (F.shiftrightunsigned(order, 11)) / F.lit(float(1 << 53))
+    # From the least long to the greatest, as rows are ordered within a range too.
+    share = F.shiftrightunsigned(F.col(order).bitwiseXOR(F.lit(-(1 << 63))), 11) / F.lit(float(1 << 53))
     large = (rows.groupBy(group).agg(F.ceil(F.count("*") / ORDERED_ROWS).alias("__ranges"))
              .where("__ranges > 1"))
     ranged = (join_bounded(rows, large, group, "left")

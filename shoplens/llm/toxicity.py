@@ -33,6 +33,9 @@ WORDS = re.compile(r"\w+").findall
 HISTORY = 6
 #: Entries of each hashed count table: nine tables of four bytes per entry are broadcast.
 SLOTS = 1 << 19
+#: Words whose letters are looked up at a time, and characters of text whose words are: temporary arrays
+#: follow these numbers, whatever a text holds.
+PIECE_WORDS, SLICE_CHARS = 20_000, 1_000_000
 #: Kneser-Ney's absolute discounts: of the shared counts, and of one class's own. Expressions that
 #: a class has seen no more often than its discount are left wholly to the shared counts.
 SHARED_DISCOUNT, CLASS_DISCOUNT = 0.75, 2.0
@@ -57,6 +60,10 @@ class ToxicityModel:
 
     def evidence(self, words: list[str]) -> np.ndarray:
         """Toxic minus ordinary log-likelihood of each word."""
+        return np.concatenate([self._evidence(words[i:i + PIECE_WORDS])
+                               for i in range(0, len(words), PIECE_WORDS)])
+
+    def _evidence(self, words: list[str]) -> np.ndarray:
         t, mask = self.tables, np.uint64(SLOTS - 1)
         codes, word, place = letters([w.lower() for w in words])
         grams = [(h & mask).astype(np.int64) for h in gram_hashes(codes, HISTORY + 1)]
@@ -89,7 +96,7 @@ class ToxicityModel:
         """Per text: evidence per word of the whole text and of its most toxic passages of each
         length in ``PASSAGES``, and the logarithm of its number of words."""
         out = np.zeros((len(texts), len(PASSAGES) + 2))
-        for start, run in slices(texts):
+        for start, run in slices(texts, SLICE_CHARS):
             words, codes, sizes = encode_words(run, WORDS)
             if not words:
                 continue
@@ -113,7 +120,7 @@ def _count_words(batches):
     """Words of labelled texts with their occurrences per class, summed within a slice."""
     for batch in batches:
         toxic = batch["toxic"].to_numpy(bool)
-        for start, run in slices(batch["text"].tolist()):
+        for start, run in slices(batch["text"].tolist(), SLICE_CHARS):
             words, codes, sizes = encode_words(run, WORDS)
             of_toxic = np.repeat(toxic[start:start + len(run)], sizes)
             n = np.bincount(codes, minlength=len(words))

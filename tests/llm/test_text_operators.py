@@ -138,6 +138,13 @@ def test_toxicity_of_held_out_texts(spark):
     assert 0 <= scores[9000]["toxicity"] <= 1
 
 
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "the house", "en"), (2, "das haus", "de"), (3, "½ ² 7 ①", None), (4, "m²", None)],
+                                 "doc_id long, text string, lang string")
+    found = by_id(language.identify_language(docs, language.fit_language(spark, docs)))
+    assert found[3]["language"]["name"] == "und" and found[4]["language"]["name"] in ("en", "de")
+
+
 def test_toxicity_without_anything_to_learn(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = toxicity.fit_toxicity(spark, docs, spark.createDataFrame([], "doc_id long, toxic int"))
@@ -192,6 +199,47 @@ def test_leaks_of_items_with_few_plain_words_and_of_short_items(spark):
     assert set(leaks_of(spark, texts, items)) == {(i, i // 4) for i in range(20)}
 
 
+def test_scattered_common_words_are_no_leak(spark):
+    item = prose(21, 50).split()
+    # Nine words of the item in a row, and more of them elsewhere, each alone.
+    texts = []
+    for i in range(30):
+        words = prose(100 + i, 50).split()
+        at = i % 40
+        words[at:at + 9] = item[at:at + 9]
+        for k in range(0, 50, 4):
+            words[k] = item[k]
+        texts.append(" ".join(words))
+    copied = " ".join([*prose(7, 9).split(), *item[10:25], "other", *item[26:40]])
+    found = leaks_of(spark, [*texts, copied], [" ".join(item)])
+    assert set(found) == {(30, 0)} and found[30, 0]["words"] == 29
+
+
+def test_long_common_passages_are_leaks_wherever_they_begin(spark):
+    """Every text that shares 14 words in a row with an item is found; one that shares 10 is not."""
+    items = [prose(200 + i, 40).split() for i in range(4)]
+    texts, expected = [], set()
+    for i in range(120):
+        length, item = (14, 10)[i % 2], items[i % 4]
+        first = i % (40 - length)
+        texts.append(" ".join([*prose(300 + i, i % 23).split(), *item[first:first + length], *prose(500 + i, 9).split()]))
+        if length == 14:
+            expected.add((i, i % 4))
+    shared = {(i, k) for i, text in enumerate(texts) for k, item in enumerate(items)
+              if any(" ".join(item[a:a + 12]) in text for a in range(29))}
+    assert expected <= shared
+    assert set(leaks_of(spark, texts, [" ".join(x) for x in items])) == shared
+
+
+def test_leaks_replace_columns_named_like_results(spark):
+    item = prose(5, 20)
+    docs = spark.createDataFrame([(1, item, 7, "a")], "doc_id long, text string, words int, `odd.name` string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(3, item), (4, "one")], "item_id int, text string"),
+                                       shortest=5)
+    assert found.columns == ["doc_id", "odd.name", "item_id", "first_word", "words", "item_share", "slots", "reworded"]
+    assert [r["words"] for r in found.collect()] == [20]
+
+
 def test_budgets_are_met_to_the_word():
     rng = np.random.default_rng(1)
     for _ in range(30):
@@ -219,6 +267,15 @@ def test_mix_meets_targets_with_one_large_source(spark):
     assert sorted(map(str, first)) == sorted(map(str, run().collect()))
 
 
+def test_mix_meets_targets_with_many_documents_of_one_length(spark):
+    rows = [(i, "abc"[i % 3], 10 if i % 3 else 7) for i in range(36_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long").repartition(6)
+    found = mixing.mix_sources(docs, F.col("words"), F.col("source"), F.col("doc_id"), [5, 2, 1], 1.5, 2)
+    taken = found.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"),
+                                        F.first("target").alias("target")).collect()
+    assert len(taken) == 3 and all(abs(r["taken"] - r["target"]) < 10 for r in taken), taken
+
+
 def test_hilbert_index_visits_neighbours(spark):
     grid = spark.range(512).selectExpr("id & 7 x", "(id >> 3) & 7 y", "id >> 6 z")
     cells = grid.withColumn("h", sharding.hilbert_index([F.col(c) for c in "xyz"], 3)).toPandas()

@@ -15,6 +15,8 @@ from shoplens.llm.tables import join_bounded, key_of, settled
 
 #: Probability from which a document counts as toxic.
 TOXIC = 0.5
+#: Words that a benchmark item must have for its texts to be dropped: fewer are found in clean texts too.
+LEAST_ITEM_WORDS = 5
 #: Weights of the sources in turn, and the words added to one full pass, as a share of the corpus.
 SOURCE_WEIGHTS, EXTRA_WORDS = [5, 2, 1], 0.5
 SHARDS = 40
@@ -41,10 +43,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
+    """Drop documents that hold passages of benchmark items; items of a few words don't count."""
     keyed = docs.withColumn("__row", key_of("doc_id", F.md5("text")))
     leaks = decontamination.find_leaks(keyed.select("__row", "text").withColumnRenamed("__row", "row"),
-                                       spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+                                       spark.read.parquet(f"{sf_dir}/benchmark.parquet"),
+                                       shortest=LEAST_ITEM_WORDS)
     rows = settled(leaks.select(F.col("row").alias("__row")).distinct(), "leaks")
     return join_bounded(keyed, rows, "__row", "left_anti").select(*docs.columns)
 

@@ -75,20 +75,26 @@ def repeat_purchase_rate(purchases: DataFrame) -> DataFrame:
     )
 
 
-def category_cross_purchase(purchases: DataFrame) -> DataFrame:
-    """Distinct customers who bought in both categories of each pair (a <= b by name).
+def bought_categories(purchases: DataFrame) -> DataFrame:
+    """Per customer, the ``categories`` they bought as one bit each, in order of their names.
 
-    Each customer's categories become one bit mask (an OR-aggregate, partial on the map side);
-    customers are then counted per mask, at most 2^8 rows, and every pair's count is a
-    conditional sum over those masks. No pairs are formed per customer and nothing is joined.
+    An OR-aggregate, partial on the map side, however often a customer bought.
     """
-    ordered = sorted(PRODUCT_CATEGORIES)
     case = None
-    for i, c in enumerate(ordered):
+    for i, c in enumerate(sorted(PRODUCT_CATEGORIES)):
         cond = F.col("product_category") == c
         case = F.when(cond, F.lit(1 << i)) if case is None else case.when(cond, F.lit(1 << i))
-    bit = case.otherwise(F.lit(0))
-    masks = purchases.groupBy("customer_id").agg(F.bit_or(bit).alias("mask"))
+    return purchases.groupBy("customer_id").agg(F.bit_or(case.otherwise(F.lit(0))).alias("categories"))
+
+
+def category_cross_purchase(purchases: DataFrame) -> DataFrame:
+    """Distinct customers who bought in both categories of each pair (a <= b by name).
+
+    Each customer's categories become one bit mask; customers are then counted per mask, at most
+    2^8 rows, and every pair's count is a conditional sum over those masks. No pairs are formed per customer and nothing is joined.
+    """
+    ordered = sorted(PRODUCT_CATEGORIES)
+    masks = bought_categories(purchases).withColumnRenamed("categories", "mask")
     per_mask = masks.groupBy("mask").agg(F.count(F.lit(1)).alias("customers"))
     pairs = list(combinations_with_replacement(range(len(ordered)), 2))
     sums = per_mask.agg(

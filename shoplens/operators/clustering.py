@@ -58,39 +58,66 @@ def _lookup(col: str, mapping: dict[str, float]) -> Column:
     return expr if expr is not None else F.lit(None).cast("double")
 
 
-def customer_feature_vectors(profile: DataFrame) -> DataFrame:
-    """Raw and scaled features of customers with all four demographic labels known.
+@dataclass(frozen=True)
+class FeatureScaling:
+    """Per indexed feature the number of each label, and per feature its standard deviation."""
+
+    numbers: dict[str, dict[str, float]]
+    deviations: dict[str, float | None]
+
+
+def with_known_labels(profile: DataFrame) -> DataFrame:
+    """The customers that have an age and all demographic labels."""
+    return profile.dropna(subset=["age", *(label for label, _ in INDEXED_LABELS)])
+
+
+def fit_scaling(profile: DataFrame) -> FeatureScaling:
+    """Label numbers and standard deviations of the customers with all labels known.
 
     Two small aggregates are collected: the counts of each label combination (at most
-    2 x 5 x 4 rows, as labels are canonical) and the ten standard deviations (one row). The
-    vectors are then a single projection of the profile, with no join and no subquery, so
-    reading them again costs one scan of the profile (which callers checkpoint).
+    2 x 5 x 4 rows, as labels are canonical) and the ten standard deviations (one row).
     """
-    kept = profile.filter(
-        F.col("age").isNotNull()
-        & F.col("gender").isNotNull()
-        & F.col("location").isNotNull()
-        & F.col("membership_level").isNotNull()
-    )
+    kept = with_known_labels(profile)
     labels = [label for label, _ in INDEXED_LABELS]
     combos = kept.groupBy(*labels).agg(F.count(F.lit(1)).alias("n")).collect()
-    indexes = {}
+    numbers = {}
     for label, out in INDEXED_LABELS:
         counts: dict[str, int] = {}
         for row in combos:
             counts[row[label]] = counts.get(row[label], 0) + int(row["n"])
-        indexes[out] = _lookup(label, frequency_ranks(counts))
-    raw = kept.select(
+        numbers[out] = frequency_ranks(counts)
+    raw = raw_features(kept, FeatureScaling(numbers, {}))
+    deviations = raw.agg(*[F.stddev_samp(f).alias(f) for f in FEATURES]).first()
+    return FeatureScaling(numbers, deviations.asDict())
+
+
+def raw_features(profile: DataFrame, scaling: FeatureScaling) -> DataFrame:
+    """The ten features as doubles; a label without a number becomes null."""
+    return profile.select(
         "customer_id",
         *[F.col(f).cast("double").alias(f) for f in RAW_FEATURES],
-        *[indexes[out].alias(out) for _, out in INDEXED_LABELS],
+        *[_lookup(label, scaling.numbers[out]).alias(out) for label, out in INDEXED_LABELS],
     )
-    sd = raw.agg(*[F.stddev_samp(f).alias(f) for f in FEATURES]).first()
-    scaled = [
+
+
+def scaled_features(scaling: FeatureScaling) -> list[Column]:
+    """Each feature divided by its standard deviation; 0 when that is 0 or undefined."""
+    sd = scaling.deviations
+    return [
         (F.col(f) / F.lit(sd[f]) if sd[f] is not None and sd[f] > 0 else F.lit(0.0)).alias(f"s_{f}")
         for f in FEATURES
     ]
-    return raw.select("customer_id", *FEATURES, *scaled)
+
+
+def customer_feature_vectors(profile: DataFrame, scaling: FeatureScaling | None = None) -> DataFrame:
+    """Raw and scaled features of customers with all four demographic labels known.
+
+    The vectors are a single projection of the profile, with no join and no subquery, so reading
+    them again costs one scan of the profile (which callers checkpoint).
+    """
+    scaling = scaling or fit_scaling(profile)
+    raw = raw_features(with_known_labels(profile), scaling)
+    return raw.select("customer_id", *FEATURES, *scaled_features(scaling))
 
 
 def _squared_distance(centroid: Sequence[float], cols: Sequence[str] = SCALED) -> Column:

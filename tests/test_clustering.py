@@ -124,3 +124,20 @@ def test_fewer_customers_than_clusters(spark):
         assert len({r["cluster"] for r in labels}) == centres
         labelled = vectors.withColumn("cluster", clustering.nearest_centroid(table))
         assert (clustering.silhouette(labelled).first()[0] is None) == (centres < 2)
+
+
+def test_reports_per_cluster_equal_hand_computed_values(spark):
+    # Made-up customers: the total must exceed 1000, and those without a cluster don't count.
+    segments = spark.createDataFrame(
+        [("a", "Regular", 0, "1000.01"), ("b", "Regular", 0, "3000.00"), ("c", "Lost", 0, "1000.00"),
+         ("d", "Lost", 1, "5000.50"), ("e", "Lost", None, "9000.00"), ("f", "Champions", 1, "2000.00")],
+        "customer_id string, customer_segment string, cluster int, spent string").selectExpr(
+        "*", "cast(spent as decimal(18,2)) total_spent")
+    matrix = {tuple(r)[:2]: tuple(r)[2:] for r in clustering.cluster_segment_matrix(segments).collect()}
+    assert matrix == {(0, "Regular"): (2, 2000.005), (1, "Lost"): (1, 5000.5), (1, "Champions"): (1, 2000.0)}
+
+    profile = segments.selectExpr(
+        "customer_id", "total_spent", "if(customer_id = 'a', null, 40 + ascii(customer_id) - 97) age",
+        "cast(ascii(customer_id) - 96 as bigint) total_transactions", "10 * (ascii(customer_id) - 96) recency_days")
+    found = {r["cluster"]: tuple(r)[1:] for r in clustering.cluster_profile(segments, profile).collect()}
+    assert found == {0: (3, 41.5, 5000.01 / 3, 2.0, 20.0), 1: (2, 44.0, 3500.25, 5.0, 50.0)}

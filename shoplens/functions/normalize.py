@@ -42,6 +42,13 @@ def strip_pad(c: Column | str) -> Column:
     return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(PAD_CHARS))
 
 
+def repaired_spelling(c: Column | str) -> Column:
+    """A label with full-width characters as ordinary ones and any run of white space as one space."""
+    full_width = "".join(map(chr, range(0xFF01, 0xFF5F))) + "\u3000"
+    ordinary = "".join(map(chr, range(0x21, 0x7F))) + " "
+    return F.regexp_replace(F.translate(c, full_width, ordinary), f"[{PAD_CHARS}]+", " ")
+
+
 def canonical_label(c: Column | str, allowed: Sequence[str]) -> Column:
     """Map a raw label to its canonical spelling, or null when it matches none.
 

@@ -7,15 +7,19 @@ from the counts, and narrows each rank's candidates to that group. Four rounds c
 for all requested ranks at once. Every round is a distributed aggregate whose result is bounded
 by 2^16 rows per rank whatever the data size, so nothing unbounded reaches one task or the
 driver, and the answers are exact.
+
+:func:`value_at_rank` does the same for every group of a table side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.sources.sinks import reliable_checkpoint
+
 DIGIT_BITS = 16
 DIGIT_MASK = (1 << DIGIT_BITS) - 1
 
@@ -63,3 +67,31 @@ def kth_largest_many(df: DataFrame, col: str, ks: Sequence[int]) -> list[int | N
 
 def kth_largest(df: DataFrame, col: str, k: int) -> int | None:
     return kth_largest_many(df, col, [k])[0]
+
+
+def value_at_rank(df: DataFrame, group: str, value: str, rank: Column) -> DataFrame:
+    """Per ``group``, the value at a rank of its values in ascending order: ``group``, ``value``.
+
+    ``value`` is a non-negative bigint column. ``rank`` is an expression of ``n``, the group's number
+    of values, from 1 to ``n``. Rows are first reduced to counts of equal values. Each round then sums the
+    counts by the next 16 bits within the group's candidates, so that a window orders at most 65,536
+    rows per group, however many rows the group has.
+    """
+    counts = reliable_checkpoint(df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
+                                 .groupBy(group, F.col(value).cast("bigint").alias("_v"))
+                                 .agg(F.count(F.lit(1)).alias("_n")))
+    found = counts.groupBy(group).agg(F.sum("_n").alias("n")).select(
+        group, F.lit(0).cast("bigint").alias("_prefix"), rank.cast("bigint").alias("_left"))
+    up_to = F.sum("_n").over(Window.partitionBy(group).orderBy("_digit"))
+    for shift in range(64 - DIGIT_BITS, -1, -DIGIT_BITS):
+        digit = F.shiftrightunsigned("_v", shift).bitwiseAND(F.lit(DIGIT_MASK))
+        above = F.shiftrightunsigned(F.shiftrightunsigned("_v", shift), DIGIT_BITS)
+        found = (
+            counts.join(found, group).where(above == F.col("_prefix"))
+            .groupBy(group, "_prefix", "_left", digit.alias("_digit")).agg(F.sum("_n").alias("_n"))
+            .withColumn("_before", up_to - F.col("_n"))
+            .where((F.col("_before") < F.col("_left")) & (F.col("_left") <= F.col("_before") + F.col("_n")))
+            .select(group, (F.shiftleft("_prefix", DIGIT_BITS) + F.col("_digit")).alias("_prefix"),
+                    (F.col("_left") - F.col("_before")).alias("_left"))
+        )
+    return found.select(group, F.col("_prefix").alias(value))

@@ -29,6 +29,7 @@ from shoplens.functions.normalize import (
     PRODUCT_CATEGORIES,
     canonical_label,
     normalize_customer_id,
+    repaired_spelling,
     valid_age,
     valid_registration_date,
 )
@@ -215,3 +216,19 @@ def quarantined_purchases(classified: DataFrame) -> DataFrame:
 def purchase_quarantine(raw_purchases: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Transactions whose latest version fails validation, with the first failed check."""
     return quarantined_purchases(classify_purchases(raw_purchases, as_of))
+
+
+def recovered_purchases(raw_purchases: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Quarantined transactions that are valid once the spelling of their labels is repaired.
+
+    The columns are those of the clean purchase table and ``former_reason``, the check that failed
+    before. Both judgements are made on the same kept row, so nothing is joined.
+    """
+    kept = latest_by(raw_purchases.select(*CLEAN_PURCHASE_COLUMNS), "transaction_id", "ingested_at")
+    labels = {"_category": F.col("product_category"), "_method": F.col("payment_method")}
+    judged = normalize_purchase_fields(kept.withColumns(labels)).withColumn("former_reason", rejection_reason(as_of))
+    repaired = judged.filter(F.col("former_reason").isNotNull()).withColumns({
+        "product_category": canonical_label(repaired_spelling("_category"), PRODUCT_CATEGORIES),
+        "payment_method": canonical_label(repaired_spelling("_method"), PAYMENT_METHODS),
+    })
+    return repaired.filter(rejection_reason(as_of).isNull()).select(*CLEAN_PURCHASE_COLUMNS, "former_reason")

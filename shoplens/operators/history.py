@@ -26,10 +26,14 @@ SNAPSHOT, CHANGE = 0, 1
 
 
 def _snapshot_versions(customers: DataFrame) -> DataFrame:
+    """The rows of a customer table as versions; a merged table's rows may stem from a change."""
+    kind = F.lit(SNAPSHOT)
+    if "source" in customers.columns:
+        kind = F.when(F.col("source") == "change", CHANGE).otherwise(SNAPSHOT)
     return customers.select(
         "customer_id",
         F.col("updated_at").alias("time"),
-        F.lit(SNAPSHOT).alias("kind"),
+        kind.alias("kind"),
         F.lit(None).cast("bigint").alias("change_id"),
         F.lit("U").alias("op"),
         *VALUE_COLUMNS,
@@ -54,6 +58,20 @@ def _order_key() -> Column:
     return F.struct("time", "kind", F.coalesce(F.col("change_id"), F.lit(-1).cast("bigint")))
 
 
+def _winners(current: DataFrame, updates: DataFrame, cutoff: str | None) -> DataFrame:
+    """Each customer's latest version ``w``, whether it keeps or deletes the customer."""
+    candidates = _snapshot_versions(current).unionByName(_change_versions(updates, cutoff))
+    return candidates.groupBy("customer_id").agg(
+        F.max(F.struct(_order_key().alias("k"), "op", *VALUE_COLUMNS)).alias("w")
+    )
+
+
+def deleted_customers(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Customers whose latest version is a delete: ``customer_id``, once each."""
+    winners = _winners(current, updates, None).filter(F.col("w.op") == "D")
+    return winners.select(cleaning.normalize_customer_id("customer_id").alias("customer_id")).distinct()
+
+
 def merge_customer_changes(current: DataFrame, updates: DataFrame, cutoff: str | None = None,
                            as_of: str = cleaning.DEFAULT_AS_OF) -> DataFrame:
     """Upsert and delete customers of the change feed into the customer table.
@@ -63,11 +81,7 @@ def merge_customer_changes(current: DataFrame, updates: DataFrame, cutoff: str |
     greatest (time, change over snapshot, change_id) wins; a winning delete removes the customer.
     The winner is a ``max`` aggregate, so merging the same changes again gives the same table.
     """
-    candidates = _snapshot_versions(current).unionByName(_change_versions(updates, cutoff))
-    winners = candidates.groupBy("customer_id").agg(
-        F.max(F.struct(_order_key().alias("k"), "op", *VALUE_COLUMNS)).alias("w")
-    )
-    merged = winners.filter(F.col("w.op") != "D").select(
+    merged = _winners(current, updates, cutoff).filter(F.col("w.op") != "D").select(
         "customer_id",
         *[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS],
         F.when(F.col("w.k.kind") == CHANGE, "change").otherwise("snapshot").alias("source"),
@@ -78,7 +92,7 @@ def merge_customer_changes(current: DataFrame, updates: DataFrame, cutoff: str |
 
 def merged_as_current(merged: DataFrame) -> DataFrame:
     """A merge result in the shape :func:`merge_customer_changes` takes as ``current``."""
-    return merged.select("customer_id", *VALUE_COLUMNS, F.col("version_time").alias("updated_at"))
+    return merged.select("customer_id", *VALUE_COLUMNS, F.col("version_time").alias("updated_at"), "source")
 
 
 def customer_history(customers: DataFrame, updates: DataFrame,

@@ -112,6 +112,24 @@ def purchase_metrics(purchases: DataFrame, by: tuple[str, ...] = ("customer_id",
     return out
 
 
+def daily_totals(purchases: DataFrame) -> DataFrame:
+    """Purchases, spending and weekend purchases per customer and day."""
+    return purchases.groupBy("customer_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("n"), money_total("amount").alias("spent"),
+        F.count_if(F.col("is_weekend") == 1).alias("weekend"))
+
+
+def metrics_of_totals(totals: DataFrame) -> DataFrame:
+    """The metrics of :func:`purchase_metrics` per customer, from :func:`daily_totals`."""
+    return totals.groupBy("customer_id").agg(
+        F.sum("n").alias("total_transactions"),
+        money_total("spent").alias("total_spent"),
+        F.min("transaction_date").alias("first_purchase_date"),
+        F.max("transaction_date").alias("last_purchase_date"),
+        F.sum("weekend").alias("weekend_purchases"),
+    ).withColumn("avg_transaction_value", F.col("total_spent").cast("double") / F.col("total_transactions"))
+
+
 def customer_metrics(purchases: DataFrame) -> DataFrame:
     """Per buyer (known or not): lifetime metrics and the sorted list of purchased categories."""
     m = purchase_metrics(purchases, with_categories=True)
@@ -189,7 +207,12 @@ def customer_profile(customers: DataFrame, purchases: DataFrame, as_of: str = DE
     ``customers`` and ``purchases`` are the clean tables. Purchases of customers the customer
     table does not know are left out by the left join.
     """
-    metrics = purchase_metrics(purchases)
+    return profile_of_metrics(customers, purchase_metrics(purchases), as_of, rfm, churn)
+
+
+def profile_of_metrics(customers: DataFrame, metrics: DataFrame, as_of: str = DEFAULT_AS_OF,
+                       rfm: RfmCuts = DEFAULT_RFM, churn: ChurnCuts = DEFAULT_CHURN) -> DataFrame:
+    """:func:`customer_profile` from lifetime metrics with one row per buyer."""
     joined = customers.select(
         "customer_id", "age", "gender", "location", "membership_level", "registration_date"
     ).join(metrics, "customer_id", "left")

@@ -12,16 +12,18 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.rfm import (
     NO_PURCHASE_RECENCY,
+    SEGMENTS,
     frequency_score,
     monetary_score,
     recency_score,
     segment_label,
 )
+from shoplens.operators.cleaning import TOTAL_MONEY
 
 
 def _segment_at(count: str, spent: str, last: str, as_of_col) -> F.Column:
@@ -62,9 +64,8 @@ def month_ends(year: int) -> list[dt.date]:
     return [dt.date(year, m, calendar.monthrange(year, m)[1]) for m in range(1, 13)]
 
 
-def segment_trend(customers: DataFrame, purchases: DataFrame, year: int) -> DataFrame:
-    """Segment sizes and mean spend at each month end of ``year``."""
-    ends = month_ends(year)
+def _segments_at(customers: DataFrame, purchases: DataFrame, ends: list[dt.date]) -> DataFrame:
+    """Customers and their total spend per month end and segment, without empty segments."""
     last_day = ends[-1]
     # Reduce to one row per (customer, month) first, then keep known customers: the join sees
     # at most one row per month of a customer however many purchases it made.
@@ -105,11 +106,31 @@ def segment_trend(customers: DataFrame, purchases: DataFrame, year: int) -> Data
         combined.groupBy("month_end", "customer_segment")
         .agg(F.sum("customer_count").alias("customer_count"), F.sum("spent").alias("spent"))
         .filter(F.col("customer_count") > 0)
-        .select(
-            "month_end",
-            "customer_segment",
-            F.col("customer_count").cast("bigint").alias("customer_count"),
-            (F.col("spent").cast("double") / F.col("customer_count")).alias("avg_lifetime_value"),
-        )
     )
 
+
+def segment_trend(customers: DataFrame, purchases: DataFrame, year: int) -> DataFrame:
+    """Segment sizes and mean spend at each month end of ``year``."""
+    return _segments_at(customers, purchases, month_ends(year)).select(
+        "month_end",
+        "customer_segment",
+        F.col("customer_count").cast("bigint").alias("customer_count"),
+        (F.col("spent").cast("double") / F.col("customer_count")).alias("avg_lifetime_value"),
+    )
+
+
+def customer_value_trend(customers: DataFrame, purchases: DataFrame, year: int) -> DataFrame:
+    """Total spend of each segment's customers at each month end of ``year``, and its change since the
+    month end before. Every segment has a row, also when it is empty."""
+    ends = [dt.date(year - 1, 12, 31), *month_ends(year)]
+    totals = _segments_at(customers, purchases, ends).groupBy("month_end").pivot(
+        "customer_segment", list(SEGMENTS)).agg(F.sum("spent"))
+    # At most 13 month ends, one row each.
+    every = customers.sparkSession.createDataFrame([(e,) for e in ends], "month_end date")
+    values = every.join(totals, "month_end", "left").select("month_end", F.explode(F.array(*(
+        F.struct(F.lit(s).alias("customer_segment"), F.coalesce(F.col(s), F.lit(0)).alias("value"))
+        for s in SEGMENTS))).alias("s")).select("month_end", "s.*")
+    before = F.lag("value").over(Window.partitionBy("customer_segment").orderBy("month_end"))
+    return values.withColumn("change", F.col("value") - before).where(F.col("month_end") > F.lit(ends[0])).select(
+        "month_end", "customer_segment", F.col("value").cast(TOTAL_MONEY).alias("lifetime_value"),
+        F.col("change").cast(TOTAL_MONEY).alias("value_change"))

@@ -8,6 +8,8 @@ the result no longer depends on the lineage that built it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +18,30 @@ from shoplens.operators import (
     approx,
     behavior,
     cleaning,
+    cluster_model,
     clustering,
     cohorts,
+    corrections,
+    forecast,
     history,
+    offers,
     quality,
     reports,
+    survival,
     trends,
 )
 from shoplens.operators import profile as profile_ops
-from shoplens.plans import export, incremental, inputs
+from shoplens.plans import erasure, export, incremental, inputs
 from shoplens.sources import generate
-from shoplens.sources.sinks import new_work_dir, path_join, reliable_checkpoint, write_table
+from shoplens.sources.sinks import (
+    new_work_dir,
+    path_join,
+    reliable_checkpoint,
+    remove_made,
+    write_bucketed,
+    write_table,
+)
+from shoplens.sources.versions import current_version, publish_version
 
 AS_OF = inputs.DEFAULT_AS_OF
 
@@ -104,6 +119,23 @@ def customer_profile_build(spark: SparkSession, source_dir: str, as_of: str = AS
     return spark.read.parquet(path_join(out, "customer_profile"))
 
 
+def bucketed_profile(spark: SparkSession, source_dir: str, as_of: str = AS_OF, buckets: int | None = None,
+                     tables: str | None = None) -> DataFrame:
+    """The customer profile from tables stored in buckets by customer, which it reads without a shuffle.
+
+    Customers and their purchase totals per day are stored as tables ``<tables>_customers`` and
+    ``<tables>_daily_totals`` of the session's catalog, for this and other reports per customer. Totals
+    bound what one bucket holds of a customer by the calendar, however often the customer buys.
+    """
+    tables = tables or f"profile_{uuid.uuid4().hex[:12]}"
+    buckets = buckets or _fit_partitions(spark)
+    totals = profile_ops.daily_totals(inputs.clean_purchases(spark, source_dir, as_of))
+    for name, df in (("customers", inputs.clean_customers(spark, source_dir, as_of)), ("daily_totals", totals)):
+        write_bucketed(df, f"{tables}_{name}", "customer_id", buckets)
+    metrics = profile_ops.metrics_of_totals(spark.table(f"{tables}_daily_totals"))
+    return profile_ops.profile_of_metrics(spark.table(f"{tables}_customers"), metrics, as_of)
+
+
 def rfm_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """R, F and M scores, the three-digit code, segment label and churn tier of every customer."""
     return profile_ops.rfm_segments(inputs.profile(spark, source_dir, as_of))
@@ -353,14 +385,18 @@ def batch_quality_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_
 
 def merge_customer_updates(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                            cutoff: str | None = None, output_dir: str | None = None) -> DataFrame:
-    """Merge the change feed into the clean customer table and write the merged table."""
-    out = output_dir or new_work_dir(spark, "merge_customer_updates")
-    current = inputs.clean_customers(spark, source_dir, as_of)
-    merged = history.merge_customer_changes(
-        current, inputs.raw_customer_updates(spark, source_dir), cutoff, as_of
-    )
-    write_table(merged, path_join(out, "customers_current"))
-    return spark.read.parquet(path_join(out, "customers_current"))
+    """Merge the change feed into the stored customer table and return it.
+
+    ``output_dir`` holds the table of earlier runs; the first run starts from the snapshot. Each run
+    publishes the merged table as a whole, so readers see all of a run's changes or none, and merging
+    the same changes again gives the same table.
+    """
+    table = path_join(output_dir or new_work_dir(spark, "merge_customer_updates"), "customers_current")
+    stored = current_version(spark, table)
+    current = (inputs.clean_customers(spark, source_dir, as_of) if stored is None
+               else history.merged_as_current(spark.read.parquet(stored)))
+    merged = history.merge_customer_changes(current, inputs.raw_customer_updates(spark, source_dir), cutoff, as_of)
+    return spark.read.parquet(publish_version(merged, table))
 
 
 def customer_history(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
@@ -418,6 +454,21 @@ def segment_trend(spark: SparkSession, source_dir: str, year: int = 2025) -> Dat
     )
 
 
+def customer_value_trend(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Lifetime value of each segment at each month end of ``year``, and how it changed."""
+    last_day = f"{year}-12-31"
+    return trends.customer_value_trend(
+        inputs.clean_customers(spark, source_dir, last_day),
+        inputs.clean_purchases(spark, source_dir, last_day),
+        year,
+    )
+
+
+def category_affinity_lift(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per pair of categories, buyers of both compared with the number expected by chance."""
+    return offers.category_affinity_lift(inputs.clean_purchases(spark, source_dir, as_of))
+
+
 # ---------------------------------------------------------------------------------------------
 # approximate answers and concentration
 
@@ -553,6 +604,134 @@ def kmeans_k_sweep(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     return spark.createDataFrame(rows, "k int, training_cost double, silhouette double")
 
 
+def save_clustering(spark: SparkSession, source_dir: str, path: str, as_of: str = AS_OF, k: int = 5,
+                    seed: int = 42) -> None:
+    """Fit k-means on all customers with a vector and store the whole fit under ``path``."""
+    prof = reliable_checkpoint(inputs.profile(spark, source_dir, as_of))
+    scaling = clustering.fit_scaling(prof)
+    vectors = clustering.customer_feature_vectors(prof, scaling)
+    model = clustering.fit_kmeans(clustering.prepare_for_fit(vectors, _fit_partitions(spark)), k, seed)
+    centroids = [[float(v) for v in c] for c in model.clusterCenters()]
+    cluster_model.write_model(spark, cluster_model.ClusterModel(scaling, centroids), path)
+
+
+def label_new_customers(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                        model_path: str | None = None) -> DataFrame:
+    """Label the customers of the updated customer table with a stored clustering, without refitting.
+
+    ``model_path`` names a fit of :func:`save_clustering`. Without one, the customers of the snapshot
+    are fitted and stored first.
+    """
+    if model_path is None:
+        model_path = path_join(new_work_dir(spark, "clustering"), "model")
+        save_clustering(spark, source_dir, model_path, as_of)
+    customers = history.merge_customer_changes(
+        inputs.clean_customers(spark, source_dir, as_of), inputs.raw_customer_updates(spark, source_dir),
+        as_of=as_of)
+    updated = profile_ops.customer_profile(customers, inputs.clean_purchases(spark, source_dir, as_of), as_of)
+    return cluster_model.label_customers(updated, cluster_model.read_model(spark, model_path))
+
+
+def cluster_offers(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per clustered customer, the category most popular in their cluster that is new to them."""
+    out = new_work_dir(spark, "cluster_offers")
+    segments = _fit_and_label(spark, source_dir, as_of, out)[2]
+    return offers.cluster_offers(segments, inputs.clean_purchases(spark, source_dir, as_of))
+
+
+# ---------------------------------------------------------------------------------------------
+# looking ahead
+
+
+def churn_prediction(spark: SparkSession, source_dir: str, score_date: str = "2025-10-02",
+                     as_of: str = AS_OF) -> DataFrame:
+    """How likely each buyer is to buy nothing for 90 days after ``score_date``, and whether they did."""
+    return forecast.churn_prediction(inputs.clean_customers(spark, source_dir, as_of),
+                                     inputs.clean_purchases(spark, source_dir, as_of), score_date, as_of)
+
+
+def customer_value_forecast(spark: SparkSession, source_dir: str, score_date: str = "2025-10-02",
+                            as_of: str = AS_OF) -> DataFrame:
+    """How much each buyer will spend in the 90 days after ``score_date``, and how much they did."""
+    return forecast.customer_value_forecast(inputs.clean_customers(spark, source_dir, as_of),
+                                            inputs.clean_purchases(spark, source_dir, as_of), score_date, as_of)
+
+
+def repurchase_survival(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per segment and number of days, the share of customers still waiting to buy again."""
+    return survival.repurchase_survival(
+        inputs.clean_customers(spark, source_dir, as_of), inputs.clean_purchases(spark, source_dir, as_of), as_of)
+
+
+# ---------------------------------------------------------------------------------------------
+# corrections and erasure
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How each month's revenue has changed since the month closed, and why."""
+    return corrections.revenue_restatement(inputs.raw_purchases(spark, source_dir), as_of)
+
+
+def suspect_amounts(spark: SparkSession, source_dir: str, as_of: str = AS_OF, factor: int = 100) -> DataFrame:
+    """Purchases of more than ``factor`` times the median amount of their category."""
+    purchases = inputs.clean_purchases(spark, source_dir, as_of).select(
+        "transaction_id", "customer_id", "transaction_date", "product_category", "amount")
+    return corrections.suspect_amounts(reliable_checkpoint(purchases), factor)
+
+
+def quarantine_replay(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                      store_dir: str | None = None) -> DataFrame:
+    """Judge quarantined purchases again after a repair of spelling, and move those that are now valid
+    to the clean purchase table; return them.
+
+    ``store_dir`` holds the purchase table and its quarantine from an earlier run; where it doesn't, they
+    are built first. Purchases are added before they leave the quarantine, and only those that the table
+    lacks: so a run that stopped between the two is completed by the next, and a further run changes
+    nothing.
+    """
+    store = store_dir or new_work_dir(spark, "purchase_store")
+    purchases, quarantine = path_join(store, "purchases"), path_join(store, "purchase_quarantine")
+    raw = inputs.raw_purchases(spark, source_dir)
+    if current_version(spark, purchases) is None:
+        publish_version(cleaning.load_purchases(raw, as_of), purchases)
+    if current_version(spark, quarantine) is None:
+        publish_version(cleaning.purchase_quarantine(raw, as_of), quarantine)
+    recovered = reliable_checkpoint(cleaning.recovered_purchases(raw, as_of))
+    stored = spark.read.parquet(current_version(spark, purchases))
+    missing = recovered.select(*stored.columns).join(stored.select("transaction_id"), "transaction_id", "left_anti")
+    if missing.limit(1).count():
+        publish_version(stored.unionByName(missing), purchases)
+    held = spark.read.parquet(current_version(spark, quarantine))
+    left = held.join(recovered.select("transaction_id"), "transaction_id", "left_anti")
+    if held.join(recovered, "transaction_id", "left_semi").limit(1).count():
+        publish_version(left, quarantine)
+    return recovered
+
+
+def erase_deleted_customers(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                            store_dir: str | None = None) -> DataFrame:
+    """Erase deleted customers from the stored purchase table and customer profile; return the purchases.
+
+    ``store_dir`` holds both tables from an earlier run; where it doesn't, they are built first. Versions
+    that this run made itself are removed when they are replaced.
+    """
+    store = store_dir or new_work_dir(spark, "customer_store")
+    purchases, profile = path_join(store, "purchases"), path_join(store, "customer_profile")
+    made = []
+    if current_version(spark, purchases) is None:
+        made.append(publish_version(inputs.clean_purchases(spark, source_dir, as_of), purchases))
+    if current_version(spark, profile) is None:
+        made.append(publish_version(profile_ops.customer_profile(
+            inputs.clean_customers(spark, source_dir, as_of),
+            spark.read.parquet(current_version(spark, purchases)), as_of), profile))
+    deleted = reliable_checkpoint(history.deleted_customers(
+        inputs.clean_customers(spark, source_dir, as_of), inputs.raw_customer_updates(spark, source_dir)))
+    for path in erasure.erase_customers(spark, deleted, purchases, profile):
+        if path in made:
+            remove_made(spark, path)
+    return spark.read.parquet(current_version(spark, purchases))
+
+
 # ---------------------------------------------------------------------------------------------
 # incremental refresh
 

@@ -623,6 +623,140 @@ SELECT a.segment AS from_segment, b.segment AS to_segment, CAST(count(*) AS BIGI
 FROM scored a JOIN scored b ON a.customer_id = b.customer_id AND a.which = 'from' AND b.which = 'to'
 GROUP BY 1, 2"""
 
+CUSTOMER_VALUE_TREND_SQL = f"""{_WITH_CLEAN},
+ends AS (SELECT CAST(last_day(make_date(2024, 12, 1) + to_months(CAST(m AS INTEGER))) AS DATE) AS month_end
+  FROM (SELECT unnest(range(0, 13)) AS m)),
+at_end AS (
+  SELECT e.month_end, c.customer_id, count(p.transaction_id) AS n, coalesce(sum(p.amount), 0) AS spent,
+    CASE WHEN count(p.transaction_id) > 0 THEN date_diff('day', max(p.transaction_date), e.month_end) ELSE 999 END AS rec
+  FROM ends e CROSS JOIN clean_customers c
+  LEFT JOIN clean_purchases p ON p.customer_id = c.customer_id AND p.transaction_date <= e.month_end
+  GROUP BY 1, 2
+),
+scored AS (SELECT *, {_SCORES_OF} FROM at_end),
+labelled AS (SELECT month_end, {_SEGMENT_OF} AS customer_segment, sum(spent) AS spent FROM scored GROUP BY 1, 2),
+labels AS (SELECT unnest(['Champions', 'Loyal Customers', 'Potential Loyalists', 'Big Spenders', 'At Risk',
+  'Lost', 'Regular']) AS customer_segment),
+filled AS (
+  SELECT month_end, customer_segment, CAST(coalesce(spent, 0) AS DECIMAL(18,2)) AS lifetime_value
+  FROM ends CROSS JOIN labels LEFT JOIN labelled USING (month_end, customer_segment)
+)
+SELECT month_end, customer_segment, lifetime_value, CAST(value_change AS DECIMAL(18,2)) AS value_change
+FROM (SELECT *, lifetime_value - lag(lifetime_value) OVER (PARTITION BY customer_segment ORDER BY month_end)
+        AS value_change FROM filled)
+WHERE month_end >= DATE '2025-01-01'"""
+
+REPURCHASE_SURVIVAL_SQL = f"""{_WITH_CLEAN},
+known AS (SELECT p.* FROM clean_purchases p JOIN clean_customers USING (customer_id)),
+days AS (SELECT DISTINCT customer_id, transaction_date AS day FROM known),
+states AS (
+  SELECT d.customer_id, d.day, count(*) AS n, sum(p.amount) AS spent, 0 AS rec
+  FROM days d JOIN known p ON p.customer_id = d.customer_id AND p.transaction_date <= d.day GROUP BY 1, 2
+),
+scored AS (SELECT *, {_SCORES_OF} FROM states),
+waits AS (
+  SELECT {_SEGMENT_OF} AS customer_segment,
+    lead(day) OVER (PARTITION BY customer_id ORDER BY day) IS NOT NULL AS ended,
+    date_diff('day', day, coalesce(lead(day) OVER (PARTITION BY customer_id ORDER BY day), DATE '{AS_OF}')) AS wait
+  FROM scored
+),
+ends AS (SELECT customer_segment, wait, count(*) AS repurchases FROM waits WHERE ended GROUP BY 1, 2),
+counted AS (
+  SELECT customer_segment, wait, repurchases,
+    (SELECT count(*) FROM waits w WHERE w.customer_segment = e.customer_segment AND w.wait >= e.wait) AS at_risk
+  FROM ends e
+)
+SELECT customer_segment, CAST(wait AS INTEGER) AS wait_days, CAST(at_risk AS BIGINT) AS at_risk,
+  CAST(repurchases AS BIGINT) AS repurchases,
+  product(1 - repurchases / at_risk) OVER (PARTITION BY customer_segment ORDER BY wait) AS still_waiting
+FROM counted"""
+
+CATEGORY_AFFINITY_LIFT_SQL = f"""{_WITH_CLEAN},
+cats AS (SELECT DISTINCT customer_id, product_category FROM clean_purchases),
+buyers AS (SELECT product_category, count(*) AS n FROM cats GROUP BY 1),
+pairs AS (
+  SELECT a.product_category AS category_a, b.product_category AS category_b,
+    (SELECT count(*) FROM cats x JOIN cats y USING (customer_id)
+     WHERE x.product_category = a.product_category AND y.product_category = b.product_category) AS both_bought,
+    CAST(a.n AS DOUBLE) * b.n / (SELECT count(DISTINCT customer_id) FROM cats) AS expected
+  FROM buyers a JOIN buyers b ON a.product_category < b.product_category
+)
+SELECT category_a, category_b, CAST(both_bought AS BIGINT) AS pair_buyers, expected AS expected_buyers,
+  both_bought / expected AS lift
+FROM pairs"""
+
+SUSPECT_AMOUNTS_SQL = f"""{_WITH_CLEAN},
+ranked AS (
+  SELECT product_category, amount, row_number() OVER (PARTITION BY product_category ORDER BY amount) AS rank,
+    count(*) OVER (PARTITION BY product_category) AS n
+  FROM clean_purchases
+),
+medians AS (SELECT product_category, amount AS category_median FROM ranked WHERE rank = (n + 1) // 2)
+SELECT transaction_id, customer_id, transaction_date, product_category, amount, category_median,
+  CAST(amount AS DOUBLE) / CAST(category_median AS DOUBLE) AS ratio
+FROM clean_purchases JOIN medians USING (product_category) WHERE amount > 100 * category_median"""
+
+# Every received version of a purchase judged on its own, not only the latest.
+_EVERY_VERSION = _CLASSIFIED_PURCHASES.replace(
+    "QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1", "")
+
+REVENUE_RESTATEMENT_SQL = f"""WITH {_EVERY_VERSION},
+versions AS (SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS first_day FROM classified_purchases),
+months AS (SELECT DISTINCT first_day AS m FROM versions WHERE reason IS NULL),
+at_close AS (
+  SELECT m, transaction_id, amount FROM (
+    SELECT m, v.* FROM months JOIN versions v ON v.ingested_at < m + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (PARTITION BY m, transaction_id ORDER BY ingested_at DESC) = 1
+  ) WHERE reason IS NULL AND first_day = m
+),
+today AS (
+  SELECT first_day AS m, transaction_id, amount FROM (
+    SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1
+  ) WHERE reason IS NULL
+)
+SELECT strftime(m, '%Y-%m') AS month,
+  CAST(coalesce(sum(c.amount), 0) AS DECIMAL(18,2)) AS closed_revenue,
+  CAST(coalesce(sum(t.amount) FILTER (WHERE c.amount IS NULL), 0) AS DECIMAL(18,2)) AS added_revenue,
+  CAST(coalesce(sum(c.amount) FILTER (WHERE t.amount IS NULL), 0) AS DECIMAL(18,2)) AS removed_revenue,
+  CAST(coalesce(sum(t.amount - c.amount), 0) AS DECIMAL(18,2)) AS corrected_revenue,
+  CAST(coalesce(sum(t.amount), 0) AS DECIMAL(18,2)) AS current_revenue
+FROM at_close c FULL JOIN today t USING (m, transaction_id) GROUP BY m"""
+
+# Full-width characters as ordinary ones, and runs of white space as one space.
+_FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F))) + "\u3000"
+_ORDINARY = "".join(map(chr, range(0x21, 0x7F))).replace("'", "''") + " "
+
+
+def _repaired(col: str) -> str:
+    return f"regexp_replace(translate({col}, '{_FULL_WIDTH}', '{_ORDINARY}'), '[ \\t\u00a0]+', ' ', 'g')"
+
+
+_AFTER_REPAIR = _CLASSIFIED_PURCHASES.replace("SELECT * FROM purchases", f"""SELECT * REPLACE (
+    {_repaired('product_category')} AS product_category, {_repaired('payment_method')} AS payment_method)
+  FROM purchases""")
+
+QUARANTINE_REPLAY_SQL = f"""WITH former AS (
+  WITH {_CLASSIFIED_PURCHASES} SELECT transaction_id, reason FROM classified_purchases WHERE reason IS NOT NULL
+), {_AFTER_REPAIR}
+SELECT transaction_id, customer_id, transaction_date, product_category, amount, quantity, payment_method,
+  is_weekend, hour_of_day, ingested_at, batch_id, former.reason AS former_reason
+FROM clean_purchases JOIN former USING (transaction_id)"""
+
+ERASE_DELETED_CUSTOMERS_SQL = f"""{_WITH_CLEAN}, {_CHANGES},
+candidates AS (
+  SELECT customer_id, updated_at AS time, 0 AS kind, CAST(-1 AS BIGINT) AS cid, 'U' AS op FROM customers
+  UNION ALL SELECT customer_id, changed_at, 1, change_id, upper(op) FROM changes
+),
+deleted AS (
+  SELECT customer_id FROM (
+    SELECT * FROM candidates
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY time DESC, kind DESC, cid DESC) = 1
+  ) WHERE op = 'D'
+)
+SELECT transaction_id, CASE WHEN customer_id NOT IN (SELECT customer_id FROM deleted) THEN customer_id END AS customer_id,
+  transaction_date, product_category, amount, quantity, payment_method, is_weekend, hour_of_day, ingested_at, batch_id
+FROM clean_purchases"""
+
 REVENUE_CONCENTRATION_SQL = f"""{_WITH_PROFILE},
 buyers AS (
   SELECT total_spent, row_number() OVER (ORDER BY total_spent DESC, customer_id) AS rn

@@ -59,6 +59,14 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> None:
+    """Store ``df`` as a new catalog table in buckets of ``key``, one file each, sorted by it.
+
+    Joins and aggregations by ``key`` of tables with equally many buckets then need no shuffle.
+    """
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(table))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -79,6 +87,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in the same run."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a new small file; fails if it exists. Used as a commit marker."""
     hpath, fs = _fs(spark, path)

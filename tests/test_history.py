@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, history
-from shoplens.plans import inputs
+from shoplens.plans import inputs, jobs
 
 
 def test_cutoff_before_every_change_gives_the_snapshot(spark, sf001):
@@ -33,6 +33,21 @@ def test_merging_the_same_changes_again_changes_nothing(spark, sf001):
     assert once.exceptAll(twice).count() == 0
 
 
+def test_changes_are_merged_into_the_stored_table(spark, sf001, scratch_dir):
+    cutoff = "2025-11-15 00:00:00"
+    whole = jobs.merge_customer_updates(spark, sf001)
+    jobs.merge_customer_updates(spark, sf001, cutoff=cutoff, output_dir=scratch_dir)
+    for _ in range(2):
+        merged = jobs.merge_customer_updates(spark, sf001, output_dir=scratch_dir)
+        assert sorted(merged.collect()) == sorted(whole.collect())
+
+    # Changes that are no longer in the feed stay merged, and are still told from snapshot rows.
+    updates = inputs.raw_customer_updates(spark, sf001)
+    later = history.merge_customer_changes(
+        history.merged_as_current(whole), updates.filter(F.col("changed_at") > F.lit(cutoff).cast("timestamp_ntz")))
+    assert sorted(later.collect()) == sorted(whole.collect())
+
+
 def test_history_intervals_do_not_overlap(spark, sf001):
     h = history.customer_history(inputs.raw_customers(spark, sf001), inputs.raw_customer_updates(spark, sf001))
     w = Window.partitionBy("customer_id").orderBy("valid_from")

@@ -61,6 +61,13 @@ CASES = {
     "segment_trend": (jobs.segment_trend, sql.SEGMENT_TREND_SQL, False),
     "segment_transitions": (jobs.segment_transitions, sql.SEGMENT_TRANSITIONS_SQL, False),
     "revenue_concentration": (jobs.revenue_concentration, sql.REVENUE_CONCENTRATION_SQL, False),
+    "customer_value_trend": (jobs.customer_value_trend, sql.CUSTOMER_VALUE_TREND_SQL, False),
+    "repurchase_survival": (jobs.repurchase_survival, sql.REPURCHASE_SURVIVAL_SQL, False),
+    "category_affinity_lift": (jobs.category_affinity_lift, sql.CATEGORY_AFFINITY_LIFT_SQL, False),
+    "suspect_amounts": (jobs.suspect_amounts, sql.SUSPECT_AMOUNTS_SQL, False),
+    "revenue_restatement": (jobs.revenue_restatement, sql.REVENUE_RESTATEMENT_SQL, False),
+    "quarantine_replay": (jobs.quarantine_replay, sql.QUARANTINE_REPLAY_SQL, False),
+    "erase_deleted_customers": (jobs.erase_deleted_customers, sql.ERASE_DELETED_CUSTOMERS_SQL, False),
     "customer_feature_vectors": (jobs.customer_feature_vectors, sql.CUSTOMER_FEATURE_VECTORS_SQL, False),
     "assign_clusters": (jobs.assign_clusters, sql.ASSIGN_CLUSTERS_SQL, False),
 }

@@ -86,7 +86,8 @@ def money_mean(c: str) -> Column:
     return F.sum(c).cast("double") / F.count(c)
 
 
-def _category_counter(category: str) -> str:
+def category_counter(category: str) -> str:
+    """Name of the column that counts a customer's purchases in a category."""
     return f"_n_{category.lower()}"
 
 
@@ -102,7 +103,7 @@ def purchase_metrics(purchases: DataFrame, by: tuple[str, ...] = ("customer_id",
     ]
     if with_categories:
         aggs += [
-            F.count_if(F.col("product_category") == c).alias(_category_counter(c))
+            F.count_if(F.col("product_category") == c).alias(category_counter(c))
             for c in PRODUCT_CATEGORIES
         ]
     out = purchases.groupBy(*by).agg(*aggs).withColumn(
@@ -112,33 +113,19 @@ def purchase_metrics(purchases: DataFrame, by: tuple[str, ...] = ("customer_id",
     return out
 
 
-def daily_totals(purchases: DataFrame) -> DataFrame:
-    """Purchases, spending and weekend purchases per customer and day."""
-    return purchases.groupBy("customer_id", "transaction_date").agg(
-        F.count(F.lit(1)).alias("n"), money_total("amount").alias("spent"),
-        F.count_if(F.col("is_weekend") == 1).alias("weekend"))
-
-
-def metrics_of_totals(totals: DataFrame) -> DataFrame:
-    """The metrics of :func:`purchase_metrics` per customer, from :func:`daily_totals`."""
-    return totals.groupBy("customer_id").agg(
-        F.sum("n").alias("total_transactions"),
-        money_total("spent").alias("total_spent"),
-        F.min("transaction_date").alias("first_purchase_date"),
-        F.max("transaction_date").alias("last_purchase_date"),
-        F.sum("weekend").alias("weekend_purchases"),
-    ).withColumn("avg_transaction_value", F.col("total_spent").cast("double") / F.col("total_transactions"))
-
-
 def customer_metrics(purchases: DataFrame) -> DataFrame:
     """Per buyer (known or not): lifetime metrics and the sorted list of purchased categories."""
-    m = purchase_metrics(purchases, with_categories=True)
+    return with_category_lists(purchase_metrics(purchases, with_categories=True))
+
+
+def with_category_lists(metrics: DataFrame) -> DataFrame:
+    """Metrics with one counter per category, as the list of purchased categories and their number."""
     ordered = sorted(PRODUCT_CATEGORIES)
     categories = F.flatten(
-        F.array(*[F.array_repeat(F.lit(c), F.col(_category_counter(c)).cast("int")) for c in ordered])
+        F.array(*[F.array_repeat(F.lit(c), F.col(category_counter(c)).cast("int")) for c in ordered])
     )
-    distinct = sum((F.col(_category_counter(c)) > 0).cast("bigint") for c in ordered)
-    return m.select(
+    distinct = sum((F.col(category_counter(c)) > 0).cast("bigint") for c in ordered)
+    return metrics.select(
         *METRIC_COLUMNS,
         categories.alias("categories_purchased"),
         distinct.alias("distinct_categories"),

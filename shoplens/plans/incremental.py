@@ -1,124 +1,66 @@
 """Incremental refresh of the stored customer profile from newly arrived purchase batches.
 
-State, under one folder:
-
-* ``transactions`` - the latest received version of every transaction, valid or not, as a
-  keyed table (see :mod:`shoplens.streaming.keyed_table`) with one epoch per run;
-* ``profile`` - the scored customer profile as a keyed table, seeded once with every clean
-  customer as a non-buyer;
-* ``marks`` - one empty file ``mark-<batch_id>`` per completed run; the highest is the last
-  purchase batch fully applied.
-
-A run reads the purchase batches above the mark, takes each touched transaction's latest
-version, finds the customers whose metrics it changes (the buyers of the new versions and of the
-versions they replace, so corrections can lower a customer's figures), recomputes only those
-customers' profile rows, writes both tables under the new epoch, and only then creates the new
-mark. The marks name the epochs that count: reads take no others, so the tables of a run that stopped
-before its mark never show, whether the run is repeated as it was or with more batches. Tables are
-compacted after the mark, from marked epochs only.
+Each run that applies new batches adds one part to the state folder (see :mod:`shoplens.sources.parts`),
+numbered by the highest batch it applied. The part holds the signed changes to purchase totals and the
+profile as it then is; both count together, so the number of the last part is the mark up to which batches
+are applied, and a run that stops before leaves no trace.
+
+A run reads the batches above the mark. Of the batches below, it shuffles only rows of transactions that
+arrive again. The customers whose totals change get a new profile row from the totals of all parts; all
+other rows are copied.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.joins import skew_split_join
-from shoplens.operators import cleaning
-from shoplens.operators.profile import customer_profile
-from shoplens.sources.sinks import create_marker, list_names, path_join
-from shoplens.streaming import keyed_table as kt
-from shoplens.streaming.purchases import TXN_COLUMNS, TXN_SCHEMA
-
-SEED_EPOCH = -1
-MARK_PREFIX = "mark-"
-
+from shoplens.operators import cleaning, totals
+from shoplens.operators.profile import profile_of_metrics
+from shoplens.sources.parts import read_parts, store_part, stored_parts
+from shoplens.sources.sinks import path_join, reliable_checkpoint
 
-def applied_epochs(spark: SparkSession, state_dir: str) -> list[int]:
-    """The epochs of all completed runs, and that of the first profile."""
-    marks = [n for n in list_names(spark, path_join(state_dir, "marks")) if n.startswith(MARK_PREFIX)]
-    return [SEED_EPOCH, *sorted(int(n[len(MARK_PREFIX):]) for n in marks)]
+#: The number of the first part, with every customer as a non-buyer.
+NOTHING_APPLIED = -1
 
 
 def applied_mark(spark: SparkSession, state_dir: str) -> int:
     """The highest purchase batch fully applied, or -1 before the first run."""
-    return applied_epochs(spark, state_dir)[-1]
+    return max(stored_parts(spark, state_dir), default=NOTHING_APPLIED)
 
 
-def _profile_schema(customers: DataFrame, as_of: str):
-    empty = customers.sparkSession.createDataFrame([], TXN_SCHEMA).select(*cleaning.CLEAN_PURCHASE_COLUMNS)
-    return customer_profile(customers.limit(0), empty, as_of).schema
-
-
-def read_profile(spark: SparkSession, state_dir: str, customers: DataFrame,
-                 as_of: str = cleaning.DEFAULT_AS_OF) -> DataFrame:
-    epochs = applied_epochs(spark, state_dir)
-    return kt.read_current(spark, path_join(state_dir, "profile"), ["customer_id"],
-                           _profile_schema(customers, as_of), max_epoch=epochs[-1], epochs=epochs)
+def read_profile(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The stored profile after the last completed run."""
+    parts = stored_parts(spark, state_dir)
+    return spark.read.parquet(path_join(parts[max(parts)], "profile"))
 
 
 def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: DataFrame,
                     state_dir: str, as_of: str = cleaning.DEFAULT_AS_OF,
-                    up_to_batch: int | None = None, compact_every: int = 5) -> int:
+                    up_to_batch: int | None = None) -> int:
     """Apply the purchase batches above the stored mark (up to ``up_to_batch``); return the mark.
 
     ``customers`` is the clean customer table. A run with no new batch changes nothing.
     """
-    epochs = applied_epochs(spark, state_dir)
-    mark = epochs[-1]
-    txn_dir = path_join(state_dir, "transactions")
-    profile_dir = path_join(state_dir, "profile")
-    if mark == -1:
-        # Every clean customer as a non-buyer; skipped once the seed epoch is committed.
-        empty = spark.createDataFrame([], TXN_SCHEMA).select(*cleaning.CLEAN_PURCHASE_COLUMNS)
-        kt.write_epoch(kt.upserts(customer_profile(customers, empty, as_of)), profile_dir, SEED_EPOCH)
-
+    if not stored_parts(spark, state_dir):
+        nobody = spark.createDataFrame([], totals.TOTALS_SCHEMA)
+        store_part({"totals": nobody, "profile": profile_of_metrics(
+            customers, totals.metrics_of_totals(nobody), as_of)}, state_dir, NOTHING_APPLIED)
+    mark = applied_mark(spark, state_dir)
     arrived = raw_purchases.filter(F.col("batch_id") > mark)
     if up_to_batch is not None:
         arrived = arrived.filter(F.col("batch_id") <= up_to_batch)
     top = arrived.agg(F.max("batch_id")).first()[0]
     if top is None:
         return mark
-    epoch = int(top)
 
-    before = kt.read_current(spark, txn_dir, ["transaction_id"], TXN_SCHEMA, max_epoch=mark,
-                             epochs=epochs)
-    incoming = cleaning.classify_purchases(arrived, as_of).select(*TXN_COLUMNS)
-    touched_before = before.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
-    merged = cleaning.latest_by(touched_before.unionByName(incoming), "transaction_id", "ingested_at")
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-    after = None
-    try:
-        valid = F.col("reason").isNull()
-        affected = (
-            touched_before.filter(valid).select("customer_id")
-            .unionByName(merged.filter(valid).select("customer_id"))
-            .distinct()
-        )
-        # The valid transactions after this run; several joins below read it, so it is kept
-        # (with its lineage) for the run instead of re-aggregating the log for each of them.
-        after = (
-            before.join(merged.select("transaction_id"), "transaction_id", "left_anti")
-            .unionByName(merged)
-            .filter(valid)
-            .select(*cleaning.CLEAN_PURCHASE_COLUMNS)
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        # ``affected`` holds distinct keys, so the inner join is the semi join; hot customers
-        # are joined by broadcast.
-        refreshed = customer_profile(
-            customers.join(affected, "customer_id", "left_semi"),
-            skew_split_join(after, affected, ["customer_id"]),
-            as_of,
-        )
-        kt.write_epoch(kt.upserts(refreshed), profile_dir, epoch)
-        kt.write_epoch(kt.upserts(merged), txn_dir, epoch)
-    finally:
-        merged.unpersist()
-        if after is not None:
-            after.unpersist()
-    create_marker(spark, path_join(state_dir, "marks", f"{MARK_PREFIX}{epoch:012d}"))
-    epochs.append(epoch)
-    kt.maybe_compact(spark, profile_dir, ["customer_id"], refreshed.schema, epoch, compact_every, epochs)
-    kt.maybe_compact(spark, txn_dir, ["transaction_id"], TXN_SCHEMA, epoch, compact_every, epochs)
-    return epoch
+    changes = reliable_checkpoint(totals.changed_totals(
+        raw_purchases.filter(F.col("batch_id") <= mark), arrived, as_of))
+    touched = changes.select("customer_id").distinct()
+    known = read_parts(spark, state_dir, "totals", totals.TOTALS_SCHEMA)
+    now = totals.summed(known.join(touched, "customer_id", "left_semi").unionByName(changes), *totals.TOTAL_KEYS)
+    refreshed = profile_of_metrics(customers.join(touched, "customer_id", "left_semi"),
+                                   totals.metrics_of_totals(now), as_of)
+    others = read_profile(spark, state_dir).join(touched, "customer_id", "left_anti")
+    store_part({"totals": changes, "profile": others.unionByName(refreshed)}, state_dir, int(top))
+    return int(top)

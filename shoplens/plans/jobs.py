@@ -28,6 +28,7 @@ from shoplens.operators import (
     quality,
     reports,
     survival,
+    totals,
     trends,
 )
 from shoplens.operators import profile as profile_ops
@@ -129,10 +130,11 @@ def bucketed_profile(spark: SparkSession, source_dir: str, as_of: str = AS_OF, b
     """
     tables = tables or f"profile_{uuid.uuid4().hex[:12]}"
     buckets = buckets or _fit_partitions(spark)
-    totals = profile_ops.daily_totals(inputs.clean_purchases(spark, source_dir, as_of))
-    for name, df in (("customers", inputs.clean_customers(spark, source_dir, as_of)), ("daily_totals", totals)):
+    stored = {"customers": inputs.clean_customers(spark, source_dir, as_of),
+              "daily_totals": totals.purchase_totals(inputs.clean_purchases(spark, source_dir, as_of))}
+    for name, df in stored.items():
         write_bucketed(df, f"{tables}_{name}", "customer_id", buckets)
-    metrics = profile_ops.metrics_of_totals(spark.table(f"{tables}_daily_totals"))
+    metrics = totals.metrics_of_totals(spark.table(f"{tables}_daily_totals"))
     return profile_ops.profile_of_metrics(spark.table(f"{tables}_customers"), metrics, as_of)
 
 
@@ -751,7 +753,7 @@ def incremental_profile_refresh(spark: SparkSession, source_dir: str, as_of: str
             incremental.refresh_profile(spark, customers, raw, state, as_of, up_to_batch=cutoff)
     finally:
         customers.unpersist()
-    return incremental.read_profile(spark, state, inputs.clean_customers(spark, source_dir, as_of), as_of)
+    return incremental.read_profile(spark, state)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -1,123 +1,31 @@
 """The customer change feed as a stream, merged into the current customer table.
 
-The table starts from the snapshot (written once as the table's first epoch) and each
-micro-batch merges its changes: per customer, the candidate with the greatest
-(time, change over snapshot, change_id) wins, as in
-:func:`shoplens.operators.history.merge_customer_changes`. The table keeps each customer's
-winning version including deletes, with its order key, so a change that arrives late but is older
-than the version held does not overwrite it, and a re-sent change is a no-op. The current
-customer table is that table without deleted customers.
+Every micro-batch stores the changes received, exactly once. The current table is the snapshot merged with
+all of them, as in :func:`shoplens.operators.history.merge_customer_changes`: the latest version of a
+customer wins by its own time, so a change that arrives late or again does no harm.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.operators import cleaning, history
+from shoplens.sources.parts import read_parts, store_part
 from shoplens.sources.raw import CUSTOMER_UPDATES_SCHEMA
 from shoplens.sources.sinks import path_join
-from shoplens.streaming import keyed_table as kt
-
-VALUES = list(cleaning.CUSTOMER_VALUE_COLUMNS)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("time", T.TimestampNTZType()),
-        T.StructField("kind", T.IntegerType()),
-        T.StructField("change_id", T.LongType()),
-        T.StructField("op", T.StringType()),
-    ]
-    + [CUSTOMER_UPDATES_SCHEMA[c] for c in VALUES]
-)
-STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
-SEED_EPOCH = -1
-
-
-def _winners(candidates: DataFrame) -> DataFrame:
-    key = F.struct("time", "kind", F.coalesce(F.col("change_id"), F.lit(-1).cast("bigint")))
-    return candidates.groupBy("customer_id").agg(
-        F.max(F.struct(key.alias("k"), *[c for c in STATE_COLUMNS if c != "customer_id"])).alias("w")
-    ).select("customer_id", *[F.col(f"w.{c}").alias(c) for c in STATE_COLUMNS if c != "customer_id"])
-
-
-def seed_from_snapshot(raw_customers: DataFrame, table_dir: str) -> None:
-    """Write the snapshot's latest row per customer as the table's first epoch (skipped, without
-    reading the snapshot, once that epoch is committed)."""
-    latest = cleaning.latest_by(
-        raw_customers.select(*cleaning.CLEAN_CUSTOMER_COLUMNS), "customer_id", "updated_at"
-    )
-    seed = latest.select(
-        "customer_id",
-        F.col("updated_at").alias("time"),
-        F.lit(history.SNAPSHOT).alias("kind"),
-        F.lit(None).cast("bigint").alias("change_id"),
-        F.lit("U").alias("op"),
-        *VALUES,
-    )
-    kt.write_epoch(kt.upserts(seed), table_dir, SEED_EPOCH)
-
-
-def read_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    return kt.read_current(spark, table_dir, ["customer_id"], STATE_SCHEMA)
-
-
-def current_customers(spark: SparkSession, table_dir: str,
-                      as_of: str = cleaning.DEFAULT_AS_OF) -> DataFrame:
-    state = read_state(spark, table_dir).filter(F.col("op") != "D")
-    out = state.select(
-        "customer_id",
-        *VALUES,
-        F.when(F.col("kind") == history.CHANGE, "change").otherwise("snapshot").alias("source"),
-        F.col("time").alias("version_time"),
-    )
-    return cleaning.normalize_customer_values(out, as_of).select(*history.MERGED_COLUMNS)
-
-
-def _merge_batch(table_dir: str):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = batch.select(
-            "customer_id",
-            F.col("changed_at").alias("time"),
-            F.lit(history.CHANGE).alias("kind"),
-            "change_id",
-            F.upper("op").alias("op"),
-            *VALUES,
-        )
-        incoming = _winners(changes).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            held = kt.read_current(spark, table_dir, ["customer_id"], STATE_SCHEMA, max_epoch=epoch_id - 1).join(
-                incoming.select("customer_id"), "customer_id", "left_semi"
-            )
-            merged = _winners(held.unionByName(incoming))
-            kt.write_epoch(kt.upserts(merged), table_dir, epoch_id)
-            kt.maybe_compact(spark, table_dir, ["customer_id"], STATE_SCHEMA, epoch_id)
-        finally:
-            incoming.unpersist()
-
-    return handle
+from shoplens.streaming.purchases import run_to_end
 
 
 def stream_membership_state(spark: SparkSession, raw_customers: DataFrame, feed_dir: str,
                             work_dir: str, as_of: str = cleaning.DEFAULT_AS_OF,
                             files_per_trigger: int = 1) -> DataFrame:
     """Apply every change file now in ``feed_dir``; return the current customer table."""
-    table = path_join(work_dir, "customer_state")
-    seed_from_snapshot(raw_customers, table)
+    store = path_join(work_dir, "received")
     feed = (
         spark.readStream.schema(CUSTOMER_UPDATES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(feed_dir)
     )
-    query = (
-        feed.writeStream.option("checkpointLocation", path_join(work_dir, "checkpoint"))
-        .foreachBatch(_merge_batch(table))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return current_customers(spark, table, as_of)
+    run_to_end(feed, work_dir, lambda batch, number: store_part({"changes": batch}, store, number))
+    changes = read_parts(spark, store, "changes", CUSTOMER_UPDATES_SCHEMA)
+    return history.merge_customer_changes(cleaning.load_customers(raw_customers, as_of), changes, as_of=as_of)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import incremental, inputs, jobs
+from shoplens.sources import parts
 
 
 def _same(a, b):
@@ -25,26 +26,26 @@ def test_no_new_batch_changes_nothing_and_stop_is_repeatable(spark, sf001, scrat
     raw = inputs.raw_purchases(spark, sf001)
     hi = raw.agg(F.max("batch_id")).first()[0]
     first = incremental.refresh_profile(spark, customers, raw, scratch_dir, up_to_batch=hi // 2)
-    before = incremental.read_profile(spark, scratch_dir, customers).collect()
+    before = incremental.read_profile(spark, scratch_dir).collect()
     assert incremental.refresh_profile(spark, customers, raw, scratch_dir, up_to_batch=hi // 2) == first
-    assert sorted(incremental.read_profile(spark, scratch_dir, customers).collect()) == sorted(before)
+    assert sorted(incremental.read_profile(spark, scratch_dir).collect()) == sorted(before)
     # A run that wrote its tables but stopped before advancing the mark is repeated safely.
-    real_marker = incremental.create_marker
+    real_marker = parts.create_marker
 
     def crash(*args, **kwargs):
         raise RuntimeError("stopped before the mark")
 
-    incremental.create_marker = crash
+    parts.create_marker = crash
     try:
         try:
             incremental.refresh_profile(spark, customers, raw, scratch_dir)
         except RuntimeError:
             pass
     finally:
-        incremental.create_marker = real_marker
+        parts.create_marker = real_marker
     assert incremental.applied_mark(spark, scratch_dir) == first
     incremental.refresh_profile(spark, customers, raw, scratch_dir)
-    _same(incremental.read_profile(spark, scratch_dir, customers), inputs.profile(spark, sf001))
+    _same(incremental.read_profile(spark, scratch_dir), inputs.profile(spark, sf001))
 
 
 def test_given_up_run_leaves_no_trace_in_later_batches(spark, sf001, tmp_path, monkeypatch):
@@ -61,19 +62,20 @@ def test_given_up_run_leaves_no_trace_in_later_batches(spark, sf001, tmp_path, m
         raise RuntimeError("stopped before the mark")
 
     state, fresh = str(tmp_path / "state"), str(tmp_path / "fresh")
+    incremental.refresh_profile(spark, customers, early.limit(0), state)
     with monkeypatch.context() as patched:
-        patched.setattr(incremental, "create_marker", stop)
+        patched.setattr(parts, "create_marker", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             incremental.refresh_profile(spark, customers, early, state)
     both = early.unionByName(withdrawn)
-    incremental.refresh_profile(spark, customers, both, state, compact_every=1)
+    incremental.refresh_profile(spark, customers, both, state)
     incremental.refresh_profile(spark, customers, both, fresh)
-    _same(incremental.read_profile(spark, state, customers),
-          incremental.read_profile(spark, fresh, customers))
+    _same(incremental.read_profile(spark, state),
+          incremental.read_profile(spark, fresh))
 
 
 def test_profile_without_purchases_has_every_customer(spark, sf001, tmp_path):
     customers = inputs.clean_customers(spark, sf001)
     nothing = inputs.raw_purchases(spark, sf001).limit(0)
     incremental.refresh_profile(spark, customers, nothing, str(tmp_path))
-    assert incremental.read_profile(spark, str(tmp_path), customers).count() == customers.count()
+    assert incremental.read_profile(spark, str(tmp_path)).count() == customers.count()

@@ -6,10 +6,10 @@ parts of a longer phrase have been seen often enough, in whatever shards were sc
 phrase is activated: it is counted from the next scan on, until each shard has been scanned for it
 once. So lengths are counted side by side, and no frequent phrase is missed.
 
-While phrases are counted, they are known by a hash. When each was found frequent is kept in a table of
-``SLOTS`` entries, whatever the size of the corpus. Phrases that share an entry can only activate a
-longer one for nothing, never keep it out. At last, the phrases found are counted by their words, so
-that all results are exact.
+While phrases are counted, they are known by a hash of 40 bits. When each was found frequent is kept in a
+table of ``SLOTS`` entries, whatever the size of the corpus. Phrases that share a hash or an entry can only
+activate a longer one for nothing, never keep it out. At last, the phrases found are counted by their
+words, so that all results are exact.
 
 A phrase is the more fixed the more often its words come together, compared with its parts.
 """
@@ -36,7 +36,7 @@ SHARDS = 2
 #: Entries of the table of frequent phrases, one byte each.
 SLOTS, NEVER = 1 << 24, 255
 #: Characters of text whose words are held at a time.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 2_000_000
 #: A phrase is left out if a longer one holds it in at least this share of its occurrences, in percent.
 HELD_PERCENT = 50
 #: Language of texts without one.
@@ -48,8 +48,12 @@ _IS_SIGN, _IS_WORD = (np.isin(np.arange(256), np.frombuffer(x, np.uint8), invert
                       for x, inverse in ((SIGNS, False), (SPACES + SIGNS, True)))
 
 
+#: Bits of a phrase's full hash that are dropped: short keys make for a small shuffle.
+_DROPPED = np.uint64(24)
+
+
 def _slots(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(8) & np.uint64(SLOTS - 1)).astype(np.int64)
+    return (grams >> _DROPPED & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
 class _Words:
@@ -131,7 +135,7 @@ def _count_active(found_in, scan: int, shards: int, longest: int):
         for words in _slices_of(batches):
             for n, whole, grams, since in words.phrases(longest, found_in.value):
                 active = whole & (since <= scan) & (scan < since + shards)
-                key = (grams[active] >> np.uint64(8) << np.uint64(8)) | (since[active] << 3 | n).astype(np.uint64)
+                key = (grams[active] >> _DROPPED << np.uint64(8)) | (since[active] << 3 | n).astype(np.uint64)
                 key, times = np.unique(key, return_counts=True)
                 yield pd.DataFrame({"key": key.view(np.int64), "n": times})
     return count

@@ -101,7 +101,18 @@ def shard_rows(rows: DataFrame, axes: dict[str, Column], identity: Column, shard
             .drop("__cell", "__order", "__first", "__total", "__position"))
 
 
+def in_curve_order(sharded: DataFrame, files: int | None = None) -> DataFrame:
+    """The rows dealt to tasks along the curve and sorted, so that each file written holds one stretch.
+
+    Readers that filter by an axis then skip the files, and the parts of files, of other stretches. Shards
+    of any size are cut into as many stretches as tasks: ``files``, or as many as adaptive execution finds
+    right for the size of the rows.
+    """
+    order = ("shard", "slot")
+    ranged = sharded.repartitionByRange(files, *order) if files else sharded.repartitionByRange(*order)
+    return ranged.sortWithinPartitions("shard", "slot")
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder of Parquet files per shard, rows in slot order."""
-    (sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    """Write one folder per shard, with files in slot order."""
+    in_curve_order(sharded).write.partitionBy("shard").parquet(path)

@@ -10,8 +10,9 @@ A text's evidence is the difference of both log-likelihoods divided by its numbe
 whole text and for its most toxic passages. A logistic curve, fitted on labelled texts that were
 kept out of the counts, turns it into a probability.
 
-Counts are gathered over all labelled texts by Spark. What is broadcast is bounded: every count is
-kept in a table of ``SLOTS`` hashed entries, whatever the size of the corpus.
+Counts are gathered over all labelled texts by Spark, and every expression keeps its own. There are far
+fewer expressions than words: five times the texts hold about twice as many. They are broadcast with
+the model, some fifty bytes each.
 """
 
 from __future__ import annotations
@@ -31,8 +32,6 @@ WORDS = re.compile(r"\w+").findall
 
 #: Letters before a letter that its probability depends on.
 HISTORY = 6
-#: Entries of each hashed count table: nine tables of four bytes per entry are broadcast.
-SLOTS = 1 << 19
 #: Words whose letters are looked up at a time, and characters of text whose words are: temporary arrays
 #: follow these numbers, whatever a text holds.
 PIECE_WORDS, SLICE_CHARS = 20_000, 1_000_000
@@ -44,6 +43,9 @@ PASSAGES = (1, 12)
 #: One in so many labelled texts is kept out of the counts to fit the logistic curve.
 CALIBRATION = 4
 
+#: The hash that stands for the empty history.
+EMPTY = np.ones(1, np.uint64)
+
 #: Count tables: for each class, how often an expression occurs, how often its history does, and
 #: how much of that the discount leaves to the lower order; then the same for the shared backoff
 #: counts, which count distinct left contexts instead of occurrences.
@@ -51,10 +53,42 @@ TABLES = ("toxic", "toxic_after", "toxic_left", "ordinary", "ordinary_after", "o
           "shared", "shared_after", "shared_left")
 
 
+class Expressions:
+    """Finds the row of an expression in the count tables by its 64-bit hash; row 0 stands for none.
+
+    Rows are kept in a table with twice as many places. An expression whose place is taken has the next
+    one, and its whole hash is compared, so that no two expressions share a row.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.concatenate([np.zeros(1, np.uint64), keys])
+        self.places = np.zeros(1 << (2 * len(keys) + 1).bit_length(), np.int32)
+        row, at = np.arange(1, len(keys) + 1, dtype=np.int32), self._first(keys)
+        while len(row):
+            free = self.places[at] == 0
+            self.places[at[free]] = row[free]
+            left = self.places[at] != row
+            row, at = row[left], at[left] + 1 & len(self.places) - 1
+
+    def _first(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(20) & np.uint64(len(self.places) - 1)).astype(np.int64)
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        at = self._first(keys)
+        row = self.places[at]
+        wrong = np.flatnonzero((row > 0) & (self.keys[row] != keys))
+        while len(wrong):
+            at[wrong] = at[wrong] + 1 & len(self.places) - 1
+            row[wrong] = self.places[at[wrong]]
+            wrong = wrong[(row[wrong] > 0) & (self.keys[row[wrong]] != keys[wrong])]
+        return row
+
+
 @dataclass
 class ToxicityModel:
-    """Count tables by name, and the logistic curve's weights."""
+    """Count tables by name with a row per expression, and the logistic curve's weights."""
 
+    expressions: Expressions
     tables: dict[str, np.ndarray]
     weights: tuple[float, ...] = (0.0,) * (len(PASSAGES) + 3)
 
@@ -64,10 +98,9 @@ class ToxicityModel:
                                for i in range(0, len(words), PIECE_WORDS)])
 
     def _evidence(self, words: list[str]) -> np.ndarray:
-        t, mask = self.tables, np.uint64(SLOTS - 1)
         codes, word, place = letters([w.lower() for w in words])
-        grams = [(h & mask).astype(np.int64) for h in gram_hashes(codes, HISTORY + 1)]
-        start = np.zeros(len(codes), np.int64)  # the slot of the empty history
+        grams = [self.expressions.rows(h) for h in gram_hashes(codes, HISTORY + 1)]
+        start = np.broadcast_to(self.expressions.rows(EMPTY), len(codes))
         shared = np.full(len(codes), 1e-4)
         difference = np.zeros(len(codes))
         for n in range(HISTORY + 1):
@@ -129,12 +162,11 @@ def _count_words(batches):
 
 
 def _expressions(batches):
-    """Letter sequences of each word with the table entries of the sequence's history, of the
-    sequence without its first letter, and of that one's history."""
+    """Letter sequences of each word with their history, the sequence without its first letter, and
+    that one's history, all by hash."""
     for batch in batches:
         codes, word, place = letters(batch["word"].tolist())
-        grams = [h.astype(np.int64) for h in gram_hashes(codes, HISTORY + 1)]
-        slots = [(g & SLOTS - 1).astype(np.int32) for g in grams]
+        grams = [h.view(np.int64) for h in gram_hashes(codes, HISTORY + 1)]
         toxic, ordinary = batch["toxic"].to_numpy(), batch["ordinary"].to_numpy()
         for n in range(1, HISTORY + 1):
             at = np.flatnonzero(place >= n)
@@ -142,47 +174,42 @@ def _expressions(batches):
             top = (place[at] == n) | (n == HISTORY)
             one = at[first]
             yield pd.DataFrame({
-                "gram": gram, "history": slots[n - 1][one - 1], "shorter": slots[n - 1][one],
-                "shorter_history": slots[n - 2][one - 1] if n > 1 else np.int32(0),
+                "gram": gram, "history": grams[n - 1][one - 1], "shorter": grams[n - 1][one],
+                "shorter_history": grams[n - 2][one - 1] if n > 1 else EMPTY.view(np.int64)[0],
                 "toxic": np.bincount(which, toxic[word[at]] * top).astype(np.int64),
                 "ordinary": np.bincount(which, ordinary[word[at]] * top).astype(np.int64)})
 
 
-def _count_tables(labelled: DataFrame) -> dict[str, np.ndarray]:
+def _count_tables(labelled: DataFrame) -> tuple[Expressions, dict[str, np.ndarray]]:
     """The count tables over all labelled texts (columns ``text``, ``toxic``)."""
     words = (labelled.mapInPandas(_count_words, "word string, toxic long, ordinary long")
              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    entries_of = ("history", "shorter", "shorter_history")
+    parts_of = ("history", "shorter", "shorter_history")
     grams = settled(
-        words.mapInPandas(_expressions, "gram long, history int, shorter int, shorter_history int, "
+        words.mapInPandas(_expressions, "gram long, history long, shorter long, shorter_history long, "
                           "toxic long, ordinary long")
-        .groupBy("gram").agg(*(F.first(c).alias(c) for c in entries_of),
+        .groupBy("gram").agg(*(F.first(c).alias(c) for c in parts_of),
                              F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
         "expressions")
 
-    def entry(table: str, key: str, value: F.Column) -> F.Column:
-        return F.struct(F.lit(TABLES.index(table)).alias("t"),
-                        F.col(key).bitwiseAND(SLOTS - 1).cast("int").alias("slot"),
-                        value.cast("double").alias("n"))
+    def row(key: str, **values: F.Column) -> F.Column:
+        return F.struct(F.col(key).alias("key"), *(values.get(t, F.lit(0)).cast("float").alias(t) for t in TABLES))
 
-    entries = []
-    for c in ("toxic", "ordinary"):
-        entries += [entry(c, "gram", F.col(c)), entry(f"{c}_after", "history", F.col(c)),
-                    entry(f"{c}_left", "history", F.least(F.col(c), F.lit(CLASS_DISCOUNT)))]
+    toxic, ordinary, n = F.col("toxic"), F.col("ordinary"), F.col("n")
+    own = F.array(row("gram", toxic=toxic, ordinary=ordinary), row(
+        "history", toxic_after=toxic, toxic_left=F.least(toxic, F.lit(CLASS_DISCOUNT)),
+        ordinary_after=ordinary, ordinary_left=F.least(ordinary, F.lit(CLASS_DISCOUNT))))
     backoff = grams.groupBy("shorter", "shorter_history").agg(F.count("*").alias("n"))
-    backoff_entries = [entry("shared", "shorter", F.col("n")),
-                       entry("shared_after", "shorter_history", F.col("n")),
-                       entry("shared_left", "shorter_history", F.lit(SHARED_DISCOUNT))]
-    sums = (grams.select(F.explode(F.array(*entries)).alias("e"))
-            .unionByName(backoff.select(F.explode(F.array(*backoff_entries)).alias("e")))
-            .select("e.*").where("n > 0").groupBy("t", "slot").agg(F.sum("n").alias("n")))
-    found = sums.toArrow()  # at most len(TABLES) * SLOTS rows of three numbers
-    of_table, slot, n = (found[c].to_numpy() for c in ("t", "slot", "n"))
-    tables = {name: np.zeros(SLOTS, np.float32) for name in TABLES}
-    for i, name in enumerate(TABLES):
-        own = of_table == i
-        tables[name][slot[own]] = n[own]
-    return tables
+    shared = F.array(row("shorter", shared=n), row(
+        "shorter_history", shared_after=n, shared_left=F.lit(SHARED_DISCOUNT)))
+    sums = (grams.select(F.explode(own).alias("e")).unionByName(backoff.select(F.explode(shared).alias("e")))
+            .select("e.*").groupBy("key").agg(*(F.sum(t).cast("float").alias(t) for t in TABLES)))
+    # Without its discount, a rare expression that no other depends on counts nothing.
+    counts = (F.greatest("toxic", "ordinary") > CLASS_DISCOUNT) | (
+        F.col("toxic_after") + F.col("ordinary_after") + F.col("shared") + F.col("shared_after") > 0)
+    found = sums.where(counts).toArrow()
+    keys = found["key"].to_numpy().view(np.uint64)
+    return Expressions(keys), {t: np.concatenate([np.zeros(1, np.float32), found[t].to_numpy()]) for t in TABLES}
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01, steps: int = 50) -> np.ndarray:
@@ -204,7 +231,7 @@ def fit_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame,
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); a document with several labels is toxic if
     any says so; null labels and texts teach nothing. Counts cover all labelled texts but one in
-    ``CALIBRATION``, of which at most ``calibration_rows`` fit the logistic curve. With no toxic
+    ``CALIBRATION``, of which about ``calibration_rows`` at most fit the logistic curve. With no toxic
     or no ordinary text to learn from, every text scores near the share of toxic labels.
     """
     marks = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -212,7 +239,7 @@ def fit_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame,
     known = (join_bounded(documents.select("doc_id", "text").where(F.col("text").isNotNull()),
                           marks, "doc_id")
              .withColumn("apart", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION)) == 0))
-    model = ToxicityModel(_count_tables(known.where(~F.col("apart")).select("text", "toxic")))
+    model = ToxicityModel(*_count_tables(known.where(~F.col("apart")).select("text", "toxic")))
     shared = spark.sparkContext.broadcast(model)
 
     def measure(batches):
@@ -220,9 +247,11 @@ def fit_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame,
             yield pd.DataFrame({"x": list(shared.value.features(batch["text"].tolist())),
                                 "toxic": batch["toxic"].astype(float)})
 
-    rows = (known.where("apart").select("text", "toxic")
-            .mapInPandas(measure, "x array<double>, toxic double")
-            .limit(calibration_rows).toPandas())
+    # Texts are chosen by hash, which spreads them over the whole table.
+    apart = known.where("apart")
+    share = min(1.0, calibration_rows / max(1, apart.count()))
+    chosen = apart.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = chosen.select("text", "toxic").mapInPandas(measure, "x array<double>, toxic double").toPandas()
     if len(rows):
         x = np.c_[np.ones(len(rows)), np.stack(rows["x"])]
         model.weights = tuple(map(float, fit_logistic(x, rows["toxic"].to_numpy())))

@@ -297,6 +297,11 @@ def test_shards_are_even_and_prunable(spark, scratch_dir):
     assert rows.groupby("shard")["source"].nunique().mean() < 4
     sharding.write_shards(sharded, f"{scratch_dir}/shards")
     assert spark.read.parquet(f"{scratch_dir}/shards").count() == 12_003
+    sharding.in_curve_order(sharded, 32).write.parquet(f"{scratch_dir}/files")
+    by_file = (spark.read.parquet(f"{scratch_dir}/files").groupBy(F.input_file_name())
+               .agg(F.min("source").alias("first"), F.max("source").alias("last"), F.min("shard"), F.max("shard"))).collect()
+    wanted = [r for r in by_file if r["first"] <= "s4" <= r["last"]]
+    assert len(by_file) == 32 and len(wanted) <= len(by_file) / 2
 
 
 def test_nearest_neighbours_with_ties_and_bad_vectors(spark):

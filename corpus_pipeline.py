@@ -63,12 +63,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard and the place in it, so that readers can skip shards by source, language or
-    length."""
+    """Add the shard and the place in it, in the order in which the files are written, so that readers can
+    skip most of them by source, language or length."""
     size = F.floor(4 * F.log2(F.coalesce(F.octet_length("text"), F.lit(0)) + 16))
-    return sharding.shard_rows(
+    return sharding.in_curve_order(sharding.shard_rows(
         docs, {"by_source": F.col("source"), "by_lang": F.col("lang"), "by_size": size},
-        F.xxhash64("doc_id", F.crc32("text")), SHARDS)
+        F.xxhash64("doc_id", F.crc32("text")), SHARDS))
 
 
 STAGES = [("toxicity", drop_toxic), ("near duplicates", drop_near_duplicates),

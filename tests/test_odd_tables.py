@@ -26,6 +26,8 @@ ODD_CASES = [
     "merge_customer_updates", "revenue_by_membership_at_purchase", "category_cross_purchase",
     "purchase_gaps", "segment_trend", "revenue_concentration", "orphan_purchases",
     "location_segment_mix", "membership_value", "favorite_category",
+    "category_affinity_lift", "customer_value_trend", "erase_deleted_customers", "quarantine_replay",
+    "repurchase_survival", "revenue_restatement", "suspect_amounts",
 ]
 
 

@@ -176,3 +176,25 @@ def collapse_runs(documents: DataFrame, text: str | Column = "text", into: str =
     """
     found = F.pandas_udf(_collapse, "runs array<struct<start long, length long, period long>>, text string")
     return documents.withColumn(into, found(F.col(text) if isinstance(text, str) else text))
+
+
+def run_digests(documents: DataFrame, identity: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: its number of runs, the longest one, and digests to compare results by.
+
+    Of equally long runs the first counts. ``exponent_milli`` is how often it repeats, in thousandths.
+    ``runs_sha256`` covers a line of start, length and period per run, ``collapsed_sha256`` the text
+    without what :func:`collapse_runs` leaves out. Documents without runs have nulls for the longest.
+    """
+    found = collapse_runs(documents.select(F.col(identity), F.col(text).alias("__text")), "__text", "__found")
+    runs = F.col("__found.runs")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.array_join(F.transform(runs, lambda r: F.format_string(
+        "%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    length, period = F.col("longest.length"), -F.col("longest.shorter")
+    return found.select(
+        identity, F.size(runs).cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("__found.text", 256).alias("collapsed_sha256")).select(
+        identity, "n_runs", (-F.col("longest.before")).alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -67,3 +68,18 @@ def test_whole_texts_are_collapsed(spark):
         assert [tuple(r) for r in row["repetition"]["runs"]] == plain_runs(words)
         assert row["repetition"]["text"] == plain_text(words)
     assert periodic_runs.collapse_runs(docs.limit(0)).count() == 0
+
+
+def test_digests_describe_runs_and_texts(spark):
+    rng = random.Random(8)
+    texts = [" ".join(made_up(rng)) for _ in range(30)] + [None, "", "a b"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in periodic_runs.run_digests(rows).collect():
+        words = (texts[row["doc_id"]] or "").split()
+        runs = plain_runs(words)
+        longest = min(runs, key=lambda r: (-r[1], r[0], r[2]), default=(None, None, None))
+        assert (row["n_runs"], row["start"], row["length"], row["period"]) == (len(runs), *longest)
+        assert row["exponent_milli"] == (1000 * longest[1] // longest[2] if runs else None)
+        lines = "".join(f"{a},{n},{q}\n" for a, n, q in runs)
+        assert row["runs_sha256"] == hashlib.sha256(lines.encode()).hexdigest()
+        assert row["collapsed_sha256"] == hashlib.sha256(plain_text(words).encode()).hexdigest()

@@ -50,6 +50,7 @@ class PartWriter:
 
     def __init__(self):
         self.text: list[str] = []
+        self.plain: list[str] = []  # texts in a row: together they may hold a control string
         self.attachments: list[dict] = []
 
     def visit(self, part: dict) -> None:
@@ -58,7 +59,12 @@ class PartWriter:
         visitor(part)
 
     def visit_text(self, part: dict) -> None:
-        self.text.append(escape(part["text"] or ""))
+        self.plain.append(part["text"] or "")
+
+    def write(self, control: str = "") -> None:
+        """Write the texts visited last, escaped, and then a control string as it is."""
+        self.text += escape("".join(self.plain)), control
+        self.plain.clear()
 
     def visit_image(self, part: dict) -> None:
         width, height = (*self._size(part), 0, 0)[:2]
@@ -77,7 +83,7 @@ class PartWriter:
 
     def _attach(self, kind: str, part: dict, tokens: int) -> None:
         name = f"<{kind}:{len(self.attachments) + 1}>"
-        self.text.append(name)
+        self.write(name)
         self.attachments.append({"placeholder": name, "type": kind, "reference": part["reference"],
                                  "tokens": max(1, tokens)})
 
@@ -89,6 +95,7 @@ def format_turn(role: str | None, parts) -> tuple:
         if part is not None:
             writer.visit(part)
     head = f"{BEGIN}{escape(role or '').replace(':', chr(92) + ':')}: "
+    writer.write()
     text = "".join(writer.text)
     return (f"{head}{text}{END}", role == TARGET_ROLE, len(head), len(head) + len(text),
             writer.attachments, sum(a["tokens"] for a in writer.attachments))

@@ -400,3 +400,12 @@ def test_odd_rows_pass_every_operator(spark, odd_texts):
                                    F.xxhash64("doc_id"), 4).count() == n
         items = docs.select(F.lit(1).alias("item_id"), "text")
         assert decontamination.find_leaks(docs, items).count() == (4 if n else 0)
+
+
+def test_control_strings_over_several_parts_are_escaped():
+    # Made-up turn whose texts form a placeholder and a turn mark only together.
+    parts = [{"type": kind, "text": text, "reference": None, "size": None} for kind, text in (
+        ("text", "<"), ("text", "image:1> #"), ("text", "##"), ("image", None), ("text", "\\"), ("text", "</turn>"))]
+    segment, _, start, end, attachments, _ = chat.format_turn("user", parts)
+    assert segment[start:end] == "\\<image:1> \\###<image:1>\\\\\\</turn>"
+    assert chat.read_turn(segment) == ("user", "<image:1> ###<image:1>\\</turn>") and len(attachments) == 1

@@ -13,9 +13,10 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.joins import skew_split_join
+from shoplens.functions.joins import key_counts, skew_split_join
 from shoplens.functions.normalize import PRODUCT_CATEGORIES
 from shoplens.operators.cohorts import month_index
+from shoplens.sources.sinks import stored_table
 
 
 def favorite_category(profile: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -131,20 +132,19 @@ def category_cross_purchase(purchases: DataFrame) -> DataFrame:
 def reactivation_events(purchases: DataFrame, gap_days: int = 90) -> DataFrame:
     """Purchases whose customer's previous purchase day lies more than ``gap_days`` earlier.
 
-    Previous purchase days are found on the distinct (customer, day) rows; the purchases of the
+    Previous purchase days are found on one row per (customer, day); the purchases of the
     qualifying days are then joined back on (customer, day), with (customer, day) keys that hold
-    a large share of all purchases joined by broadcast.
+    a large share of all purchases joined by broadcast. Purchases and days are both read several
+    times. They are stored, so that the feed is cleaned once and days are counted once.
     """
-    days = purchases.select("customer_id", "transaction_date").distinct()
+    keys = ["customer_id", "transaction_date"]
+    purchases = stored_table(purchases.select("transaction_id", *keys), "reactivation_purchases")
     w = Window.partitionBy("customer_id").orderBy("transaction_date")
-    prev = days.withColumn("previous_purchase_date", F.lag("transaction_date").over(w)).withColumn(
+    days = stored_table(key_counts(purchases, keys).withColumn(
+        "previous_purchase_date", F.lag("transaction_date").over(w)), "reactivation_days")
+    qualifying = days.drop("_rows").withColumn(
         "gap_days_observed", F.datediff("transaction_date", "previous_purchase_date")
-    )
-    qualifying = prev.filter(F.col("gap_days_observed") > gap_days)
-    return skew_split_join(
-        purchases.select("transaction_id", "customer_id", "transaction_date"),
-        qualifying,
-        ["customer_id", "transaction_date"],
-    ).select(
+    ).filter(F.col("gap_days_observed") > gap_days)
+    return skew_split_join(purchases, qualifying, keys, counts=days.select(*keys, "_rows")).select(
         "transaction_id", "customer_id", "transaction_date", "previous_purchase_date", "gap_days_observed"
     )

@@ -20,7 +20,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -223,14 +225,32 @@ def fit_kmeans(prepared: DataFrame, k: int = 5, seed: int = 42, max_iter: int =
 
     With fewer distinct vectors than ``k`` there is nothing to fit: each is a centre.
     """
-    distinct = [row[0].toArray() for row in prepared.select("features").distinct().limit(k).collect()]
-    if len(distinct) < k:
-        return ExactCentres(sorted(distinct, key=list))
+    features = prepared.select("features")
+    # The first rows nearly always hold enough distinct vectors; only if not are all compared.
+    if features.limit(100 * k).distinct().count() < k:
+        distinct = [row[0].toArray() for row in features.distinct().limit(k).collect()]
+        if len(distinct) < k:
+            return ExactCentres(sorted(distinct, key=list))
     return KMeans(
         k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"
     ).fit(prepared)
 
 
+def fit_silhouette(prepared: DataFrame, model) -> float | None:
+    """Mean silhouette of the vectors that ``model`` was fitted on; None below two clusters.
+
+    The same measure as :func:`silhouette`, from the model's own predictions. The two agree but for rounding.
+    """
+    if isinstance(model, ExactCentres):
+        vectors = prepared.select(*(
+            vector_to_array("features")[i].alias(c) for i, c in enumerate(SCALED)))
+        labels = nearest_centroid([[float(v) for v in c] for c in model.clusterCenters()])
+        return silhouette(vectors.withColumn("cluster", labels)).first()[0]
+    if sum(size > 0 for size in model.summary.clusterSizes) < 2:
+        return None
+    return ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(model.transform(prepared))
+
+
 def centroid_table(model, spark) -> DataFrame:
     """The fitted centroids as a table: cluster index and the ten scaled coordinates."""
     rows = [(i, *[float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]

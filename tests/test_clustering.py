@@ -141,3 +141,14 @@ def test_reports_per_cluster_equal_hand_computed_values(spark):
         "cast(ascii(customer_id) - 96 as bigint) total_transactions", "10 * (ascii(customer_id) - 96) recency_days")
     found = {r["cluster"]: tuple(r)[1:] for r in clustering.cluster_profile(segments, profile).collect()}
     assert found == {0: (3, 41.5, 5000.01 / 3, 2.0, 20.0), 1: (2, 44.0, 3500.25, 5.0, 50.0)}
+
+
+def test_silhouette_of_a_fit_equals_that_of_its_centres(spark, sf001):
+    vectors = jobs.customer_feature_vectors(spark, sf001)
+    prepared = clustering.prepare_for_fit(vectors, 4)
+    two = clustering.prepare_for_fit(vectors.orderBy("customer_id").limit(2), 1)
+    for rows, data, k in ((vectors, prepared, 4), (vectors.orderBy("customer_id").limit(2), two, 3)):
+        model = clustering.fit_kmeans(data, k)
+        labels = clustering.nearest_centroid([[float(v) for v in c] for c in model.clusterCenters()])
+        expected = clustering.silhouette(rows.withColumn("cluster", labels)).first()[0]
+        assert clustering.fit_silhouette(data, model) == pytest.approx(expected, rel=1e-9)

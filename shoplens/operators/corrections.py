@@ -21,33 +21,39 @@ def revenue_restatement(raw_purchases: DataFrame, as_of: str = cleaning.DEFAULT_
     transaction's latest version received by then. Every version is judged where it is read, so that
     only its id, times and valid amount are shuffled. Ordered by arrival, a version was the latest from
     its own arrival until the next one's: both states of all months come out of one pass, which is also
-    why repeated rows change nothing. The two states of a transaction in a month are then set side by
-    side without another shuffle.
+    why repeated rows change nothing. The version that counts now is set beside those that counted at a
+    close in the same order, so a task sorts its versions once and keeps no table of transactions. What was
+    added is what remains of today's revenue.
     """
     versions = cleaning.classify_purchases(raw_purchases, as_of, latest_only=False).select(
         "transaction_id", "ingested_at",
         F.when(F.col("reason").isNull(), F.trunc("transaction_date", "month")).alias("first_day"),
         F.when(F.col("reason").isNull(), F.col("amount")).alias("amount"))
-    until = F.lead("ingested_at").over(Window.partitionBy("transaction_id").orderBy("ingested_at"))
+    of_transaction = Window.partitionBy("transaction_id")
+    until = F.lead("ingested_at").over(of_transaction.orderBy("ingested_at"))
     close = F.add_months("first_day", 1).cast("timestamp_ntz")
-    states = versions.withColumn("until", until).where(F.col("first_day").isNotNull()).select(
-        "transaction_id", "first_day",
+    latest = F.col("until").isNull()
+    states = versions.withColumn("until", until).select(
+        "first_day",
         F.when((F.col("ingested_at") < close) & F.coalesce(F.col("until") >= close, F.lit(True)),
                F.col("amount")).alias("closed"),
-        F.when(F.col("until").isNull(), F.col("amount")).alias("now"))
-    by_transaction = states.groupBy("transaction_id", "first_day").agg(
-        F.max("closed").alias("closed"), F.max("now").alias("now")).where(
-        "closed is not null or now is not null")
+        F.when(latest, F.col("amount")).alias("now"),
+        F.max(F.when(latest, F.col("first_day"))).over(of_transaction).alias("day_now"),
+        F.max(F.when(latest, F.col("amount"))).over(of_transaction).alias("amount_now"),
+    ).where("closed is not null or now is not null")
+    stays = F.col("first_day").eqNullSafe(F.col("day_now"))
 
     def total(amount):
         return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_MONEY)
 
-    return by_transaction.groupBy(F.date_format("first_day", "yyyy-MM").alias("month")).agg(
+    added = F.col("current_revenue") - F.col("closed_revenue") + F.col("removed_revenue") - F.col("corrected_revenue")
+    return states.groupBy(F.date_format("first_day", "yyyy-MM").alias("month")).agg(
         total("closed").alias("closed_revenue"),
-        total(F.when(F.col("closed").isNull(), F.col("now"))).alias("added_revenue"),
-        total(F.when(F.col("now").isNull(), F.col("closed"))).alias("removed_revenue"),
-        total(F.col("now") - F.col("closed")).alias("corrected_revenue"),
-        total("now").alias("current_revenue")).orderBy("month")
+        total(F.when(~stays, F.col("closed"))).alias("removed_revenue"),
+        total(F.when(stays, F.col("amount_now") - F.col("closed"))).alias("corrected_revenue"),
+        total("now").alias("current_revenue"),
+    ).select("month", "closed_revenue", added.cast(TOTAL_MONEY).alias("added_revenue"), "removed_revenue",
+             "corrected_revenue", "current_revenue").orderBy("month")
 
 
 def suspect_amounts(purchases: DataFrame, factor: int = 100) -> DataFrame:

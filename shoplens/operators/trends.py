@@ -66,47 +66,43 @@ def month_ends(year: int) -> list[dt.date]:
 
 def _segments_at(customers: DataFrame, purchases: DataFrame, ends: list[dt.date]) -> DataFrame:
     """Customers and their total spend per month end and segment, without empty segments."""
-    last_day = ends[-1]
-    # Reduce to one row per (customer, month) first, then keep known customers: the join sees
-    # at most one row per month of a customer however many purchases it made.
-    monthly = purchases.filter(F.col("transaction_date") <= F.lit(last_day)).groupBy(
-        "customer_id", F.date_format("transaction_date", "yyyy-MM").alias("month")
+    # Reduce to one row per customer and month end first, then keep known customers: the join sees
+    # at most one row per month of a customer however many purchases it made. Earlier purchases count
+    # from the first month end on.
+    monthly = purchases.filter(F.col("transaction_date") <= F.lit(ends[-1])).groupBy(
+        "customer_id", F.greatest(F.last_day("transaction_date"), F.lit(ends[0])).alias("month")
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").alias("spent"),
         F.max("transaction_date").alias("last"),
     ).join(customers.select("customer_id"), "customer_id", "left_semi")
-    # Each monthly row counts toward every month end on or after its month: at most 12 copies,
-    # a fixed factor set by the calendar. Months before the year count toward every month end.
+    # A running total holds from its month end until the customer's next one, so each customer has one row
+    # per month end without another aggregation.
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = monthly.select(
+        F.sum("n").over(so_far).alias("n"), F.sum("spent").over(so_far).cast("decimal(18,2)").alias("spent"),
+        "last", "month", F.lead("month").over(by_month).alias("next_month"))
     end_list = F.array(*[F.lit(e) for e in ends])
-    expanded = monthly.select(
-        "customer_id", "n", "spent", "last",
-        F.explode(F.filter(end_list, lambda e: F.date_format(e, "yyyy-MM") >= F.col("month"))).alias("month_end"),
-    )
-    cumulative = expanded.groupBy("customer_id", "month_end").agg(
-        F.sum("n").alias("n"), F.sum("spent").cast("decimal(18,2)").alias("spent"), F.max("last").alias("last")
-    )
+    cumulative = running.select("n", "spent", "last", F.explode(F.filter(end_list, lambda e: (
+        e >= F.col("month")) & F.coalesce(e < F.col("next_month"), F.lit(True)))).alias("month_end"))
     buyers = cumulative.groupBy(
         "month_end", _segment_at("n", "spent", "last", F.col("month_end")).alias("customer_segment")
     ).agg(F.count(F.lit(1)).alias("customer_count"), F.sum("spent").alias("spent"))
-    # Customers with no purchase by a month end are Lost with zero spend.
+    # Customers with no purchase by a month end are Lost with zero spend: all that the segments lack.
     total = customers.agg(F.count(F.lit(1))).scalar()
-    buyers_at = buyers.groupBy("month_end").agg(F.sum("customer_count").alias("b"))
-    all_ends = customers.sparkSession.createDataFrame([(e,) for e in ends], "month_end date")
-    non_buyers = all_ends.join(buyers_at, "month_end", "left").select(
-        "month_end",
-        F.lit("Lost").alias("customer_segment"),
-        (total - F.coalesce(F.col("b"), F.lit(0))).alias("customer_count"),
-        F.lit(0).cast("decimal(28,2)").alias("spent"),
-    )
-    combined = buyers.select(
-        "month_end", "customer_segment", "customer_count", F.col("spent").cast("decimal(28,2)")
-    ).unionByName(non_buyers)
-    return (
-        combined.groupBy("month_end", "customer_segment")
-        .agg(F.sum("customer_count").alias("customer_count"), F.sum("spent").alias("spent"))
-        .filter(F.col("customer_count") > 0)
-    )
+    lost = customers.sparkSession.createDataFrame([(e, "Lost", 0) for e in ends],
+                                                  "month_end date, customer_segment string, customer_count bigint")
+    segments = buyers.withColumn("spent", F.col("spent").cast("decimal(28,2)")).unionByName(
+        lost.withColumn("spent", F.lit(0).cast("decimal(28,2)"))
+    ).groupBy("month_end", "customer_segment").agg(
+        F.sum("customer_count").alias("customer_count"), F.sum("spent").alias("spent"))
+    counted = F.sum("customer_count").over(Window.partitionBy("month_end"))
+    return segments.withColumn("others", counted).select(
+        "month_end", "customer_segment",
+        (F.col("customer_count") + F.when(F.col("customer_segment") == "Lost", total - F.col("others")).otherwise(0))
+        .alias("customer_count"), "spent",
+    ).filter(F.col("customer_count") > 0)
 
 
 def segment_trend(customers: DataFrame, purchases: DataFrame, year: int) -> DataFrame:

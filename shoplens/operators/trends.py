@@ -4,7 +4,7 @@ Metrics at a date ``d`` use only purchases dated on or before ``d``. Instead of
 profile once per date, purchases are reduced once per (customer, month) and the per-date metrics
 are running totals of those monthly rows, so the purchase table is scanned once whatever the
 number of dates. Customers without a purchase by ``d`` are all scored alike (recency 999, no
-spend: segment Lost), so they are counted, not materialized per date.
+spend: segment Lost).
 """
 
 from __future__ import annotations
@@ -66,43 +66,36 @@ def month_ends(year: int) -> list[dt.date]:
 
 def _segments_at(customers: DataFrame, purchases: DataFrame, ends: list[dt.date]) -> DataFrame:
     """Customers and their total spend per month end and segment, without empty segments."""
-    # Reduce to one row per customer and month end first, then keep known customers: the join sees
-    # at most one row per month of a customer however many purchases it made. Earlier purchases count
-    # from the first month end on.
-    monthly = purchases.filter(F.col("transaction_date") <= F.lit(ends[-1])).groupBy(
-        "customer_id", F.greatest(F.last_day("transaction_date"), F.lit(ends[0])).alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
+    # One row per customer and month end, however many purchases it made. Earlier purchases count from the
+    # first month end on, where each customer also has a row of its own: it tells known customers from others
+    # without a join, and those who have not bought yet are counted from it.
+    first = F.lit(ends[0])
+    bought = purchases.filter(F.col("transaction_date") <= F.lit(ends[-1])).select(
+        "customer_id", F.greatest(F.last_day("transaction_date"), first).alias("month"), "amount", "transaction_date",
+        F.lit(False).alias("known"))
+    listed = customers.select("customer_id", first.alias("month"), F.lit(None).alias("amount"),
+                              F.lit(None).alias("transaction_date"), F.lit(True).alias("known"))
+    monthly = bought.unionByName(listed).groupBy("customer_id", "month").agg(
+        F.count("transaction_date").alias("n"),
         F.sum("amount").alias("spent"),
         F.max("transaction_date").alias("last"),
-    ).join(customers.select("customer_id"), "customer_id", "left_semi")
+        F.max("known").alias("known"),
+    )
     # A running total holds from its month end until the customer's next one, so each customer has one row
     # per month end without another aggregation.
     by_month = Window.partitionBy("customer_id").orderBy("month")
     so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = monthly.select(
         F.sum("n").over(so_far).alias("n"), F.sum("spent").over(so_far).cast("decimal(18,2)").alias("spent"),
-        "last", "month", F.lead("month").over(by_month).alias("next_month"))
+        "last", "month", F.lead("month").over(by_month).alias("next_month"), F.max("known").over(so_far).alias("known"))
     end_list = F.array(*[F.lit(e) for e in ends])
-    cumulative = running.select("n", "spent", "last", F.explode(F.filter(end_list, lambda e: (
-        e >= F.col("month")) & F.coalesce(e < F.col("next_month"), F.lit(True)))).alias("month_end"))
-    buyers = cumulative.groupBy(
+    cumulative = running.where("known").select(
+        "n", F.coalesce("spent", F.lit(0).cast("decimal(18,2)")).alias("spent"), "last",
+        F.explode(F.filter(end_list, lambda e: (
+            e >= F.col("month")) & F.coalesce(e < F.col("next_month"), F.lit(True)))).alias("month_end"))
+    return cumulative.groupBy(
         "month_end", _segment_at("n", "spent", "last", F.col("month_end")).alias("customer_segment")
     ).agg(F.count(F.lit(1)).alias("customer_count"), F.sum("spent").alias("spent"))
-    # Customers with no purchase by a month end are Lost with zero spend: all that the segments lack.
-    total = customers.agg(F.count(F.lit(1))).scalar()
-    lost = customers.sparkSession.createDataFrame([(e, "Lost", 0) for e in ends],
-                                                  "month_end date, customer_segment string, customer_count bigint")
-    segments = buyers.withColumn("spent", F.col("spent").cast("decimal(28,2)")).unionByName(
-        lost.withColumn("spent", F.lit(0).cast("decimal(28,2)"))
-    ).groupBy("month_end", "customer_segment").agg(
-        F.sum("customer_count").alias("customer_count"), F.sum("spent").alias("spent"))
-    counted = F.sum("customer_count").over(Window.partitionBy("month_end"))
-    return segments.withColumn("others", counted).select(
-        "month_end", "customer_segment",
-        (F.col("customer_count") + F.when(F.col("customer_segment") == "Lost", total - F.col("others")).otherwise(0))
-        .alias("customer_count"), "spent",
-    ).filter(F.col("customer_count") > 0)
 
 
 def segment_trend(customers: DataFrame, purchases: DataFrame, year: int) -> DataFrame:

@@ -2,14 +2,18 @@
 
 A phrase can only be frequent if both phrases that are one word shorter are. Texts are dealt to shards,
 which are scanned in turn, again and again. Single words are counted from the start. As soon as both
-parts of a longer phrase have been seen often enough, in whatever shards were scanned by then, the
-phrase is activated: it is counted from the next scan on, until each shard has been scanned for it
-once. So lengths are counted side by side, and no frequent phrase is missed.
+parts of a longer phrase have been seen often enough, the phrase is activated: it is counted from the
+next scan on, until each shard has been scanned for it once. So lengths are counted side by side.
+
+Often enough means, in one shard, the least number of occurrences divided by the number of shards: what is
+frequent in all texts reaches that in some shard. So no frequent phrase is missed, and a scan leaves
+nothing to be added up with the next one, neither stored nor shuffled again.
 
 While phrases are counted, they are known by a hash of 40 bits. When each was found frequent is kept in a
 table of ``SLOTS`` entries, whatever the size of the corpus. Phrases that share a hash or an entry can only
 activate a longer one for nothing, never keep it out. At last, the phrases found are counted by their
-words, so that all results are exact.
+words, so that all results are exact. For this count each entry has eight bits, one for each value of
+three more bits of the hash: rare phrases that only share an entry with a frequent one are mostly left out.
 
 A phrase is the more fixed the more often its words come together, compared with its parts.
 """
@@ -34,7 +38,7 @@ LONGEST, LEAST = 3, 10
 #: Shards that the texts are dealt to. ``LONGEST * SHARDS`` scans may be needed, 31 at most.
 SHARDS = 2
 #: Entries of the table of frequent phrases, one byte each.
-SLOTS, NEVER = 1 << 24, 255
+SLOTS, NEVER = 1 << 25, 255
 #: Characters of text whose words are held at a time.
 SLICE_CHARS = 2_000_000
 #: A phrase is left out if a longer one holds it in at least this share of its occurrences, in percent.
@@ -56,6 +60,12 @@ def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams >> _DROPPED & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
+def _among(found: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether phrases are among those whose bits are set in their entries of ``found``."""
+    bit = (grams >> _DROPPED) // np.uint64(SLOTS) & np.uint64(7)
+    return (found[_slots(grams)] >> bit.astype(np.uint8) & 1).astype(bool)
+
+
 class _Words:
     """The words of a slice of texts one after the other."""
 
@@ -84,19 +94,16 @@ class _Words:
         sums = np.add.reduceat(_BYTES[letters] * powers[place], first)
         return (sums ^ sums >> np.uint64(32)) * _MIX
 
-    def phrases(self, longest: int, found_in: np.ndarray) -> Iterator[tuple]:
-        """Per length: whether a phrase of it begins at each word, its hash, and the first scan after
-        its parts were found frequent (over ``NEVER`` if they were not)."""
+    def phrases(self, longest: int) -> Iterator[tuple]:
+        """Per length: whether a phrase of it begins at each word, and its hash."""
         grams = (self.lang_hashes ^ self.hashes) * _MIX
-        whole, since = np.ones(len(grams), bool), np.zeros(len(grams), np.int64)
+        whole = np.ones(len(grams), bool)
         for n in range(1, longest + 1):
             if n > 1:
-                found = found_in[_slots(grams)].astype(np.int64)
-                since = np.maximum(found[:-1], found[1:]) + 1
-                whole = self.piece[n - 1:] == self.piece[:len(since)]
                 grams = (grams[:-1] ^ (self.hashes[n - 1:] >> np.uint64(1))) * _MIX
                 grams ^= grams >> np.uint64(32)
-            yield n, whole, grams, since
+                whole = self.piece[n - 1:] == self.piece[:len(grams)]
+            yield n, whole, grams
 
     def numbered(self) -> tuple[np.ndarray, list[str]]:
         """The number of each word among the different ones, and these."""
@@ -129,30 +136,36 @@ def _slices_of(batches) -> Iterator[_Words]:
 
 
 def _count_active(found_in, scan: int, shards: int, longest: int):
-    """Occurrences of the phrases that are active in a scan, by a hash whose last bits hold the scan
-    they were activated in and their length."""
+    """Occurrences of the phrases that are active in a scan, by a hash whose last bits hold their length."""
     def count(batches):
         for words in _slices_of(batches):
-            for n, whole, grams, since in words.phrases(longest, found_in.value):
+            since = np.zeros(len(words.begin), np.int64)  # the first scan after both parts were found
+            for n, whole, grams in words.phrases(longest):
                 active = whole & (since <= scan) & (scan < since + shards)
-                key = (grams[active] >> _DROPPED << np.uint64(8)) | (since[active] << 3 | n).astype(np.uint64)
+                key = grams[active] >> _DROPPED << np.uint64(3) | np.uint64(n)
                 key, times = np.unique(key, return_counts=True)
                 yield pd.DataFrame({"key": key.view(np.int64), "n": times})
+                if n < longest:
+                    scans = found_in.value[_slots(grams)].astype(np.int64)
+                    since = np.maximum(scans[:-1], scans[1:]) + 1
     return count
 
 
-def _count_found(found_in, longest: int):
+def _count_found(found, longest: int):
     """Occurrences of the phrases found frequent, by their words, and of all words together."""
     def count(batches):
         for words in _slices_of(batches):
             codes, distinct = words.numbered()
             of_lang = np.bincount(words.lang, minlength=len(words.names))
             yield pd.DataFrame({"lang": words.names, "phrase": "", "words": 0, "n": of_lang})
-            for n, whole, grams, since in words.phrases(longest, found_in.value):
-                found = np.flatnonzero(whole & (since < NEVER) & (found_in.value[_slots(grams)] != NEVER))
-                if not len(found):
+            likely = np.ones(len(words.begin), bool)
+            for n, whole, grams in words.phrases(longest):
+                likely &= _among(found.value, grams)
+                places = np.flatnonzero(whole & likely)
+                if not len(places):
                     break
-                at, times = _distinct(codes, found, n, words.lang)
+                likely = likely[:-1] & likely[1:]
+                at, times = _distinct(codes, places, n, words.lang)
                 columns = [[distinct[c] for c in codes[at + k]] for k in range(n)]
                 yield pd.DataFrame({"lang": [words.names[i] for i in words.lang[at]],
                                     "phrase": list(map(" ".join, zip(*columns))), "words": n, "n": times})
@@ -174,30 +187,28 @@ def count_phrases(documents: DataFrame, text: str = "text", lang: str = "lang",
     write_table(texts.where(F.length("text") > 0), dealt, partition_by=["shard"])
     texts = spark.read.schema(texts.schema).parquet(dealt)
 
-    found_in, waiting = np.full(SLOTS, NEVER, np.uint8), None
+    found_in, found, enough = np.full(SLOTS, NEVER, np.uint8), np.zeros(SLOTS, np.uint8), -(-least // shards)
     scan, last = 0, shards - 1
     while scan <= last:
         table = spark.sparkContext.broadcast(found_in)
         counts = texts.where(F.col("shard") == scan % shards).select("text", "lang").mapInPandas(
-            _count_active(table, scan, shards, longest), "key long, n long")
-        since = F.shiftright(F.col("key").bitwiseAND(255), 3)
-        counts = settled((counts if waiting is None else counts.unionByName(waiting)).groupBy("key")
-                         .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (since + shards - 1 > scan)),
-                         "phrase-counts")
-        frequent = (counts.where(F.col("n") >= least)
-                    .groupBy(F.shiftrightunsigned("key", 8).bitwiseAND(SLOTS - 1).alias("slot"))
-                    .agg(F.min(F.col("key").bitwiseAND(7)).alias("words"))).toArrow()  # at most SLOTS rows
+            _count_active(table, scan, shards, longest), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        entry, bit = F.shiftright("key", 3).bitwiseAND(SLOTS - 1), F.shiftright("key", 3) / SLOTS
+        frequent = (counts.where(F.col("n") >= enough).groupBy(entry.cast("int").alias("slot")).agg(
+            F.min(F.col("key").bitwiseAND(7)).cast("byte").alias("words"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1), bit.cast("long").bitwiseAND(7).cast("int")))
+            .cast("short").alias("bits"))).toArrow()  # at most SLOTS rows
         slot, words = frequent["slot"].to_numpy(), frequent["words"].to_numpy()
+        found[slot] |= frequent["bits"].to_numpy().astype(np.uint8)
         new = found_in[slot] == NEVER
         if (words[new] < longest).any():
             last = scan + shards
         found_in = found_in.copy()
         found_in[slot[new]] = scan
-        waiting = counts.where(F.col("n") < least)
-        table.unpersist()
+        table.destroy()  # else its files stay until the end of the session
         scan += 1
     return (texts.select("text", "lang").mapInPandas(
-        _count_found(spark.sparkContext.broadcast(found_in), longest),
+        _count_found(spark.sparkContext.broadcast(found), longest),
         "lang string, phrase string, words int, n long")
         .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
         .where((F.col("n") >= least) | (F.col("words") == 0)))

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from shoplens.llm import phrases
+from shoplens.sources.sinks import checkpoint_root, list_names, path_join
 
 
 def plain_phrases(rows: list[tuple], longest: int, least: int, top: int) -> list[tuple]:
@@ -64,3 +65,12 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, longest, shards):
 
 def test_no_texts_have_no_phrases(spark):
     assert phrases.fixed_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_scans_store_nothing_but_the_texts(spark):
+    made = path_join(checkpoint_root(spark), "shoplens")
+    before = set(list_names(spark, made))
+    docs = spark.createDataFrame([(f"just once {i} and so on", "en") for i in range(40)], "text string, lang string")
+    counted = {r["phrase"]: r["n"] for r in phrases.count_phrases(docs.repartition(3)).collect()}
+    assert counted["and so on"] == 40 and "once 7" not in counted
+    assert {name.rsplit("-", 1)[0] for name in set(list_names(spark, made)) - before} == {"phrase-shards"}

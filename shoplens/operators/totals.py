@@ -15,6 +15,7 @@ from shoplens.functions.calendar import weekend_flag
 from shoplens.functions.normalize import PRODUCT_CATEGORIES
 from shoplens.operators import cleaning
 from shoplens.operators.profile import category_counter, money_total
+from shoplens.sources.sinks import stored_table
 
 TOTAL_KEYS = ("customer_id", "transaction_date", "product_category")
 TOTALS_SCHEMA = ("customer_id string, transaction_date date, product_category string, n bigint, "
@@ -29,16 +30,20 @@ def purchase_totals(purchases: DataFrame) -> DataFrame:
 def changed_totals(earlier: DataFrame, arrived: DataFrame, as_of: str = cleaning.DEFAULT_AS_OF) -> DataFrame:
     """How the totals change when raw purchase rows arrive after ``earlier`` ones.
 
-    Of the earlier rows, only those of transactions that arrive again are shuffled. Per transaction, the
-    latest version of all rows counts and the latest of the earlier ones no longer does; if they are the
-    same, nothing changes. So the result does not depend on how rows are split into arrivals.
+    Of the earlier rows, only those of transactions that arrive again are shuffled; they are found by a
+    hash of their ids. Per transaction, the latest version of all rows counts and the latest of the earlier
+    ones no longer does; if they are the same, nothing changes. So the result does not depend on how rows
+    are split into arrivals, nor on other transactions with the same hash.
     """
     values = [c for c in cleaning.CLEAN_PURCHASE_COLUMNS if c not in ("transaction_id", "ingested_at")]
-    again = earlier.join(arrived.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    hashed = F.xxhash64("transaction_id").alias("_hash")
+    again = stored_table(
+        earlier.select(hashed).join(arrived.select(hashed), "_hash", "left_semi").distinct(), "arrived_again")
     version = F.struct("ingested_at", *values)
-    rows = (again.select("transaction_id", version.alias("v"), F.lit(True).alias("known"))
+    rows = (earlier.join(again, F.xxhash64("transaction_id") == again["_hash"], "left_semi")
+            .select("transaction_id", version.alias("v"), F.lit(True).alias("known"))
             .unionByName(arrived.select("transaction_id", version.alias("v"), F.lit(False).alias("known"))))
-    latest = rows.groupBy("transaction_id").agg(
+    latest = rows.repartition("transaction_id").groupBy("transaction_id").agg(
         F.max("v").alias("now"), F.max(F.when(F.col("known"), F.col("v"))).alias("before"))
     signed = latest.where(~F.col("now").eqNullSafe(F.col("before"))).select("transaction_id", F.explode(F.array(
         F.struct(F.lit(1).alias("sign"), F.col("now").alias("v")),

@@ -1,10 +1,14 @@
-"""What a task has to hold must not grow with the number of transactions or month ends."""
+"""What a task has to hold or read must not grow with the number of transactions or month ends."""
 
 from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from shoplens.operators import totals
 from shoplens.plans import jobs
+from shoplens.sources.raw import PURCHASES_SCHEMA
 
 
 def _aggregated_keys(df, capsys) -> list[str]:
@@ -16,3 +20,24 @@ def _aggregated_keys(df, capsys) -> list[str]:
 def test_restatement_keeps_no_table_of_transactions(spark, sf001, capsys):
     keys = _aggregated_keys(jobs.revenue_restatement(spark, sf001), capsys)
     assert keys and not any("transaction_id" in k for k in keys)
+
+
+def test_earlier_purchases_are_not_shuffled_to_find_those_that_arrive_again(spark, capsys):
+    # Made-up purchases: 20,000 transactions in two arrivals, of which ten come in both.
+    nothing = {c.name: F.lit(None).cast(c.dataType) for c in PURCHASES_SCHEMA}
+    rows = spark.range(20_010).withColumns(nothing | {
+        "transaction_id": F.concat(F.lit("T"), F.col("id") % 20_000), "customer_id": F.lit("C1"),
+        "transaction_date": F.lit("2025-03-01").cast("date"), "product_category": F.lit("Books"),
+        "payment_method": F.lit("Cash"), "amount": F.lit(1.0),
+        "ingested_at": F.timestamp_seconds(F.col("id")).cast("timestamp_ntz")})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        changes = totals.changed_totals(rows.where("id < 10000").drop("id"), rows.where("id >= 10000").drop("id"))
+        capsys.readouterr()
+        changes.explain()
+        plan = capsys.readouterr().out
+        assert changes.agg(F.sum("n")).first()[0] == 10_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

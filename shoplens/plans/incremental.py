@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import cleaning, totals
 from shoplens.operators.profile import profile_of_metrics
 from shoplens.sources.parts import read_parts, store_part, stored_parts
-from shoplens.sources.sinks import path_join, reliable_checkpoint
+from shoplens.sources.sinks import path_join
 
 #: The number of the first part, with every customer as a non-buyer.
 NOTHING_APPLIED = -1
@@ -54,13 +54,15 @@ def refresh_profile(spark: SparkSession, customers: DataFrame, raw_purchases: Da
     if top is None:
         return mark
 
-    changes = reliable_checkpoint(totals.changed_totals(
-        raw_purchases.filter(F.col("batch_id") <= mark), arrived, as_of))
-    touched = changes.select("customer_id").distinct()
-    known = read_parts(spark, state_dir, "totals", totals.TOTALS_SCHEMA)
-    now = totals.summed(known.join(touched, "customer_id", "left_semi").unionByName(changes), *totals.TOTAL_KEYS)
-    refreshed = profile_of_metrics(customers.join(touched, "customer_id", "left_semi"),
-                                   totals.metrics_of_totals(now), as_of)
-    others = read_profile(spark, state_dir).join(touched, "customer_id", "left_anti")
-    store_part({"totals": changes, "profile": others.unionByName(refreshed)}, state_dir, int(top))
+    def updated_profile(changes: DataFrame) -> DataFrame:
+        touched = changes.select("customer_id").distinct()
+        known = read_parts(spark, state_dir, "totals", totals.TOTALS_SCHEMA)
+        now = totals.summed(known.join(touched, "customer_id", "left_semi").unionByName(changes), *totals.TOTAL_KEYS)
+        refreshed = profile_of_metrics(customers.join(touched, "customer_id", "left_semi"),
+                                       totals.metrics_of_totals(now), as_of)
+        others = read_profile(spark, state_dir).join(touched, "customer_id", "left_anti")
+        return others.unionByName(refreshed)
+
+    changes = totals.changed_totals(raw_purchases.filter(F.col("batch_id") <= mark), arrived, as_of)
+    store_part({"totals": changes, "profile": updated_profile}, state_dir, int(top))
     return int(top)

@@ -79,3 +79,11 @@ def test_profile_without_purchases_has_every_customer(spark, sf001, tmp_path):
     nothing = inputs.raw_purchases(spark, sf001).limit(0)
     incremental.refresh_profile(spark, customers, nothing, str(tmp_path))
     assert incremental.read_profile(spark, str(tmp_path)).count() == customers.count()
+
+
+def test_a_table_of_a_part_can_build_on_the_stored_one_before_it(spark, scratch_dir):
+    # The random numbers are drawn once, when the first table is written, and not again for the second.
+    drawn = spark.range(100).select(F.rand().alias("x"))
+    parts.store_part({"drawn": drawn, "copy": lambda stored: stored.where("x >= 0")}, scratch_dir, 1)
+    _same(parts.read_parts(spark, scratch_dir, "drawn", "x double"),
+          parts.read_parts(spark, scratch_dir, "copy", "x double"))

@@ -43,7 +43,8 @@ def changed_totals(earlier: DataFrame, arrived: DataFrame, as_of: str = cleaning
     rows = (earlier.join(again, F.xxhash64("transaction_id") == again["_hash"], "left_semi")
             .select("transaction_id", version.alias("v"), F.lit(True).alias("known"))
             .unionByName(arrived.select("transaction_id", version.alias("v"), F.lit(False).alias("known"))))
-    latest = rows.repartition("transaction_id").groupBy("transaction_id").agg(
+    # Rows are sorted by the hash first, as in cleaning.latest_by.
+    latest = rows.repartition("transaction_id").groupBy(hashed, "transaction_id").agg(
         F.max("v").alias("now"), F.max(F.when(F.col("known"), F.col("v"))).alias("before"))
     signed = latest.where(~F.col("now").eqNullSafe(F.col("before"))).select("transaction_id", F.explode(F.array(
         F.struct(F.lit(1).alias("sign"), F.col("now").alias("v")),

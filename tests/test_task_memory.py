@@ -6,8 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import totals
-from shoplens.plans import jobs
+from shoplens.operators import cleaning, totals
+from shoplens.plans import inputs, jobs
 from shoplens.sources.raw import PURCHASES_SCHEMA
 
 
@@ -41,3 +41,20 @@ def test_earlier_purchases_are_not_shuffled_to_find_those_that_arrive_again(spar
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_versions_are_sorted_by_a_hash_before_their_ids(spark, sf001, capsys):
+    rows = inputs.raw_purchases(spark, sf001)
+    for df in (cleaning.latest_by(rows, "transaction_id", "ingested_at"), totals.changed_totals(rows, rows)):
+        capsys.readouterr()
+        df.explain()
+        keys = re.findall(r"SortAggregate\(key=\[([^\]]*transaction_id[^\]]*)\]", capsys.readouterr().out)
+        assert keys and not any(k.startswith("transaction_id") for k in keys)
+
+
+def test_customers_are_classified_once_for_both_tables(spark, sf001, scratch_dir, monkeypatch):
+    calls = []
+    real = cleaning.latest_by
+    monkeypatch.setattr(cleaning, "latest_by", lambda *args: calls.append(args) or real(*args))
+    jobs.load_customers(spark, sf001, output_dir=f"{scratch_dir}/clean")
+    assert len(calls) == 1
